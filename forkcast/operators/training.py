@@ -33,12 +33,15 @@ def restaurant_catalog(business: DataFrame, state: str = "ON", category: str = "
     return business.where(is_restaurant(category) & (F.col("state") == F.lit(state))).select(*CATALOG_COLUMNS)
 
 
-def build_training_table(review: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
+def build_training_table(
+    review: DataFrame, catalog: DataFrame, users: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Join reviews to their restaurant and reviewer profile rows.
 
     Inner equi-joins, so NULL ids never match and reviews of unknown places or
     reviewers drop out; a reviewer listed twice yields two rows. Clashing
-    columns take the suffixes ``_final``/``_business``/``_user``.
+    columns take the suffixes ``_final``/``_business``/``_user``. ``carry``
+    names further review columns (such as ``date``) appended after the 18.
     """
     reviews = review.select(
         "review_id",
@@ -48,6 +51,7 @@ def build_training_table(review: DataFrame, catalog: DataFrame, users: DataFrame
         F.col("useful").alias("useful_final"),
         F.col("funny").alias("funny_final"),
         F.col("cool").alias("cool_final"),
+        *carry,
     )
     places = catalog.select(
         "business_id",
@@ -68,4 +72,4 @@ def build_training_table(review: DataFrame, catalog: DataFrame, users: DataFrame
     )
     with_place = join_profile(reviews, places, "business_id", salt_from=["review_id", "user_id"])
     joined = join_profile(with_place, people, "user_id", salt_from=["review_id", "business_id"])
-    return joined.select(*TRAINING_COLUMNS)
+    return joined.select(*TRAINING_COLUMNS, *carry)
