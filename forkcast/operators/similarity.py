@@ -196,3 +196,70 @@ def _empty_neighbors(cells: DataFrame) -> DataFrame:
     return cells.sparkSession.createDataFrame(
         [], "query_item string, rank int, item string, distance double"
     )
+
+
+# Width of the random-projection sketch and candidates kept per query before re-scoring.
+SKETCH_DIMS = 512
+SKETCH_CANDIDATES = 200
+SKETCH_SEED = 1992
+
+
+def approximate_nearest_items(
+    cells: DataFrame, k: int, candidates: int = SKETCH_CANDIDATES, dims: int = SKETCH_DIMS, seed: int = SKETCH_SEED
+) -> DataFrame:
+    """Approximate ``k`` nearest items of every item, with exact distances.
+
+    Each item vector is normalized and projected on ``dims`` random +-1
+    directions (signs from a seeded hash of reviewer and direction, summed per
+    item and direction with map-side combining), which keeps cosines up to
+    about 1/sqrt(dims). The exact engine then ranks items on these short
+    sketches, whose cost no longer grows with the number of reviewers, and
+    keeps ``candidates`` per item. Only candidate pairs get their exact dot
+    product, through a join on (item, reviewer), and the best ``k`` by exact
+    distance are returned.
+    """
+    cells = cells.select("item", "user", F.col("value").cast("double").alias("value"))
+    norms = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    unit = cells.join(norms, "item").where(F.col("norm") > 0).select(
+        "item", "user", (F.col("value") / F.col("norm")).alias("value")
+    )
+    sign = F.lit(1.0) - F.lit(2.0) * F.pmod(F.xxhash64(F.col("user"), F.col("h"), F.lit(seed)), F.lit(2))
+    sketch = (
+        unit.select("item", "user", "value", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("h"))
+        .groupBy("item", "h")
+        .agg(F.sum(F.col("value") * sign).alias("value"))
+        .select("item", F.col("h").cast("string").alias("user"), "value")
+    )
+    # Items with a zero norm have no sketch but are still candidates at distance 1.
+    zero_norm = norms.where(F.col("norm") == 0).select("item", F.lit("0").alias("user"), F.lit(0.0).alias("value"))
+    pairs = nearest_items(sketch.unionByName(zero_norm), candidates).select(
+        F.col("query_item").alias("a"), F.col("item").alias("b")
+    )
+    left = cells.select(F.col("item").alias("a"), F.col("user").alias("u"), F.col("value").alias("va"))
+    right = cells.select(F.col("item").alias("b"), F.col("user").alias("u"), F.col("value").alias("vb"))
+    dots = (
+        pairs.join(left, "a")
+        .join(right, ["b", "u"])
+        .groupBy("a", "b")
+        .agg(F.sum(F.col("va") * F.col("vb")).alias("dot"))
+    )
+    na = norms.select(F.col("item").alias("a"), F.col("norm").alias("na"))
+    nb = norms.select(F.col("item").alias("b"), F.col("norm").alias("nb"))
+    scored = (
+        pairs.join(dots, ["a", "b"], "left")
+        .join(na, "a")
+        .join(nb, "b")
+        .withColumn(
+            "distance",
+            F.when(
+                (F.col("na") > 0) & (F.col("nb") > 0),
+                F.lit(1.0) - F.coalesce(F.col("dot"), F.lit(0.0)) / (F.col("na") * F.col("nb")),
+            ).otherwise(F.lit(1.0)),
+        )
+    )
+    order = Window.partitionBy("a").orderBy(F.round("distance", DECIMALS), F.col("b"))
+    return (
+        scored.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select(F.col("a").alias("query_item"), "rank", F.col("b").alias("item"), "distance")
+    )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators.lookup import resolve_exact
+from forkcast.operators.encode import item_name_dictionary
+from forkcast.operators.lookup import match_patterns, resolve_exact
 from forkcast.operators.matrix import similarity_cells
-from forkcast.operators.similarity import nearest_items
+from forkcast.operators.similarity import approximate_nearest_items, nearest_items
+from forkcast.plans.encoding import encoded_ratings
 from forkcast.plans.inputs import catalog, training_rows
 from forkcast.sources import tables
 
@@ -23,6 +25,8 @@ EXAMPLE_NAMES = [
     "No Such Place",
 ]
 EXAMPLE_QUERY = "Harbourfront Food Hall"
+# Example LIKE patterns: prefix, plain name, suffix, apostrophe, single-character wildcards.
+EXAMPLE_PATTERNS = ["Burger%", "Burger", "%Fish & Chips", "Sam's Fish & Chips", "Caf_ Lumi_re", "%Food Hall", "_"]
 
 
 def lookup_item_exact(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
@@ -77,3 +81,18 @@ def batch_similar_items_for_preferences(spark: SparkSession, data_dir: str, k: i
         .join(found, "query_item")
         .select("request_id", "liked_name", "rank", F.col("item").alias("business_id"), "distance")
     )
+
+
+def lookup_items_like(spark: SparkSession, data_dir: str, patterns: list[str] | None = None) -> DataFrame:
+    """Encoded ids of restaurants whose names match each SQL LIKE pattern."""
+    wanted = spark.createDataFrame([(p,) for p in (patterns or EXAMPLE_PATTERNS)], "pattern string")
+    items = item_name_dictionary(encoded_ratings(spark, data_dir).ratings)
+    return match_patterns(wanted, items).select("pattern", "business_id_int", "name").distinct()
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Approximate ``k`` nearest restaurants for every restaurant, with exact distances."""
+    cells = similarity_cells(training_rows(spark, data_dir))
+    return approximate_nearest_items(cells, k).select(
+        F.col("query_item").alias("query_business_id"), "rank", F.col("item").alias("business_id"), "distance"
+    )
