@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.ratings import parse_rating
 from forkcast.operators import encode as enc
-from forkcast.plans.inputs import training_rows
+from forkcast.plans.inputs import RATING_SQL, TRAINING_TABLE_SQL, training_rows
 from forkcast.sources import files, tables
 from forkcast.sources.schemas import TRAINING, TRAINING_COLUMNS
 from forkcast.sources.workspace import run_dir, sub_path
@@ -105,3 +105,68 @@ def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(spark, data_dir).select(
         "review_id", "user_id", "business_id", "stars_review", enc.split_side(F.col("review_id")).alias("side")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BUILD_TRAINING_TABLE_SQL = TRAINING_TABLE_SQL + "SELECT * FROM training"
+
+TRAINING_CSV_ROUNDTRIP_SQL = TRAINING_TABLE_SQL + """
+SELECT review_id, user_id, business_id, CAST(stars_review AS VARCHAR) AS stars_review,
+       CAST(useful_final AS VARCHAR) AS useful_final, CAST(funny_final AS VARCHAR) AS funny_final,
+       CAST(cool_final AS VARCHAR) AS cool_final, categories, city, name, postal_code,
+       CAST(review_count_final AS VARCHAR) AS review_count_final, CAST(stars_business AS VARCHAR) AS stars_business,
+       CAST(review_count_user AS VARCHAR) AS review_count_user, CAST(useful_user AS VARCHAR) AS useful_user,
+       CAST(funny_user AS VARCHAR) AS funny_user, CAST(cool_user AS VARCHAR) AS cool_user,
+       CAST(fans AS VARCHAR) AS fans
+FROM training
+"""
+
+_CODES_SQL = """
+, coded AS (
+  SELECT CAST({fn}() OVER (ORDER BY business_id) AS INTEGER) AS business_id_int,
+         CAST({fn}() OVER (ORDER BY user_id) AS INTEGER) AS user_id_int,
+         stars_review AS stars_review_int, name, business_id, user_id, review_id
+  FROM training
+)
+"""
+
+ENCODE_RATINGS_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="rank") + """
+SELECT business_id_int, user_id_int, stars_review_int, name FROM coded
+"""
+
+DENSE_ENCODE_RATINGS_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="dense_rank") + """
+SELECT business_id_int, user_id_int, stars_review_int, name FROM coded
+"""
+
+RANK_ITEM_IDS_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="rank") + """
+SELECT business_id, min(business_id_int) AS business_id_int, count(*) AS rows FROM coded GROUP BY business_id
+"""
+
+RANK_USER_IDS_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="rank") + """
+SELECT user_id, min(user_id_int) AS user_id_int, count(*) AS rows FROM coded GROUP BY user_id
+"""
+
+NULL_AUDIT_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="rank") + """
+SELECT business_id_int, user_id_int, stars_review_int, name FROM coded
+WHERE stars_review_int IS NULL OR business_id_int IS NULL OR user_id_int IS NULL
+"""
+
+NEXT_USER_ID_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="rank") + """
+SELECT CAST(coalesce(max(user_id_int), 0) + 1 AS INTEGER) AS next_user_id FROM coded
+"""
+
+ITEM_NAME_DICTIONARY_SQL = TRAINING_TABLE_SQL + _CODES_SQL.format(fn="rank") + """
+SELECT DISTINCT business_id_int, name FROM coded
+"""
+
+CAST_RATING_SQL = f"""
+SELECT review_id, ingested_at, stars, {RATING_SQL.format(col="stars")} AS rating FROM review
+"""
+
+SPLIT_TRAIN_VALIDATION_SQL = TRAINING_TABLE_SQL + """
+SELECT review_id, user_id, business_id, stars_review,
+       CASE WHEN ('0x' || substr(md5('1992:' || review_id), 1, 8))::BIGINT % 10000 < 8000
+            THEN 'train' ELSE 'validation' END AS side
+FROM training
+"""

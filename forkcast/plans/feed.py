@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import feed, sketches
 from forkcast.operators import training as tr
-from forkcast.plans.inputs import catalog, training_rows
+from forkcast.plans.inputs import RATING_SQL, catalog, training_rows
 from forkcast.sources import tables
 from forkcast.sources.workspace import run_dir, sub_path
 
@@ -117,3 +117,66 @@ def weighted_item_ratings(spark: SparkSession, data_dir: str, half_life_days: fl
         F.sum("_w").alias("weight_sum"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REVIEW_LATEST_VERSION_SQL = """
+SELECT DISTINCT * FROM review QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY review_id)
+"""
+
+USERS_LATEST_PROFILE_SQL = """
+SELECT user_id, name, review_count, member_since, useful, funny, cool, fans, average_stars, elite FROM users
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY review_count DESC, member_since NULLS FIRST,
+    name NULLS FIRST, useful NULLS FIRST, funny NULLS FIRST, cool NULLS FIRST, fans NULLS FIRST,
+    average_stars NULLS FIRST, elite NULLS FIRST) = 1
+"""
+
+_VALIDATED_SQL = f"""
+WITH checked AS (
+  SELECT r.*, {RATING_SQL.format(col="r.stars")} AS rating,
+         r.business_id IN (SELECT business_id FROM business) AS known_place,
+         r.user_id IN (SELECT user_id FROM users) AS known_user
+  FROM review r
+), validated AS (
+  SELECT *, CASE WHEN business_id IS NULL THEN 'null_business_id'
+                 WHEN user_id IS NULL THEN 'null_user_id'
+                 WHEN rating IS NULL THEN 'bad_stars'
+                 WHEN rating NOT BETWEEN 1 AND 5 THEN 'stars_out_of_range'
+                 WHEN NOT known_place THEN 'unknown_business'
+                 WHEN NOT known_user THEN 'unknown_user' END AS reason
+  FROM checked
+)
+"""
+
+REVIEW_QUARANTINE_SQL = _VALIDATED_SQL + """
+SELECT review_id, ingested_at, business_id, user_id, stars, reason FROM validated WHERE reason IS NOT NULL
+"""
+
+REVIEW_QUALITY_REPORT_SQL = _VALIDATED_SQL + """
+SELECT o.reason, coalesce(rows, 0) AS rows, coalesce(distinct_reviews, 0) AS distinct_reviews
+FROM (VALUES ('null_business_id'), ('null_user_id'), ('bad_stars'), ('stars_out_of_range'),
+             ('unknown_business'), ('unknown_user'), ('valid')) o(reason)
+LEFT JOIN (SELECT coalesce(reason, 'valid') AS reason, count(*) AS rows, count(DISTINCT review_id) AS distinct_reviews
+           FROM validated GROUP BY 1) c USING (reason)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch_us(ingested_at) / 86400000000) AS INTEGER))::DATE AS month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(date) > 86400000000) AS late_rows,
+       max(epoch_us(ingested_at) - epoch_us(date)) / 3600000000.0 AS max_lag_hours
+FROM review GROUP BY 1
+"""
+
+REVIEW_KEY_SKEW_SQL = """
+WITH total AS (SELECT count(*) AS n FROM review), counts AS (
+  SELECT 'business_id' AS column_name, business_id AS value, count(*) AS rows FROM review
+  WHERE business_id IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'user_id', user_id, count(*) FROM review WHERE user_id IS NOT NULL GROUP BY 2
+)
+SELECT column_name, value, rows, rows / n AS share,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS INTEGER) AS position
+FROM counts, total QUALIFY position <= 20
+"""

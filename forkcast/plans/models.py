@@ -362,3 +362,16 @@ def implicit_als_recommendations(spark: SparkSession, data_dir: str, n: int = TO
         .join(items.withColumnRenamed("i", "item"), "item")
         .select("user_id", "rank", "business_id", "score")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+IMPLICIT_FEEDBACK_MATRIX_SQL = """
+WITH r AS (SELECT user_id, business_id, count(DISTINCT review_id) AS reviews FROM review
+           WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT user_id, business_id, count(*) AS tips FROM (SELECT DISTINCT * FROM tip)
+      WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, business_id, coalesce(reviews, 0) AS reviews, coalesce(tips, 0) AS tips,
+       coalesce(reviews, 0) + coalesce(tips, 0) AS strength
+FROM r FULL OUTER JOIN t USING (user_id, business_id)
+"""

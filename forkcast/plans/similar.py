@@ -10,7 +10,7 @@ from forkcast.operators.lookup import match_patterns, resolve_exact
 from forkcast.operators.matrix import similarity_cells
 from forkcast.operators.similarity import approximate_nearest_items, nearest_items
 from forkcast.plans.encoding import encoded_ratings
-from forkcast.plans.inputs import catalog, training_rows
+from forkcast.plans.inputs import TRAINING_TABLE_SQL, catalog, training_rows
 from forkcast.sources import tables
 
 # Example lookups: a chain name in two cases, punctuation, accents, quotes, an unknown name.
@@ -96,3 +96,83 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return approximate_nearest_items(cells, k).select(
         F.col("query_item").alias("query_business_id"), "rank", F.col("item").alias("business_id"), "distance"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CELLS_SQL = """
+, cells AS (SELECT business_id AS item, user_id AS u, avg(stars_review) AS v FROM training
+            WHERE stars_review IS NOT NULL GROUP BY business_id, user_id)
+, norms AS (SELECT item, sqrt(sum(v * v)) AS n FROM cells GROUP BY item)
+"""
+
+_PAIR_DISTANCES_SQL = """
+, dots AS (SELECT a.item AS qa, b.item AS qb, sum(a.v * b.v) AS dot
+           FROM cells a JOIN cells b ON a.u = b.u AND a.item <> b.item {query_filter} GROUP BY 1, 2)
+, dist AS (SELECT x.item AS qa, y.item AS qb,
+                  CASE WHEN x.n * y.n > 0 THEN 1 - coalesce(dot, 0) / (x.n * y.n) ELSE 1.0 END AS distance
+           FROM norms x JOIN norms y ON x.item <> y.item {pair_filter}
+           LEFT JOIN dots ON dots.qa = x.item AND dots.qb = y.item)
+, ranked AS (SELECT qa, qb, distance,
+                    CAST(row_number() OVER (PARTITION BY qa ORDER BY round(distance, 9), qb) AS INTEGER) AS rank
+             FROM dist)
+"""
+
+SIMILAR_ITEMS_SQL = (
+    TRAINING_TABLE_SQL
+    + _CELLS_SQL
+    + f", q AS (SELECT min(business_id) AS item FROM restaurants WHERE name = '{EXAMPLE_QUERY}')"
+    + _PAIR_DISTANCES_SQL.format(
+        query_filter="AND a.item IN (SELECT item FROM q)", pair_filter="AND x.item IN (SELECT item FROM q)"
+    )
+    + """
+SELECT rank, qb AS business_id, r.name, distance FROM ranked JOIN restaurants r ON r.business_id = qb
+WHERE rank <= 10
+"""
+)
+
+SIMILAR_ITEMS_ALL_SQL = (
+    TRAINING_TABLE_SQL
+    + _CELLS_SQL
+    + _PAIR_DISTANCES_SQL.format(query_filter="", pair_filter="")
+    + "SELECT qa AS query_business_id, rank, qb AS business_id, distance FROM ranked WHERE rank <= 10"
+)
+
+BATCH_SIMILAR_ITEMS_FOR_PREFERENCES_SQL = (
+    TRAINING_TABLE_SQL
+    + _CELLS_SQL
+    + """
+, liked AS (SELECT DISTINCT request_id, unnest(liked) AS liked_name FROM preferences)
+, resolved AS (SELECT name, min(business_id) AS item FROM restaurants GROUP BY name)
+"""
+    + _PAIR_DISTANCES_SQL.format(
+        query_filter="AND a.item IN (SELECT item FROM resolved)", pair_filter="AND x.item IN (SELECT item FROM resolved)"
+    )
+    + """
+SELECT l.request_id, l.liked_name, k.rank, k.qb AS business_id, k.distance
+FROM liked l JOIN resolved r ON r.name = l.liked_name JOIN ranked k ON k.qa = r.item
+WHERE l.liked_name IS NOT NULL AND k.rank <= 10
+"""
+)
+
+
+def _values(items: list[str]) -> str:
+    return ", ".join("(" + "'" + s.replace("'", "''") + "')" for s in items)
+
+
+LOOKUP_ITEM_EXACT_SQL = (
+    TRAINING_TABLE_SQL
+    + f"""
+SELECT w.name, min(r.business_id) AS business_id
+FROM (VALUES {_values(EXAMPLE_NAMES)}) w(name) JOIN restaurants r ON r.name = w.name GROUP BY w.name
+"""
+)
+
+LOOKUP_ITEMS_LIKE_SQL = (
+    TRAINING_TABLE_SQL
+    + f"""
+, coded AS (SELECT DISTINCT CAST(rank() OVER (ORDER BY business_id) AS INTEGER) AS business_id_int, name FROM training)
+SELECT DISTINCT p.pattern, c.business_id_int, c.name
+FROM (VALUES {_values(EXAMPLE_PATTERNS)}) p(pattern) JOIN coded c ON c.name LIKE p.pattern
+"""
+)

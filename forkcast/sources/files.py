@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark reads a quoted empty field as its ``emptyValue`` and then turns any value equal
+# to ``nullValue`` ("") into NULL. Reading quoted empty fields as this marker (which
+# holds a NUL character, never part of text) keeps them apart from NULL.
+_EMPTY_MARKER = "\u0000empty\u0000"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -38,10 +42,19 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
 
     An unnamed leading index column (written by some tools) is ignored.
     """
-    df = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
+    df = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARKER)
+        .csv(path)
+    )
     if "_c0" in df.columns and (columns is None or "_c0" not in columns):
         df = df.drop("_c0")
-    return df.select(*columns) if columns else df
+    wanted = columns or df.columns
+    return df.select(
+        *[F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) for c in wanted]
+    )
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
