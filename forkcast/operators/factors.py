@@ -21,6 +21,11 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forkcast.functions.shipping import ship_with_tasks
+
+# Task code defined here is shipped with the task, so executors need not have the package installed.
+ship_with_tasks(__name__)
+
 USER_COL = "user_id_int"
 ITEM_COL = "business_id_int"
 RATING_COL = "stars_review_int"
@@ -31,6 +36,8 @@ MIN_SCORE_BLOCKS = 2
 # Ratings per ALS block; small inputs use few blocks so tasks are not mostly overhead.
 RATINGS_PER_ALS_BLOCK = 500_000
 MAX_ALS_BLOCKS = 200
+# Iterations between checkpoints of the factor RDDs (bounds lineage and recovery work).
+CHECKPOINT_INTERVAL = 5
 
 _TOP_SCHEMA = "user int, item int, score float"
 
@@ -63,8 +70,8 @@ def fit_als(
     """Fit ALS (regularization scaled by each user's and item's rating count, no biases).
 
     The seed is always set, since an unseeded fit differs between Python
-    processes. Checkpointing every 2 iterations cuts the lineage of the
-    factor RDDs; it uses the session's checkpoint folder.
+    processes. Checkpointing every ``CHECKPOINT_INTERVAL`` iterations cuts
+    the lineage of the factor RDDs; it uses the session's checkpoint folder.
     """
     if n_ratings is None:
         n_ratings = ratings.count()
@@ -79,7 +86,7 @@ def fit_als(
         itemCol=item_col,
         ratingCol=rating_col,
         coldStartStrategy="drop",
-        checkpointInterval=2,
+        checkpointInterval=CHECKPOINT_INTERVAL,
         seed=settings.seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,

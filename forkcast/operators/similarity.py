@@ -32,6 +32,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forkcast.functions.shipping import ship_with_tasks
+from forkcast.sources.workspace import materialize
+
+# Task code defined here is shipped with the task, so executors need not have the package installed.
+ship_with_tasks(__name__)
+
 # Items per item block: stage-2 blocks are ITEMS_PER_BLOCK^2 doubles.
 ITEMS_PER_BLOCK = 1024
 # Reviewers per user block: stage-1 matrices are ITEMS_PER_BLOCK x USERS_PER_BLOCK.
@@ -118,7 +124,7 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
     ``(query_item, rank, item, distance)`` with rank 1 the nearest. Query items
     without a cell give no rows.
     """
-    cells = cells.select("item", "user", F.col("value").cast("double").alias("value"))
+    cells = materialize(cells.select("item", "user", F.col("value").cast("double").alias("value")))
     stats = cells.agg(
         F.approx_count_distinct("item").alias("items"), F.approx_count_distinct("user").alias("users")
     ).first()

@@ -10,7 +10,7 @@ from forkcast.operators import encode as enc
 from forkcast.plans.inputs import RATING_SQL, TRAINING_TABLE_SQL, training_rows
 from forkcast.sources import files, tables
 from forkcast.sources.schemas import TRAINING, TRAINING_COLUMNS
-from forkcast.sources.workspace import run_dir, sub_path
+from forkcast.sources.workspace import materialize, run_dir, sub_path
 
 
 def write_training_csv(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -54,8 +54,15 @@ def encode_from_csv(spark: SparkSession, data_dir: str, dense: bool = False) ->
 
 
 def encoded_ratings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> enc.Encoded:
-    """Encoded ratings straight from the lazy training table (no file round trip)."""
-    return enc.encode_ratings(training_rows(spark, data_dir), keep=keep)
+    """Encoded ratings from the training table (no file round trip).
+
+    The training rows and the encoded rows are each computed once into the
+    checkpoint folder, because the dictionaries, size checks and model fits
+    all read them again.
+    """
+    training = materialize(training_rows(spark, data_dir))
+    encoded = enc.encode_ratings(training, keep=keep)
+    return enc.Encoded(materialize(encoded.ratings), encoded.item_ids, encoded.user_ids)
 
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

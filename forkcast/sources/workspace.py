@@ -57,3 +57,15 @@ def _join(root: str, name: str) -> str:
 def sub_path(base: str, name: str) -> str:
     """``base/name`` for local paths and URIs alike."""
     return _join(base, name)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later actions read (size checks,
+    sampled boundaries, the final plan): they are read back from the
+    checkpoint instead of being recomputed from the sources each time, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

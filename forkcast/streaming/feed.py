@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forkcast.functions.ratings import parse_rating
+from forkcast.functions.shipping import ship_with_tasks
 from forkcast.functions.timeparts import utc_day
 from forkcast.sources.schemas import REVIEW
 from forkcast.sources.workspace import sub_path
 
+# Task code defined here is shipped with the task, so executors need not have the package installed.
+ship_with_tasks(__name__)
+
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
 # Re-deliveries repeat an earlier (review_id, ingested_at); first deliveries arrive
 # in ingested_at order, so dedup state older than this can be dropped safely.
