@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A profile table with at most this many rows is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A profile table with at most this many rows (tens of MB) is broadcast to every task.
+BROADCAST_ROW_LIMIT = 500_000
 # A key holding more than this share of the fact rows is treated as hot.
 HOT_KEY_SHARE = 0.001
 # Hot keys are spread over this many sub-keys.

@@ -27,9 +27,6 @@ from forkcast.sources.workspace import sub_path
 ship_with_tasks(__name__)
 
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
-# Re-deliveries repeat an earlier (review_id, ingested_at); first deliveries arrive
-# in ingested_at order, so dedup state older than this can be dropped safely.
-DEDUP_DELAY = "1 day"
 LATE_DROP_DELAY = "1 day"
 
 
@@ -50,14 +47,15 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def deduplicated(stream: DataFrame) -> DataFrame:
     """Each (review_id, ingested_at) once; a repeat is dropped however late it comes.
 
-    The watermark on ``ingested_at`` bounds the dedup state: a repeat older
-    than the watermark is discarded as late, which is right because its first
-    delivery arrived (and was emitted) in order.
+    Deliveries are not promised to arrive in ``ingested_at`` order, so no
+    watermark may expire the dedup state: the state holds one key per
+    delivered version, spread over the shuffle partitions of the state store
+    (use the RocksDB state store provider when it outgrows executor memory).
     """
-    return stream.withWatermark("ingested_at", delay).dropDuplicates(["review_id", "ingested_at"])
+    return stream.dropDuplicates(["review_id", "ingested_at"])
 
 
 # ---------------------------------------------------------------- deliveries, exactly once

@@ -88,3 +88,25 @@ def test_late_drop_closes_days_once(spark, feed_files, tmp_path):
     days = spark.read.parquet(fs.late_drop_daily_counts(spark, str(feed), out)).collect()
     assert len({r.day for r in days}) == len(days) > 0
     assert all(r.ratings <= r.deliveries for r in days)
+
+
+def test_dedup_does_not_depend_on_arrival_order(spark, tmp_path):
+    """The odd feed delivers versions out of ingested_at order across files."""
+    table = pq.read_table(os.path.join(data_dir("odd"), "review.parquet"))
+    parts, feed = tmp_path / "parts", tmp_path / "feed"
+    parts.mkdir()
+    step = -(-table.num_rows // N_FILES)
+    paths = []
+    for i in range(N_FILES):
+        path = parts / f"part-{i}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+        paths.append(path)
+    out = str(tmp_path / "job")
+    _arrive(paths[:2], feed)
+    fs.deduplicate_feed(spark, str(feed), out)
+    _arrive(paths[2:], feed)
+    result = spark.read.parquet(fs.deduplicate_feed(spark, str(feed), out)).select(*fs.REVIEW_COLUMNS)
+    from tests.conftest import duck_views
+
+    assert_same_rows(result, duck_views(data_dir("odd")), streams_sql.REVIEW_STREAM_DEDUP_SQL)
