@@ -44,6 +44,10 @@ ITEMS_PER_BLOCK = 1024
 USERS_PER_BLOCK = 8192
 # Minimum item blocks, so small inputs still use several tasks.
 MIN_ITEM_BLOCKS = 4
+# The dense product is used while it costs at most this many times the co-rated pairs.
+DENSE_COST_FACTOR = 64
+# Co-rated pairs expanded at once by the sparse product.
+PAIR_CHUNK = 2_000_000
 DECIMALS = 9
 
 _PARTIAL_SCHEMA = "a string, b string, dot double"
@@ -64,17 +68,31 @@ def _block(col: str, n: int) -> F.Column:
 
 
 def _partial_dots(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Dot products of the left items with the right items over the reviewers of one block.
+
+    Picks the cheaper of a dense product (BLAS, cost items x items x users) and
+    a sparse one that expands only co-rated pairs (cost = number of pairs,
+    processed in chunks of PAIR_CHUNK so memory stays bounded).
+    """
     if left.empty or right.empty:
         return _empty_frame(a=object, b=object, dot=np.float64)
     user_codes, users = pd.factorize(pd.concat([left["user"], right["user"]], ignore_index=True))
     lu, ru = user_codes[: len(left)], user_codes[len(left) :]
     li, litems = pd.factorize(left["item"])
     ri, ritems = pd.factorize(right["item"])
-    lm = np.zeros((len(litems), len(users)))
-    rm = np.zeros((len(ritems), len(users)))
-    np.add.at(lm, (li, lu), left["value"].to_numpy(dtype=np.float64))
-    np.add.at(rm, (ri, ru), right["value"].to_numpy(dtype=np.float64))
-    prod = lm @ rm.T
+    lv = left["value"].to_numpy(dtype=np.float64)
+    rv = right["value"].to_numpy(dtype=np.float64)
+    n_l, n_r, n_u = len(litems), len(ritems), len(users)
+    per_user = np.bincount(ru, minlength=n_u)
+    pairs = int(per_user[lu].sum())
+    if n_l * n_r * n_u <= DENSE_COST_FACTOR * pairs:
+        lm = np.zeros((n_l, n_u))
+        rm = np.zeros((n_r, n_u))
+        np.add.at(lm, (li, lu), lv)
+        np.add.at(rm, (ri, ru), rv)
+        prod = lm @ rm.T
+    else:
+        prod = _sparse_product(li, lu, lv, ri, ru, rv, n_l, n_r, per_user)
     rows, cols = np.nonzero(prod)
     a = np.asarray(litems)[rows]
     b = np.asarray(ritems)[cols]
@@ -82,6 +100,28 @@ def _partial_dots(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": a[keep], "b": b[keep], "dot": prod[rows, cols][keep]})
 
 
+def _sparse_product(li, lu, lv, ri, ru, rv, n_l, n_r, per_user) -> np.ndarray:
+    order = np.argsort(ru, kind="stable")
+    ri_s, rv_s = ri[order], rv[order]
+    starts = np.concatenate([[0], np.cumsum(per_user)[:-1]])[lu]
+    counts = per_user[lu]
+    total = np.zeros(n_l * n_r)
+    ends = np.cumsum(counts)
+    lo = 0
+    while lo < len(counts):
+        done = ends[lo - 1] if lo else 0
+        hi = max(int(np.searchsorted(ends, done + PAIR_CHUNK, side="right")), lo + 1)
+        c = counts[lo:hi]
+        n = int(c.sum())
+        if n:
+            rep = np.repeat(np.arange(lo, hi), c)
+            offset = np.arange(n) - np.repeat(np.cumsum(c) - c, c)
+            right_at = np.repeat(starts[lo:hi], c) + offset
+            total += np.bincount(li[rep] * n_r + ri_s[right_at], weights=lv[rep] * rv_s[right_at], minlength=n_l * n_r)
+        lo = hi
+    return total.reshape(n_l, n_r)
+
+
 def _block_top_k(k: int):
     def top_k(dots: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         queries = items[items["role"] == 0]

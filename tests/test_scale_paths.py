@@ -62,8 +62,10 @@ def _brute_neighbors(cells: pd.DataFrame, k: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_blocked_similarity_equals_brute_force(spark, monkeypatch, seed):
+@pytest.mark.parametrize("seed,dense_factor", [(1, 0), (2, 10**9), (3, 64)])
+def test_blocked_similarity_equals_brute_force(spark, monkeypatch, seed, dense_factor):
+    monkeypatch.setattr(similarity, "DENSE_COST_FACTOR", dense_factor)
+    monkeypatch.setattr(similarity, "PAIR_CHUNK", 7)
     monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", 6)
     monkeypatch.setattr(similarity, "USERS_PER_BLOCK", 5)
     rng = random.Random(seed)
