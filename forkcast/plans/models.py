@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -33,6 +34,8 @@ EXAMPLE_LIKED = ["Harbourfront Food Hall", "Burger Stop"]
 EXAMPLE_DISLIKED = ["Noodle House"]
 EXAMPLE_ADD_LIKED = ["Burger Stop", "Sam's Fish & Chips", "Caf_ Lumi%"]
 EXAMPLE_ADD_DISLIKED = ["Noodle House", "Burger Stop"]
+# Grid points fitted at the same time (each fit is its own distributed Spark job).
+TUNING_PARALLELISM = 4
 IMPLICIT_FIT = fx.FitSettings(rank=16, reg_param=0.1, max_iter=15, implicit=True, alpha=2.0)
 
 
@@ -194,12 +197,20 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fit_many(train: DataFrame, scored: DataFrame, settings: list[fx.FitSettings], parallelism: int) -> list:
+    """Fit and score each setting; up to ``parallelism`` fits run as concurrent Spark jobs."""
+    n_train = train.count()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda st: fx.timed_fit_and_score(train, scored, st, n_train), settings))
+
+
 def tune(
     spark: SparkSession,
     data_dir: str,
     ranks: list[int] = GRID_RANKS,
     reg_params: list[float] = GRID_REG_PARAMS,
     max_iter: int = GRID_MAX_ITER,
+    parallelism: int = TUNING_PARALLELISM,
 ) -> tuple[DataFrame, ALSModel | None]:
     """Grid search over rank (outer loop) and regParam (inner loop) on one holdout.
 
@@ -210,23 +221,22 @@ def tune(
     h = holdout(spark, data_dir)
     train = h.train.persist(StorageLevel.MEMORY_AND_DISK)
     scored = h.scored.persist(StorageLevel.MEMORY_AND_DISK)
+    grid = [(rank, reg) for rank in ranks for reg in reg_params]
     try:
-        n_train = train.count()
-        results, best, best_model = [], None, None
-        for rank in ranks:
-            for reg in reg_params:
-                settings = replace(DEFAULT_FIT, rank=rank, reg_param=reg, max_iter=max_iter)
-                model, err, seconds = fx.timed_fit_and_score(train, scored, settings, n_train)
-                results.append((rank, reg, err, seconds))
-                if err is not None and (best is None or err <= best):
-                    best, best_model = err, model
+        fitted = _fit_many(
+            train, scored, [replace(DEFAULT_FIT, rank=r, reg_param=g, max_iter=max_iter) for r, g in grid], parallelism
+        )
     finally:
         train.unpersist()
         scored.unpersist()
-    best_index = max((i for i, r in enumerate(results) if r[2] == best), default=-1) if best is not None else -1
-    rows = [(r[0], float(r[1]), r[2], float(r[3]), i == best_index) for i, r in enumerate(results)]
+    errors = [err for _, err, _ in fitted]
+    valid = [i for i, err in enumerate(errors) if err is not None]
+    best_index = max(valid, key=lambda i: (-errors[i], i)) if valid else -1
+    rows = [
+        (rank, float(reg), errors[i], float(fitted[i][2]), i == best_index) for i, (rank, reg) in enumerate(grid)
+    ]
     table = spark.createDataFrame(rows, "rank int, reg_param double, rmse double, seconds double, is_best boolean")
-    return table, best_model
+    return table, (fitted[best_index][0] if best_index >= 0 else None)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,20 +244,19 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune(spark, data_dir)[0]
 
 
-def als_learning_curve(spark: SparkSession, data_dir: str, iterations: list[int] = CURVE_ITERATIONS) -> DataFrame:
+def als_learning_curve(
+    spark: SparkSession, data_dir: str, iterations: list[int] = CURVE_ITERATIONS, parallelism: int = TUNING_PARALLELISM
+) -> DataFrame:
     """Validation RMSE and fit time for each iteration count, each fit from scratch."""
     h = holdout(spark, data_dir)
     train = h.train.persist(StorageLevel.MEMORY_AND_DISK)
     scored = h.scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = train.count()
-        rows = []
-        for n in iterations:
-            _, err, seconds = fx.timed_fit_and_score(train, scored, replace(CURVE_FIT, max_iter=n), n_train)
-            rows.append((n, err, float(seconds)))
+        fitted = _fit_many(train, scored, [replace(CURVE_FIT, max_iter=n) for n in iterations], parallelism)
     finally:
         train.unpersist()
         scored.unpersist()
+    rows = [(n, err, float(seconds)) for n, (_, err, seconds) in zip(iterations, fitted)]
     return spark.createDataFrame(rows, "max_iter int, rmse double, seconds double")
 
 
