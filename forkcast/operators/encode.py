@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.ratings import parse_rating
 from forkcast.operators.joins import join_profile
 from forkcast.operators.ranking import key_codes
+from forkcast.operators.views import sql_over_view
 from forkcast.sources.schemas import ENCODED_COLUMNS
 
 SPLIT_SEED = 1992
@@ -63,11 +64,16 @@ def complete_ratings(encoded: DataFrame) -> DataFrame:
     )
 
 
+NULL_AUDIT_QUERY = """
+SELECT business_id_int, user_id_int, stars_review_int, name
+FROM {view}
+WHERE stars_review_int IS NULL OR business_id_int IS NULL OR user_id_int IS NULL
+"""
+
+
 def null_audit(encoded: DataFrame) -> DataFrame:
-    """Rows that factorization drops: a NULL rating, item or user."""
-    return encoded.where(
-        F.col("stars_review_int").isNull() | F.col("business_id_int").isNull() | F.col("user_id_int").isNull()
-    ).select(*ENCODED_COLUMNS)
+    """Rows that factorization drops: a NULL rating, item or user (SQL over a named view)."""
+    return sql_over_view(encoded, NULL_AUDIT_QUERY)
 
 
 def next_user_id(encoded: DataFrame) -> DataFrame:
@@ -80,6 +86,12 @@ def item_name_dictionary(encoded: DataFrame) -> DataFrame:
     return encoded.where(F.col("business_id_int").isNotNull()).select("business_id_int", "name").distinct()
 
 
+def random_split(df: DataFrame, train_fraction: float = 0.8, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Spark's ``randomSplit``: fast, but which rows go where depends on partitioning."""
+    train, validation = df.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
+    return train, validation
+
+
 def split_side(review_id: F.Column, seed: int = SPLIT_SEED, train_bp: int = TRAIN_PERCENT_BASIS_POINTS) -> F.Column:
     """'train' or 'validation' from a keyed hash of the review id.
 

@@ -206,3 +206,25 @@ def top_k_items(
         .where(F.col("rank") <= k)
         .select("user", "rank", "item", "score")
     )
+
+
+def nest_recommendations(top: DataFrame, user_col: str = USER_COL, item_col: str = ITEM_COL) -> DataFrame:
+    """Flat (user, rank, item, score) rows as one row per user holding an ordered array
+    of (item, rating) structs, the shape ``ALSModel.recommendForAllUsers`` returns.
+
+    Each array holds at most k elements, so collecting per user is bounded.
+    """
+    nested = top.groupBy("user").agg(
+        F.array_sort(F.collect_list(F.struct("rank", F.struct(F.col("item").alias(item_col), F.col("score").alias("rating")).alias("rec")))).alias("_r")
+    )
+    return nested.select(F.col("user").alias(user_col), F.transform("_r", lambda x: x["rec"]).alias("recommendations"))
+
+
+def explode_recommendations(nested: DataFrame, user_col: str = USER_COL, item_col: str = ITEM_COL) -> DataFrame:
+    """Unnest recommendation arrays in order: (user, rank, item, score)."""
+    return nested.select(user_col, F.posexplode("recommendations").alias("pos", "rec")).select(
+        F.col(user_col),
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col(f"rec.{item_col}").alias(item_col),
+        F.col("rec.rating").alias("score"),
+    )

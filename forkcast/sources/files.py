@@ -74,6 +74,11 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON lines with a declared schema (no inference pass over the data)."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read JSON lines with a declared schema (no inference pass over the data).
+
+    Without a schema Spark infers one by scanning the files first; jobs always
+    pass one.
+    """
+    reader = spark.read.option("mode", "FAILFAST")
+    return (reader.schema(schema) if schema is not None else reader).json(path)

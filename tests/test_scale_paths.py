@@ -164,3 +164,22 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     files.write_csv(df, str(tmp_path / "t"))
     back = files.read_csv_text(spark, str(tmp_path / "t"))
     assert sorted((int(r.id), r.text) for r in back.collect()) == list(enumerate(texts))
+
+
+def test_nested_recommendations_round_trip(spark):
+    flat = spark.createDataFrame(
+        [(1, 2, 7, 0.5), (1, 1, 9, 0.9), (2, 1, 3, 1.5)], "user int, rank int, item int, score float"
+    )
+    nested = factors.nest_recommendations(flat)
+    assert [r.business_id_int for r in nested.where("user_id_int = 1").first().recommendations] == [9, 7]
+    back = factors.explode_recommendations(nested)
+    assert sorted(map(tuple, back.collect())) == [(1, 1, 9, 0.8999999761581421), (1, 2, 7, 0.5), (2, 1, 3, 1.5)]
+
+
+def test_random_split_is_complete(spark):
+    from forkcast.operators.encode import random_split
+
+    df = spark.range(500)
+    train, validation = random_split(df)
+    assert train.count() + validation.count() == 500
+    assert not set(r.id for r in train.collect()) & set(r.id for r in validation.collect())
