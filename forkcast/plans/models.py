@@ -17,6 +17,7 @@ from forkcast.operators import newusers as nu
 from forkcast.operators.implicit import implicit_feedback
 from forkcast.operators.ranking import key_codes
 from forkcast.plans.encoding import encode_from_csv, encoded_ratings
+from forkcast.plans.inputs import TRAINING_TABLE_SQL
 from forkcast.plans.similar import EXAMPLE_QUERY, similar_items
 from forkcast.sources import tables
 from forkcast.sources.workspace import run_dir, sub_path
@@ -384,3 +385,54 @@ SELECT user_id, business_id, coalesce(reviews, 0) AS reviews, coalesce(tips, 0)
        coalesce(reviews, 0) + coalesce(tips, 0) AS strength
 FROM r FULL OUTER JOIN t USING (user_id, business_id)
 """
+
+_HOLDOUT_SQL = TRAINING_TABLE_SQL + """
+, coded AS (
+  SELECT CAST(rank() OVER (ORDER BY business_id) AS INTEGER) AS business_id_int,
+         CAST(rank() OVER (ORDER BY user_id) AS INTEGER) AS user_id_int,
+         stars_review AS stars_review_int, name, review_id
+  FROM training
+), rated AS (
+  SELECT *, CASE WHEN ('0x' || substr(md5('1992:' || review_id), 1, 8))::BIGINT % 10000 < 8000
+                 THEN 'train' ELSE 'validation' END AS side
+  FROM coded WHERE stars_review_int IS NOT NULL
+), v AS (
+  SELECT *, user_id_int IN (SELECT user_id_int FROM rated WHERE side = 'train') AS seen_user,
+            business_id_int IN (SELECT business_id_int FROM rated WHERE side = 'train') AS seen_item
+  FROM rated WHERE side = 'validation'
+)
+"""
+
+COLD_START_COUNTS_SQL = _HOLDOUT_SQL + """
+SELECT count(*) AS validation_rows,
+       count(*) FILTER (WHERE NOT seen_user) AS unseen_user_rows,
+       count(*) FILTER (WHERE NOT seen_item) AS unseen_item_rows,
+       count(*) FILTER (WHERE NOT seen_user AND NOT seen_item) AS unseen_both_rows,
+       count(*) FILTER (WHERE seen_user AND seen_item) AS scored_rows
+FROM v
+"""
+
+MEAN_BASELINE_RMSE_SQL = _HOLDOUT_SQL + """
+, m AS (SELECT avg(stars_review_int) AS train_mean FROM rated WHERE side = 'train')
+SELECT train_mean, count(*) AS n_scored, sqrt(avg(power(stars_review_int - train_mean, 2))) AS rmse
+FROM v, m WHERE seen_user AND seen_item GROUP BY train_mean
+"""
+
+
+def _pattern_rows(liked: list[str], disliked: list[str]) -> str:
+    rows = [(p, "false") for p in liked] + [(p, "true") for p in disliked]
+    return ", ".join("('" + p.replace("'", "''") + "', " + flag + ")" for p, flag in rows)
+
+
+ADD_NEW_USER_SQL = _HOLDOUT_SQL + f"""
+, dict AS (SELECT DISTINCT business_id_int, name FROM coded)
+, matched AS (
+  SELECT d.business_id_int, d.name, bool_or(p.disliked) AS disliked
+  FROM dict d JOIN (VALUES {_pattern_rows(EXAMPLE_ADD_LIKED, EXAMPLE_ADD_DISLIKED)}) p(pattern, disliked)
+    ON d.name LIKE p.pattern
+  GROUP BY d.business_id_int, d.name
+)
+SELECT business_id_int, CAST((SELECT coalesce(max(user_id_int), 0) + 1 FROM coded) AS INTEGER) AS user_id_int,
+       CASE WHEN disliked THEN 1 ELSE 5 END AS stars_review_int, name
+FROM matched
+"""

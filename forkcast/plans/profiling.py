@@ -182,3 +182,21 @@ SELECT user_id, items, pairs,
        CAST(row_number() OVER (ORDER BY pairs DESC, user_id) AS INTEGER) AS position
 FROM per_user
 """
+
+_WIDE_COLUMNS = ",\n       ".join(
+    f"CASE WHEN {i} <= k THEN coalesce(max(c.rating) FILTER (WHERE c.slot = {i}), 0) END AS u{i:02d}"
+    for i in range(1, 21)
+)
+
+RATING_MATRIX_WIDE_SQL = TRAINING_TABLE_SQL + f"""
+, cells AS (SELECT business_id, user_id, avg(stars_review) AS rating FROM training
+            WHERE stars_review IS NOT NULL GROUP BY business_id, user_id)
+, chosen AS (SELECT user_id, row_number() OVER (ORDER BY count(*) DESC, user_id) AS slot
+             FROM cells GROUP BY user_id QUALIFY slot <= 20)
+, n AS (SELECT count(*) AS k FROM chosen)
+, picked AS (SELECT business_id, slot, rating FROM cells JOIN chosen USING (user_id))
+SELECT b.business_id,
+       {_WIDE_COLUMNS}
+FROM (SELECT DISTINCT business_id FROM cells) b CROSS JOIN n LEFT JOIN picked c USING (business_id)
+GROUP BY b.business_id, k
+"""

@@ -20,6 +20,7 @@ CASES = [
     (profiling.user_activity_histogram, profiling.USER_ACTIVITY_HISTOGRAM_SQL),
     (profiling.preview_rows, profiling.PREVIEW_ROWS_SQL),
     (profiling.rating_matrix, profiling.RATING_MATRIX_SQL),
+    (profiling.rating_matrix_wide, profiling.RATING_MATRIX_WIDE_SQL),
     (profiling.duplicate_rating_cells, profiling.DUPLICATE_RATING_CELLS_SQL),
     (profiling.user_pair_load, profiling.USER_PAIR_LOAD_SQL),
     (encoding.build_training_table, encoding.BUILD_TRAINING_TABLE_SQL),
@@ -45,6 +46,9 @@ CASES = [
     (similar.lookup_item_exact, similar.LOOKUP_ITEM_EXACT_SQL),
     (similar.lookup_items_like, similar.LOOKUP_ITEMS_LIKE_SQL),
     (models.implicit_feedback_matrix, models.IMPLICIT_FEEDBACK_MATRIX_SQL),
+    (models.cold_start_counts, models.COLD_START_COUNTS_SQL),
+    (models.mean_baseline_rmse, models.MEAN_BASELINE_RMSE_SQL),
+    (models.add_new_user, models.ADD_NEW_USER_SQL),
     (roundtrips.business_json_roundtrip, ssql.BUSINESS_JSON_ROUNDTRIP_SQL),
     (roundtrips.review_csv_roundtrip, ssql.REVIEW_CSV_ROUNDTRIP_SQL),
     (streams.review_stream_dedup, ssql.REVIEW_STREAM_DEDUP_SQL),
