@@ -33,9 +33,10 @@ SEED = 1992
 # Factor rows per block of the scoring product (blocks are at most 4096 x 4096 scores).
 FACTORS_PER_BLOCK = 4096
 MIN_SCORE_BLOCKS = 2
-# Ratings per ALS block; small inputs use few blocks so tasks are not mostly overhead.
-RATINGS_PER_ALS_BLOCK = 500_000
-MAX_ALS_BLOCKS = 200
+# Ratings per ALS block: bounds the memory of a block; small inputs use few blocks so
+# tasks are not mostly overhead.
+RATINGS_PER_ALS_BLOCK = 200_000
+MAX_ALS_BLOCKS = 10_000
 # Iterations between checkpoints of the factor RDDs (bounds lineage and recovery work).
 CHECKPOINT_INTERVAL = 5
 
@@ -52,10 +53,9 @@ class FitSettings:
     alpha: float = 1.0
 
 
-def als_blocks(n_ratings: int, parallelism: int) -> int:
-    """ALS user/item block count: enough for parallelism, not more than the data needs."""
-    by_size = math.ceil(max(n_ratings, 1) / RATINGS_PER_ALS_BLOCK)
-    return int(min(MAX_ALS_BLOCKS, max(2, min(parallelism, max(by_size, 2)))))
+def als_blocks(n_ratings: int) -> int:
+    """ALS user/item block count from the number of ratings (at least 2)."""
+    return int(min(MAX_ALS_BLOCKS, max(2, math.ceil(max(n_ratings, 1) / RATINGS_PER_ALS_BLOCK))))
 
 
 def fit_als(
@@ -75,7 +75,7 @@ def fit_als(
     """
     if n_ratings is None:
         n_ratings = ratings.count()
-    blocks = als_blocks(n_ratings, ratings.sparkSession.sparkContext.defaultParallelism)
+    blocks = als_blocks(n_ratings)
     als = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
