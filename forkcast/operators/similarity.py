@@ -245,11 +245,42 @@ def _empty_neighbors(cells: DataFrame) -> DataFrame:
 
 
 # Width of the random-projection sketch and candidates kept per query before re-scoring.
-SKETCH_DIMS = 512
-SKETCH_CANDIDATES = 200
+SKETCH_DIMS = 256
+SKETCH_CANDIDATES = 100
 SKETCH_SEED = 1992
 
 
+def _sketch_top_k(k: int):
+    def top_k(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or cands.empty:
+            return _empty_frame(a=object, b=object)
+        cands = cands.sort_values("item", kind="stable")
+        q_ids, c_ids = queries["item"].to_numpy(), cands["item"].to_numpy()
+        score = np.stack(queries["vec"].to_numpy()) @ np.stack(cands["vec"].to_numpy()).T
+        score[q_ids[:, None] == c_ids[None, :]] = -np.inf
+        col_order = np.broadcast_to(np.arange(len(c_ids)), score.shape)
+        order = np.lexsort((col_order, -score), axis=-1)[:, :k]
+        rows = np.repeat(np.arange(len(q_ids)), order.shape[1])
+        cols = order.reshape(-1)
+        keep = np.isfinite(score[rows, cols])
+        return pd.DataFrame({"a": q_ids[rows[keep]], "b": c_ids[cols[keep]]})
+
+    return top_k
+
+
+def _sketch_candidates(vectors: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` items per item by sketch cosine, from blocked dense products."""
+    items = vectors.count()
+    blocks = max(MIN_ITEM_BLOCKS, math.ceil(items / ITEMS_PER_BLOCK))
+    every_block = F.sequence(F.lit(0), F.lit(blocks - 1))
+    left = vectors.select(_block("item", blocks).alias("qb"), F.explode(every_block).alias("jb"), *_fresh("item", "vec"))
+    right = vectors.select(F.explode(every_block).alias("qb"), _block("item", blocks).alias("jb"), *_fresh("item", "vec"))
+    local = (
+        left.groupBy("qb", "jb").cogroup(right.groupBy("qb", "jb")).applyInPandas(_sketch_top_k(k), "a string, b string")
+    )
+    return local.select("a", "b")
+
+
 def approximate_nearest_items(
     cells: DataFrame, k: int, candidates: int = SKETCH_CANDIDATES, dims: int = SKETCH_DIMS, seed: int = SKETCH_SEED
 ) -> DataFrame:
@@ -258,13 +289,12 @@ def approximate_nearest_items(
     Each item vector is normalized and projected on ``dims`` random +-1
     directions (signs from a seeded hash of reviewer and direction, summed per
     item and direction with map-side combining), which keeps cosines up to
-    about 1/sqrt(dims). The exact engine then ranks items on these short
-    sketches, whose cost no longer grows with the number of reviewers, and
-    keeps ``candidates`` per item. Only candidate pairs get their exact dot
-    product, through a join on (item, reviewer), and the best ``k`` by exact
-    distance are returned.
+    about 1/sqrt(dims). Blocked dense products of these short sketches, whose
+    cost no longer grows with the number of reviewers, keep ``candidates``
+    per item. Only candidate pairs get their exact dot product, through a join
+    on (item, reviewer), and the best ``k`` by exact distance are returned.
     """
-    cells = cells.select("item", "user", F.col("value").cast("double").alias("value"))
+    cells = materialize(cells.select("item", "user", F.col("value").cast("double").alias("value")))
     norms = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     unit = cells.join(norms, "item").where(F.col("norm") > 0).select(
         "item", "user", (F.col("value") / F.col("norm")).alias("value")
@@ -274,13 +304,17 @@ def approximate_nearest_items(
         unit.select("item", "user", "value", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("h"))
         .groupBy("item", "h")
         .agg(F.sum(F.col("value") * sign).alias("value"))
-        .select("item", F.col("h").cast("string").alias("user"), "value")
     )
-    # Items with a zero norm have no sketch but are still candidates at distance 1.
-    zero_norm = norms.where(F.col("norm") == 0).select("item", F.lit("0").alias("user"), F.lit(0.0).alias("value"))
-    pairs = nearest_items(sketch.unionByName(zero_norm), candidates).select(
-        F.col("query_item").alias("a"), F.col("item").alias("b")
+    # One array of ``dims`` values per item (bounded); items with a zero norm get a zero sketch.
+    per_item = sketch.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("h", "value"))).alias("_s"))
+    scale = F.lit(1.0 / math.sqrt(dims))
+    vectors = norms.join(per_item, "item", "left").select(
+        "item",
+        F.coalesce(
+            F.transform("_s", lambda x: x["value"] * scale), F.array_repeat(F.lit(0.0), dims)
+        ).alias("vec"),
     )
+    pairs = _sketch_candidates(materialize(vectors), candidates)
     left = cells.select(F.col("item").alias("a"), F.col("user").alias("u"), F.col("value").alias("va"))
     right = cells.select(F.col("item").alias("b"), F.col("user").alias("u"), F.col("value").alias("vb"))
     dots = (
