@@ -183,3 +183,22 @@ def test_random_split_is_complete(spark):
     train, validation = random_split(df)
     assert train.count() + validation.count() == 500
     assert not set(r.id for r in train.collect()) & set(r.id for r in validation.collect())
+
+
+def test_like_patterns_treat_regex_characters_literally(spark):
+    from forkcast.operators.lookup import match_patterns
+
+    # Made-up place names holding characters that mean something in regular expressions.
+    names = ["a.b", "axb", "C++ Cafe", "(Hot) Dog", "50% Off", "back\\slash", "x_y", "x-y", "line\nbreak"]
+    items = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string")
+    patterns = ["a.b", "C++%", "(Hot)%", "50%", "back\\slash", "x_y", "line_break", "%", None]
+    got = match_patterns(spark.createDataFrame([(p,) for p in patterns], "pattern string"), items)
+    pairs = {(r.pattern, r.name) for r in got.collect()}
+    assert {n for p, n in pairs if p == "a.b"} == {"a.b"}
+    assert {n for p, n in pairs if p == "C++%"} == {"C++ Cafe"}
+    assert {n for p, n in pairs if p == "(Hot)%"} == {"(Hot) Dog"}
+    assert {n for p, n in pairs if p == "50%"} == {"50% Off"}
+    assert {n for p, n in pairs if p == "back\\slash"} == {"back\\slash"}
+    assert {n for p, n in pairs if p == "x_y"} == {"x_y", "x-y"}
+    assert {n for p, n in pairs if p == "line_break"} == {"line\nbreak"}
+    assert {n for p, n in pairs if p == "%"} == set(names)
