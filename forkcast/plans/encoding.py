@@ -32,16 +32,21 @@ def training_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv_text(spark, path, TRAINING_COLUMNS)
 
 
-def encode_from_csv(spark: SparkSession, data_dir: str, dense: bool = False) -> tuple[enc.Encoded, str]:
+def encode_from_csv(
+    spark: SparkSession, data_dir: str, dense: bool = False, keep_dictionaries: bool = True
+) -> tuple[enc.Encoded, str]:
     """Write the training CSV, read it back as text and encode it.
 
-    The encoded ratings and both id dictionaries are written together under
-    one job folder, so a model fitted on the codes can always be traced back
-    to the original ids.
+    With ``keep_dictionaries`` the encoded ratings and both id dictionaries
+    are written together under one job folder, so a model fitted on the codes
+    can always be traced back to the original ids; otherwise the encoded
+    ratings are only checkpointed for the rest of the job.
     """
     out = run_dir(spark, "encoded")
     text = files.read_csv_text(spark, write_training_csv(spark, data_dir, out), TRAINING_COLUMNS)
     encoded = enc.encode_ratings(text, dense=dense)
+    if not keep_dictionaries:
+        return enc.Encoded(materialize(encoded.ratings), encoded.item_ids, encoded.user_ids), out
     encoded.ratings.write.mode("overwrite").parquet(sub_path(out, "ratings"))
     encoded.item_ids.write.mode("overwrite").parquet(sub_path(out, "item_ids"))
     encoded.user_ids.write.mode("overwrite").parquet(sub_path(out, "user_ids"))

@@ -293,12 +293,12 @@ def recommend_for_new_user(
     when no name matches, fits with a fixed seed and attaches names with one
     join against the item dictionary.
     """
-    encoded, _ = encode_from_csv(spark, data_dir)
+    encoded, _ = encode_from_csv(spark, data_dir, keep_dictionaries=False)
     new_rows, table = add_users(encoded, nu.single_form(spark, liked, disliked))
-    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    if new_rows.limit(1).count() == 0:
+    first = new_rows.select("user_id_int").first()
+    if first is None:
         raise ValueError(f"no place name matches any of liked={liked!r} disliked={disliked!r}")
-    new_code = new_rows.first()["user_id_int"]
+    new_code = first["user_id_int"]
     log.info("rows dropped before fitting: %d", enc.null_audit(table).count())
     model = fx.fit_als(enc.complete_ratings(table), settings)
     user = _factors(model, "user").where(F.col("id") == new_code)
