@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import feed, sketches
+from forkcast.operators import feed, sketches, trends
 from forkcast.operators import training as tr
 from forkcast.plans.inputs import RATING_SQL, catalog, training_rows
 from forkcast.sources import tables
@@ -98,8 +98,7 @@ def weighted_item_ratings(spark: SparkSession, data_dir: str, half_life_days: fl
     Only the latest version of each review counts, joined to the restaurant
     catalog and reviewer profiles as the training table is.
     """
-    latest = feed.latest_versions(tables.review(spark, data_dir))
-    rows = tr.build_training_table(latest, catalog(spark, data_dir), tables.users(spark, data_dir), carry=("date",))
+    rows = _latest_training_rows(spark, data_dir)
     newest = rows.agg(F.max(F.unix_micros("date")).alias("d")).first()["d"]
     rated = rows.where(F.col("stars_review").isNotNull())
     if newest is None:
@@ -119,6 +118,22 @@ def weighted_item_ratings(spark: SparkSession, data_dir: str, half_life_days: fl
 
 
 
+def _latest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows built from the latest version of each review, with its writing date."""
+    latest = feed.latest_versions(tables.review(spark, data_dir))
+    return tr.build_training_table(latest, catalog(spark, data_dir), tables.users(spark, data_dir), carry=("date",))
+
+
+def place_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and UTC month of writing: reviews, rated reviews and mean rating."""
+    return trends.monthly_ratings(_latest_training_rows(spark, data_dir))
+
+
+def user_taste_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: long-run mean rating, mean over their last year of reviews, and the drift."""
+    return trends.taste_drift(_latest_training_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REVIEW_LATEST_VERSION_SQL = """
@@ -180,3 +195,30 @@ SELECT column_name, value, rows, rows / n AS share,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS INTEGER) AS position
 FROM counts, total QUALIFY position <= 20
 """
+
+_LATEST_TRAINING_SQL = f"""
+WITH latest AS (SELECT DISTINCT * FROM review QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY review_id))
+, restaurants AS (SELECT * FROM business WHERE contains(categories, 'Restaurant') AND state = 'ON')
+, rows AS (
+  SELECT r.user_id, r.business_id, r.date, {RATING_SQL.format(col="r.stars")} AS stars_review
+  FROM latest r JOIN restaurants b ON r.business_id = b.business_id JOIN users u ON r.user_id = u.user_id
+)
+"""
+
+PLACE_MONTHLY_RATINGS_SQL = _LATEST_TRAINING_SQL + """
+SELECT business_id,
+       date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch_us(date) / 86400000000) AS INTEGER))::DATE AS month,
+       count(*) AS reviews, count(stars_review) AS ratings, avg(stars_review) AS mean_rating
+FROM rows GROUP BY 1, 2
+"""
+
+USER_TASTE_DRIFT_SQL = _LATEST_TRAINING_SQL + """
+, rated AS (SELECT user_id, stars_review, epoch_us(date) AS written_us FROM rows WHERE stars_review IS NOT NULL)
+, overall AS (SELECT user_id, count(*) AS ratings, avg(stars_review) AS mean_rating, max(written_us) AS newest
+              FROM rated GROUP BY user_id)
+, recent AS (SELECT r.user_id, count(*) AS recent_ratings, avg(r.stars_review) AS recent_mean_rating
+             FROM rated r JOIN overall o USING (user_id) WHERE r.written_us > o.newest - 365 * 86400000000
+             GROUP BY r.user_id)
+SELECT user_id, ratings, mean_rating, recent_ratings, recent_mean_rating, recent_mean_rating - mean_rating AS drift
+FROM overall JOIN recent USING (user_id)
+"""

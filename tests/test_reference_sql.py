@@ -40,6 +40,8 @@ CASES = [
     (feed.review_quality_report, feed.REVIEW_QUALITY_REPORT_SQL),
     (feed.late_arrival_report, feed.LATE_ARRIVAL_REPORT_SQL),
     (feed.review_key_skew, feed.REVIEW_KEY_SKEW_SQL),
+    (feed.place_monthly_ratings, feed.PLACE_MONTHLY_RATINGS_SQL),
+    (feed.user_taste_drift, feed.USER_TASTE_DRIFT_SQL),
     (similar.similar_items, similar.SIMILAR_ITEMS_SQL),
     (similar.similar_items_all, similar.SIMILAR_ITEMS_ALL_SQL),
     (similar.batch_similar_items_for_preferences, similar.BATCH_SIMILAR_ITEMS_FOR_PREFERENCES_SQL),
