@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from forkcast.operators.ranking import descending_count_key, positions
 
 
-def rating_cells(training: DataFrame) -> DataFrame:
-    """One row per (business_id, user_id) with a non-NULL rating: mean rating and row count."""
-    return (
+def rating_cells(training: DataFrame, on_duplicate: str = "mean") -> DataFrame:
+    """One row per (business_id, user_id) with a non-NULL rating: mean rating and row count.
+
+    ``on_duplicate='error'`` builds the matrix strictly: it raises when any
+    pair was rated more than once instead of averaging the ratings.
+    """
+    cells = (
         training.where(F.col("stars_review").isNotNull())
         .groupBy("business_id", "user_id")
         .agg(
@@ -23,6 +27,14 @@ def rating_cells(training: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("reviews"),
         )
     )
+    if on_duplicate == "error":
+        repeated = cells.where(F.col("reviews") > 1).limit(1).collect()
+        if repeated:
+            r = repeated[0]
+            raise ValueError(f"pair ({r.business_id}, {r.user_id}) is rated {r.reviews} times")
+    elif on_duplicate != "mean":
+        raise ValueError("on_duplicate must be 'mean' or 'error'")
+    return cells
 
 
 def similarity_cells(training: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkcast.operators.encode import item_name_dictionary
@@ -36,14 +36,21 @@ def lookup_item_exact(spark: SparkSession, data_dir: str, names: list[str] | Non
 
 
 def similar_items(
-    spark: SparkSession, data_dir: str, query_name: str = EXAMPLE_QUERY, k: int = 10
+    spark: SparkSession, data_dir: str, query_name: str = EXAMPLE_QUERY, k: int = 10, farthest_first: bool = False
 ) -> DataFrame:
-    """The ``k`` restaurants nearest to the one named ``query_name``, with names and distances."""
+    """The ``k`` restaurants nearest to the one named ``query_name``, with names and distances.
+
+    Rank 1 is the nearest; ``farthest_first`` numbers the same rows from the
+    farthest instead, as a list printed in reverse would.
+    """
     places = catalog(spark, data_dir)
     query = resolve_exact(spark.createDataFrame([(query_name,)], "name string"), places)
     cells = similarity_cells(training_rows(spark, data_dir))
     found = nearest_items(cells, k, query.select(F.col("business_id").alias("item")))
     names = places.select(F.col("business_id").alias("item"), "name")
+    if farthest_first:
+        size = Window.partitionBy("query_item")
+        found = found.withColumn("rank", (F.count(F.lit(1)).over(size) + 1 - F.col("rank")).cast("int"))
     return (
         F.broadcast(found)
         .join(names, "item", "left")

@@ -138,3 +138,18 @@ def test_repeated_pair_is_averaged(spark, tmp_path):
     assert (cell.rating, cell.reviews) == (3.0, 2)
     dup = profiling.duplicate_rating_cells(spark, str(tmp_path)).collect()
     assert [(r.business_id, r.user_id, r.min_rating, r.max_rating) for r in dup] == [("b1", "u1", 2, 4)]
+
+
+def test_farthest_first_numbering_reverses_ranks(spark, fixture_dir):
+    rows = similar.similar_items(spark, fixture_dir, "Noodle House", k=4, farthest_first=True).orderBy("rank").collect()
+    assert [r.business_id for r in rows] == ["b5", "b4", "b3", "b2"]
+
+
+def test_strict_matrix_rejects_repeated_pairs(spark, fixture_dir, tmp_path):
+    from forkcast.operators.matrix import rating_cells
+    from forkcast.plans.inputs import training_rows
+
+    assert rating_cells(training_rows(spark, fixture_dir), on_duplicate="error").count() == 8
+    rows = training_rows(spark, fixture_dir)
+    with pytest.raises(ValueError, match="rated 2 times"):
+        rating_cells(rows.unionByName(rows.limit(1)), on_duplicate="error")
