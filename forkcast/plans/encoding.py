@@ -119,7 +119,7 @@ def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 BUILD_TRAINING_TABLE_SQL = TRAINING_TABLE_SQL + "SELECT * FROM training"
 

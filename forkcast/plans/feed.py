@@ -134,7 +134,7 @@ def user_taste_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.taste_drift(_latest_training_rows(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 REVIEW_LATEST_VERSION_SQL = """
 SELECT DISTINCT * FROM review QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY review_id)

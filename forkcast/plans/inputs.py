@@ -28,8 +28,8 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the shared inputs, used by the tests as the
-# common prefix of each query's reference SQL. Views business, review, users,
+# Result SQL (DuckDB dialect) for the shared inputs, used by the tests as the
+# common prefix of each query's result SQL. Views business, review, users,
 # tip and preferences name the source tables.
 RATING_SQL = """CASE WHEN regexp_full_match(trim({col}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
                                          '[+-]?[0-9]+([.][0-9]+)?')

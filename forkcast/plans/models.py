@@ -374,7 +374,7 @@ def implicit_als_recommendations(spark: SparkSession, data_dir: str, n: int = TO
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 IMPLICIT_FEEDBACK_MATRIX_SQL = """
 WITH r AS (SELECT user_id, business_id, count(DISTINCT review_id) AS reviews FROM review

@@ -90,7 +90,7 @@ def user_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.user_pair_load(training_rows(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 RESTAURANT_CATALOG_SQL = TRAINING_TABLE_SQL + "SELECT * FROM restaurants"
 

@@ -105,7 +105,7 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _CELLS_SQL = """
 , cells AS (SELECT business_id AS item, user_id AS u, avg(stars_review) AS v FROM training

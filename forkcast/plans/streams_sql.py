@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: what each returns once the
+"""Result SQL (DuckDB dialect) for the streaming jobs: what each returns once the
 whole feed has been processed."""
 
 from forkcast.plans.inputs import RATING_SQL

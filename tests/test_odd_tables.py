@@ -1,11 +1,11 @@
-"""The reference-SQL comparisons again on the odd tables: NULLs, repeated rows, repeated keys."""
+"""The result-SQL comparisons again on the odd tables: NULLs, repeated rows, repeated keys."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_views
-from tests.test_reference_sql import CASES
+from tests.test_result_sql import CASES
 
 
 @pytest.fixture(scope="module")

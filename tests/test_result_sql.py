@@ -1,4 +1,4 @@
-"""Every query that SQL can state exactly, compared with its DuckDB reference SQL at sf0.01."""
+"""Every query that SQL can state exactly, compared with its DuckDB result SQL at sf0.01."""
 
 from __future__ import annotations
 
