@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,8 +74,12 @@ def fit_als(
     processes. Checkpointing every ``CHECKPOINT_INTERVAL`` iterations cuts
     the lineage of the factor RDDs; it uses the session's checkpoint folder.
     """
-    if n_ratings is None:
-        n_ratings = ratings.count()
+    data = ratings.select(user_col, item_col, rating_col)
+    counted = n_ratings is None
+    if counted:
+        # Counting fills the cache that the fit then reads, instead of computing the input twice.
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        n_ratings = data.count()
     blocks = als_blocks(n_ratings)
     als = ALS(
         rank=settings.rank,
@@ -91,7 +96,11 @@ def fit_als(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     )
-    return als.fit(ratings)
+    try:
+        return als.fit(data)
+    finally:
+        if counted:
+            data.unpersist()
 
 
 def factor_table(model: ALSModel) -> DataFrame:

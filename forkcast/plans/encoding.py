@@ -43,7 +43,8 @@ def encode_from_csv(
     ratings are only checkpointed for the rest of the job.
     """
     out = run_dir(spark, "encoded")
-    text = files.read_csv_text(spark, write_training_csv(spark, data_dir, out), TRAINING_COLUMNS)
+    # Parsed once: the boundary sample, the dictionary size checks and the encoding all read it.
+    text = materialize(files.read_csv_text(spark, write_training_csv(spark, data_dir, out), TRAINING_COLUMNS))
     encoded = enc.encode_ratings(text, dense=dense)
     if not keep_dictionaries:
         return enc.Encoded(materialize(encoded.ratings), encoded.item_ids, encoded.user_ids), out
