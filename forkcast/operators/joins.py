@@ -31,9 +31,9 @@ def join_profile(
     *,
     how: str = "inner",
     salt_from: list[str] | None = None,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
-    hot_key_share: float = HOT_KEY_SHARE,
-    salt_buckets: int = SALT_BUCKETS,
+    broadcast_row_limit: int | None = None,
+    hot_key_share: float | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``profile`` on ``key`` with a plan chosen by size.
 
@@ -43,6 +43,9 @@ def join_profile(
     """
     if how not in ("inner", "left"):
         raise ValueError("join_profile supports inner and left joins")
+    broadcast_row_limit = BROADCAST_ROW_LIMIT if broadcast_row_limit is None else broadcast_row_limit
+    hot_key_share = HOT_KEY_SHARE if hot_key_share is None else hot_key_share
+    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
     profile_rows = profile.count()
     if profile_rows <= broadcast_row_limit:
         return fact.join(F.broadcast(profile), key, how)

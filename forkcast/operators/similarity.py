@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
+from forkcast.operators.joins import join_profile
 from forkcast.sources.workspace import materialize
 
 # Task code defined here is shipped with the task, so executors need not have the package installed.
@@ -181,7 +182,7 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
         query_blocks = list(range(item_blocks))
     else:
         query_ids = queries.select("item").where(F.col("item").isNotNull()).distinct()
-        query_cells = blocked.join(query_ids, "item", "left_semi")
+        query_cells = join_profile(blocked, query_ids, "item")
         query_items = norms.join(query_ids, "item", "left_semi")
         query_blocks = sorted(
             r[0] for r in query_ids.select(_block("item", item_blocks).alias("b")).distinct().collect()
@@ -296,7 +297,7 @@ def approximate_nearest_items(
     """
     cells = materialize(cells.select("item", "user", F.col("value").cast("double").alias("value")))
     norms = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    unit = cells.join(norms, "item").where(F.col("norm") > 0).select(
+    unit = join_profile(cells, norms, "item").where(F.col("norm") > 0).select(
         "item", "user", (F.col("value") / F.col("norm")).alias("value")
     )
     sign = F.lit(1.0) - F.lit(2.0) * F.pmod(F.xxhash64(F.col("user"), F.col("h"), F.lit(seed)), F.lit(2))
@@ -317,8 +318,9 @@ def approximate_nearest_items(
     pairs = _sketch_candidates(materialize(vectors), candidates)
     left = cells.select(F.col("item").alias("a"), F.col("user").alias("u"), F.col("value").alias("va"))
     right = cells.select(F.col("item").alias("b"), F.col("user").alias("u"), F.col("value").alias("vb"))
+    # A hot item has many cells: its candidate pairs are copied to salted sub-keys of its cells.
     dots = (
-        pairs.join(left, "a")
+        join_profile(left, pairs, "a")
         .join(right, ["b", "u"])
         .groupBy("a", "b")
         .agg(F.sum(F.col("va") * F.col("vb")).alias("dot"))

@@ -15,6 +15,7 @@ from forkcast.operators import encode as enc
 from forkcast.operators import factors as fx
 from forkcast.operators import newusers as nu
 from forkcast.operators.implicit import implicit_feedback
+from forkcast.operators.joins import join_profile
 from forkcast.operators.ranking import key_codes
 from forkcast.plans.encoding import encode_from_csv, encoded_ratings
 from forkcast.plans.inputs import TRAINING_TABLE_SQL
@@ -138,7 +139,8 @@ def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     validation = rated.where(F.col("side") == "validation").drop("side")
     seen_users = train.select("user_id_int").distinct()
     seen_items = train.select("business_id_int").distinct()
-    scored = validation.join(seen_users, "user_id_int", "left_semi").join(seen_items, "business_id_int", "left_semi")
+    # Inner joins with distinct keys act as semi-joins, planned by size and salted for hot keys.
+    scored = join_profile(join_profile(validation, seen_users, "user_id_int"), seen_items, "business_id_int")
     return Holdout(train, validation, scored)
 
 
@@ -165,7 +167,8 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     h = holdout(spark, data_dir)
     users = h.train.select("user_id_int").distinct().withColumn("_u", F.lit(True))
     items = h.train.select("business_id_int").distinct().withColumn("_i", F.lit(True))
-    flagged = h.validation.join(users, "user_id_int", "left").join(items, "business_id_int", "left")
+    with_users = join_profile(h.validation, users, "user_id_int", how="left")
+    flagged = join_profile(with_users, items, "business_id_int", how="left")
     no_user, no_item = F.col("_u").isNull(), F.col("_i").isNull()
     return flagged.agg(
         F.count(F.lit(1)).alias("validation_rows"),
@@ -362,7 +365,7 @@ def implicit_als_recommendations(spark: SparkSession, data_dir: str, n: int = TO
     matrix = implicit_feedback(tables.review(spark, data_dir), tables.tip(spark, data_dir))
     users = key_codes(matrix, "user_id").select("user_id", F.col("dense_code").alias("u"))
     items = key_codes(matrix, "business_id").select("business_id", F.col("dense_code").alias("i"))
-    coded = matrix.join(users, "user_id").join(items, "business_id").select(
+    coded = join_profile(join_profile(matrix, users, "user_id"), items, "business_id").select(
         "u", "i", F.col("strength").cast("float").alias("strength")
     )
     model = fx.fit_als(coded, IMPLICIT_FIT, user_col="u", item_col="i", rating_col="strength")

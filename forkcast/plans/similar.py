@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkcast.operators.encode import item_name_dictionary
+from forkcast.operators.joins import join_profile
 from forkcast.operators.lookup import match_patterns, resolve_exact
 from forkcast.operators.matrix import similarity_cells
 from forkcast.operators.similarity import approximate_nearest_items, nearest_items
@@ -83,10 +84,10 @@ def batch_similar_items_for_preferences(spark: SparkSession, data_dir: str, k: i
     cells = similarity_cells(training_rows(spark, data_dir))
     found = nearest_items(cells, k, resolved.select(F.col("business_id").alias("item")).distinct())
     by_name = resolved.select(F.col("name").alias("liked_name"), F.col("business_id").alias("query_item"))
-    return (
-        liked.join(by_name, "liked_name")
-        .join(found, "query_item")
-        .select("request_id", "liked_name", "rank", F.col("item").alias("business_id"), "distance")
+    # Many forms can name the same popular place, so both joins are size-checked and salted.
+    with_item = join_profile(liked, by_name, "liked_name")
+    return join_profile(with_item, found, "query_item").select(
+        "request_id", "liked_name", "rank", F.col("item").alias("business_id"), "distance"
     )
 
 
