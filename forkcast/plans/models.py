@@ -21,7 +21,7 @@ from forkcast.plans.encoding import encode_from_csv, encoded_ratings
 from forkcast.plans.inputs import TRAINING_TABLE_SQL
 from forkcast.plans.similar import EXAMPLE_QUERY, similar_items
 from forkcast.sources import tables
-from forkcast.sources.workspace import run_dir, sub_path
+from forkcast.sources.workspace import materialize, run_dir, sub_path
 
 log = logging.getLogger(__name__)
 
@@ -270,7 +270,8 @@ def als_learning_curve(
 def add_users(encoded: enc.Encoded, forms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New users' rating rows and the full table (existing ratings followed by them)."""
     first = enc.next_user_id(encoded.ratings).first()["next_user_id"]
-    new_rows = nu.new_user_rows(encoded.ratings, forms, first)
+    # Computed once: the rows are read again to find the codes, to fit and to report.
+    new_rows = materialize(nu.new_user_rows(encoded.ratings, forms, first))
     return new_rows, nu.with_new_users(encoded.ratings, new_rows)
 
 
