@@ -82,12 +82,28 @@ def test_upsert_is_independent_of_batching_and_restarts(spark, feed_files, duck_
     assert_same_rows(table, duck_sf001, streams_sql.INCREMENTAL_TRAINING_UPSERT_SQL)
 
 
-def test_late_drop_closes_days_once(spark, feed_files, tmp_path):
+def test_late_drop_closes_days_once(spark, duck_sf001, tmp_path):
+    # Rows older than the previous batch's watermark are dropped, so use many small batches.
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "review.parquet"))
     feed, out = tmp_path / "feed", str(tmp_path / "job")
-    _arrive(feed_files, feed)
+    feed.mkdir()
+    step = -(-table.num_rows // 20)
+    for i in range(20):
+        path = feed / f"part-{i:02d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
     days = spark.read.parquet(fs.late_drop_daily_counts(spark, str(feed), out)).collect()
     assert len({r.day for r in days}) == len(days) > 0
     assert all(r.ratings <= r.deliveries for r in days)
+    full = dict(
+        duck_sf001.execute(
+            "SELECT DATE '1970-01-01' + CAST(floor(epoch_us(date) / 86400000000) AS INTEGER), count(*) "
+            "FROM review GROUP BY 1"
+        ).fetchall()
+    )
+    assert all(r.deliveries <= full[r.day] for r in days)
+    # Rows written well before the newest date already seen arrive too late and are dropped.
+    assert sum(r.deliveries for r in days) < sum(full[r.day] for r in days)
 
 
 def test_dedup_does_not_depend_on_arrival_order(spark, tmp_path):
