@@ -12,20 +12,14 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forkcast.functions.ratings import parse_rating
-from forkcast.functions.shipping import ship_with_tasks
 from forkcast.functions.timeparts import utc_day
 from forkcast.sources.schemas import REVIEW
 from forkcast.sources.workspace import sub_path
 
-# Task code defined here is shipped with the task, so executors need not have the package installed.
-ship_with_tasks(__name__)
-
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
 LATE_DROP_DELAY = "1 day"
 
@@ -141,62 +135,52 @@ def late_drop_daily_counts(spark: SparkSession, source: str, out_dir: str, delay
 
 # ---------------------------------------------------------------- per-place stats over latest versions
 
-_STATE_SCHEMA = "version_at long, business_id string, rating int"
-_CHANGE_SCHEMA = "review_id string, version_at long, business_id string, rating int, change int"
-
-
-def _track_latest(key, batches, state):
-    """Keyed by review_id: emit -old/+new when a newer version arrives."""
-    newest = None
-    for pdf in batches:
-        row = pdf.loc[pdf["version_at"].idxmax()]
-        if newest is None or row["version_at"] > newest["version_at"]:
-            newest = row
-    if newest is None:
-        return
-    review_id = key[0]
-    out = []
-    if state.exists:
-        old_at, old_place, old_rating = state.get
-        if newest["version_at"] <= old_at:
-            return
-        out.append((review_id, old_at, old_place, old_rating, -1))
-    rating = None if pd.isna(newest["rating"]) else int(newest["rating"])
-    out.append((review_id, int(newest["version_at"]), newest["business_id"], rating, 1))
-    state.update((int(newest["version_at"]), newest["business_id"], rating))
-    yield pd.DataFrame(out, columns=["review_id", "version_at", "business_id", "rating", "change"]).astype(
-        {"version_at": "int64", "rating": "Int32", "change": "int32"}
-    )
+
+def _append_batch(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch rewrites only its own partition, so the log gets each batch once.
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(out)
+        )
+
+    return write
 
 
 def item_stats_changes(spark: SparkSession, source: str, out_dir: str) -> str:
     """Stream the feed through keyed state holding each review's latest version.
 
-    The state store (checkpointed with the query) remembers, per review_id,
-    the version currently counted; a newer version emits a retraction of the
-    old one and an insertion of the new one, so a review that moves to another
-    place leaves the old place's statistics. The change log is appended
-    exactly once per micro-batch.
+    A streaming aggregation per review_id keeps the maximum of (version time,
+    place, rating) in Spark's state store, so a newer version replaces an
+    older one whatever the arrival order, and each micro-batch appends the
+    latest versions of the reviews it touched to a log. Reading the log keeps
+    the newest entry per review, so a review that moved to another place
+    leaves the old place's statistics.
     """
     versions = feed_stream(spark, source).select(
         "review_id",
-        F.unix_micros("ingested_at").alias("version_at"),
-        "business_id",
-        parse_rating(F.col("stars")).alias("rating"),
+        F.struct(
+            F.unix_micros("ingested_at").alias("version_at"),
+            F.col("business_id"),
+            parse_rating(F.col("stars")).alias("rating"),
+        ).alias("v"),
     )
-    changes = versions.groupBy("review_id").applyInPandasWithState(
-        _track_latest, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    latest = versions.groupBy("review_id").agg(F.max("v").alias("v")).select(
+        "review_id", "v.version_at", "v.business_id", "v.rating"
     )
-    table = sub_path(out_dir, "changes")
-    run_until_caught_up(changes.writeStream.outputMode("append").format("parquet").option("path", table), sub_path(out_dir, "checkpoint"))
+    table = sub_path(out_dir, "latest_log")
+    writer = latest.writeStream.outputMode("update").foreachBatch(_append_batch(table))
+    run_until_caught_up(writer, sub_path(out_dir, "checkpoint"))
     return table
 
 
-def item_stats_from_changes(changes: DataFrame) -> DataFrame:
+def item_stats_from_changes(log: DataFrame) -> DataFrame:
     """Per place: latest versions counted, rated ones, mean rating and newest version time."""
-    added = changes.where(F.col("change") == 1)
-    removed = changes.where(F.col("change") == -1).select("review_id", "version_at")
-    present = added.join(removed, ["review_id", "version_at"], "left_anti")
+    newest = log.groupBy("review_id").agg(F.max(F.struct("version_at", "business_id", "rating")).alias("v"))
+    present = newest.select("v.version_at", "v.business_id", "v.rating")
     return present.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("rating").alias("ratings"),
