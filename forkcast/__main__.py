@@ -19,13 +19,18 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder holding the source tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    run.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.command == "list":
         for name, fn in jobs.items():
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"forkcast-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"forkcast-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = jobs[args.job](spark, args.data)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
