@@ -25,19 +25,24 @@ from forkcast.sources.workspace import materialize, run_dir, sub_path
 
 log = logging.getLogger(__name__)
 
+# Settings of the model that serves recommendations.
 DEFAULT_FIT = fx.FitSettings(rank=16, reg_param=0.3, max_iter=17)
+# Tuning grid: ranks (outer loop) by regularization values (inner loop), 20 iterations each.
 GRID_RANKS = [10, 12, 14, 16, 18, 20, 22, 24]
 GRID_REG_PARAMS = [0.01, 0.02, 0.1, 0.2, 0.3, 0.5]
 GRID_MAX_ITER = 20
+# Learning curve: iteration counts refitted from scratch at rank 20, regParam 0.3.
 CURVE_ITERATIONS = list(range(10, 25))
 CURVE_FIT = fx.FitSettings(rank=20, reg_param=0.3)
 TOP_N = 10
+# Example taste forms: liked and disliked names or LIKE patterns.
 EXAMPLE_LIKED = ["Harbourfront Food Hall", "Burger Stop"]
 EXAMPLE_DISLIKED = ["Noodle House"]
 EXAMPLE_ADD_LIKED = ["Burger Stop", "Sam's Fish & Chips", "Caf_ Lumi%"]
 EXAMPLE_ADD_DISLIKED = ["Noodle House", "Burger Stop"]
 # Grid points fitted at the same time (each fit is its own distributed Spark job).
 TUNING_PARALLELISM = 4
+# Implicit-feedback model: confidence 1 + alpha * strength on observed (reviewer, place) pairs.
 IMPLICIT_FIT = fx.FitSettings(rank=16, reg_param=0.1, max_iter=15, implicit=True, alpha=2.0)
 
 
