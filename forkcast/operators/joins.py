@@ -34,19 +34,22 @@ def join_profile(
     broadcast_row_limit: int | None = None,
     hot_key_share: float | None = None,
     salt_buckets: int | None = None,
+    profile_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``profile`` on ``key`` with a plan chosen by size.
 
     ``how`` is 'inner' or 'left' (fact rows are kept). ``salt_from`` names fact
     columns whose hash spreads the rows of a hot key; by default all fact
-    columns are used.
+    columns are used. ``profile_rows`` is a known upper bound on the profile's
+    row count; without it the profile is counted.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_profile supports inner and left joins")
     broadcast_row_limit = BROADCAST_ROW_LIMIT if broadcast_row_limit is None else broadcast_row_limit
     hot_key_share = HOT_KEY_SHARE if hot_key_share is None else hot_key_share
     salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
-    profile_rows = profile.count()
+    if profile_rows is None or profile_rows > broadcast_row_limit:
+        profile_rows = profile.count()
     if profile_rows <= broadcast_row_limit:
         return fact.join(F.broadcast(profile), key, how)
     return _salted_join(fact, profile, key, how, salt_from, hot_key_share, salt_buckets)

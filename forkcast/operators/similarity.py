@@ -49,6 +49,12 @@ MIN_ITEM_BLOCKS = 4
 DENSE_COST_FACTOR = 64
 # Co-rated pairs expanded at once by the sparse product.
 PAIR_CHUNK = 2_000_000
+# Up to this many item blocks every cell is copied to every block (no join needed); beyond
+# it a reviewer's cells go only to the blocks of items that reviewer rated.
+DIRECT_REPLICATION_BLOCKS = 8
+# Up to this many items, distances are scored densely for every item pair; beyond it (and
+# when no value is negative) only co-rated pairs plus k + 1 padding items are scored.
+DENSE_SCORING_ITEMS = 20_000
 DECIMALS = 9
 
 _PARTIAL_SCHEMA = "a string, b string, dot double"
@@ -167,7 +173,10 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
     """
     cells = materialize(cells.select("item", "user", F.col("value").cast("double").alias("value")))
     stats = cells.agg(
-        F.approx_count_distinct("item").alias("items"), F.approx_count_distinct("user").alias("users")
+        F.approx_count_distinct("item").alias("items"),
+        F.approx_count_distinct("user").alias("users"),
+        F.min("value").alias("lowest"),
+        F.count(F.lit(1)).alias("cells"),
     ).first()
     if not stats["items"]:
         return _empty_neighbors(cells)
@@ -190,26 +199,57 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
         if not query_blocks:
             return _empty_neighbors(cells)
 
-    every_block = F.sequence(F.lit(0), F.lit(item_blocks - 1))
-    wanted_blocks = F.array(*[F.lit(b) for b in query_blocks])
-
     # Stage 1: partial dot products per (query block, item block, user block).
-    left = query_cells.select(
-        F.col("ib").alias("qb"), F.explode(every_block).alias("jb"), *_fresh("ub", "item", "user", "value")
-    )
-    right = blocked.select(
-        F.explode(wanted_blocks).alias("qb"), F.col("ib").alias("jb"), *_fresh("ub", "item", "user", "value")
-    )
+    if item_blocks <= DIRECT_REPLICATION_BLOCKS:
+        every_block = F.sequence(F.lit(0), F.lit(item_blocks - 1))
+        left = query_cells.select(
+            F.col("ib").alias("qb"), F.explode(every_block).alias("jb"), *_fresh("ub", "item", "user", "value")
+        )
+        right = blocked.select(
+            F.explode(F.array(*[F.lit(b) for b in query_blocks])).alias("qb"),
+            F.col("ib").alias("jb"),
+            *_fresh("ub", "item", "user", "value"),
+        )
+    else:
+        # A reviewer's cells go only to the blocks holding items that reviewer rated on the
+        # other side: a light reviewer is copied a few times, a heavy one at most once per block.
+        rated_blocks = blocked.select("user", F.col("ib").alias("jb")).distinct()
+        queried_blocks = query_cells.select("user", F.col("ib").alias("qb")).distinct()
+        bound = stats["cells"]  # both block lists have at most one row per cell
+        left = join_profile(
+            query_cells, rated_blocks, "user", salt_from=["item", "value"], profile_rows=bound
+        ).select(F.col("ib").alias("qb"), "jb", *_fresh("ub", "item", "user", "value"))
+        right = join_profile(
+            blocked, queried_blocks, "user", salt_from=["item", "value"], profile_rows=bound
+        ).select("qb", F.col("ib").alias("jb"), *_fresh("ub", "item", "user", "value"))
     partial = (
         left.groupBy("qb", "jb", "ub")
         .cogroup(right.groupBy("qb", "jb", "ub"))
         .applyInPandas(_partial_dots, _PARTIAL_SCHEMA)
     )
+    if stats["lowest"] >= 0 and stats["items"] > DENSE_SCORING_ITEMS:
+        local = _candidates_from_pairs(partial, norms, query_items, k, item_blocks, stats["cells"])
+    else:
+        local = _candidates_from_dense_blocks(partial, norms, query_items, query_blocks, k, item_blocks)
+
+    # Last step: at most k * item_blocks (+ k + 1) candidates per query.
+    order = Window.partitionBy("a").orderBy(F.round("distance", DECIMALS), F.col("b"))
+    return (
+        local.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(
+            F.col("a").alias("query_item"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("item"), "distance"
+        )
+    )
+
+
+def _candidates_from_dense_blocks(partial, norms, query_items, query_blocks, k, item_blocks) -> DataFrame:
+    """Any sign of values: every (query, item) pair of a block pair is scored densely."""
+    every_block = F.sequence(F.lit(0), F.lit(item_blocks - 1))
+    wanted_blocks = F.array(*[F.lit(b) for b in query_blocks])
     dots = partial.select(
         _block("a", item_blocks).alias("qb"), _block("b", item_blocks).alias("jb"), "a", "b", "dot"
     )
-
-    # Stage 2: dense distances per (query block, item block) and a local top k.
     query_rows = query_items.select(
         _block("item", item_blocks).alias("qb"),
         F.explode(every_block).alias("jb"),
@@ -222,20 +262,45 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
         F.lit(1).alias("role"),
         *_fresh("item", "norm"),
     )
-    local = (
+    return (
         dots.groupBy("qb", "jb")
         .cogroup(query_rows.unionByName(cand_rows).groupBy("qb", "jb"))
         .applyInPandas(_block_top_k(k), _NEIGHBOR_SCHEMA)
     )
 
-    # Stage 3: at most k * item_blocks candidates per query.
-    order = Window.partitionBy("a").orderBy(F.round("distance", DECIMALS), F.col("b"))
-    return (
-        local.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select(
-            F.col("a").alias("query_item"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("item"), "distance"
-        )
+
+def _candidates_from_pairs(partial, norms, query_items, k, item_blocks, n_cells) -> DataFrame:
+    """Non-negative values: only co-rated pairs and k + 1 padding items are scored.
+
+    All distances then lie in [0, 1] and an item sharing no reviewer with the
+    query sits at exactly 1, so the best k are among the co-rated items and
+    the k + 1 smallest item ids (distance ties go to the smaller id). A window
+    per (query, item block) first keeps k per block, so no window holds more
+    than one block of candidates.
+    """
+    padding_ids = [r[0] for r in norms.select("item").orderBy("item").limit(k + 1).collect()]
+    padding = query_items.select(
+        F.col("item").alias("a"), F.explode(F.array(*[F.lit(i) for i in padding_ids])).alias("b")
+    ).where(F.col("a") != F.col("b")).withColumn("dot", F.lit(0.0))
+    pairs = (
+        partial.unionByName(padding)
+        .groupBy("a", "b")
+        .agg(F.sum("dot").alias("dot"))
+    )
+    na = norms.select(F.col("item").alias("a"), F.col("norm").alias("na"))
+    nb = norms.select(F.col("item").alias("b"), F.col("norm").alias("nb"))
+    # One norm per item, and items never outnumber cells.
+    with_na = join_profile(pairs, na, "a", profile_rows=n_cells)
+    scored = join_profile(with_na, nb, "b", profile_rows=n_cells).select(
+        "a",
+        "b",
+        F.when(
+            (F.col("na") > 0) & (F.col("nb") > 0), F.lit(1.0) - F.col("dot") / (F.col("na") * F.col("nb"))
+        ).otherwise(F.lit(1.0)).alias("distance"),
+    )
+    per_block = Window.partitionBy("a", _block("b", item_blocks)).orderBy(F.round("distance", DECIMALS), F.col("b"))
+    return scored.withColumn("_r", F.row_number().over(per_block)).where(F.col("_r") <= k).select(
+        "a", "b", "distance"
     )
 
 

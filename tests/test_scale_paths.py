@@ -62,8 +62,22 @@ def _brute_neighbors(cells: pd.DataFrame, k: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize("seed,dense_factor", [(1, 0), (2, 10**9), (3, 64)])
-def test_blocked_similarity_equals_brute_force(spark, monkeypatch, seed, dense_factor):
+@pytest.mark.parametrize(
+    "seed,dense_factor,values,direct_blocks,dense_items",
+    [
+        (1, 0, (1, 2, 3, 4, 5, -1, 0), 0, 0),
+        (2, 10**9, (1, 2, 3, 4, 5, -1, 0), 100, 0),
+        (3, 64, (1, 2, 3, 4, 5, 0), 0, 0),
+        (4, 0, (1, 2, 5), 100, 0),
+        (5, 10**9, (1, 3, 0), 0, 10**6),
+        (6, 64, (1, 2, 3), 100, 10**6),
+    ],
+)
+def test_blocked_similarity_equals_brute_force(
+    spark, monkeypatch, seed, dense_factor, values, direct_blocks, dense_items
+):
+    monkeypatch.setattr(similarity, "DIRECT_REPLICATION_BLOCKS", direct_blocks)
+    monkeypatch.setattr(similarity, "DENSE_SCORING_ITEMS", dense_items)
     monkeypatch.setattr(similarity, "DENSE_COST_FACTOR", dense_factor)
     monkeypatch.setattr(similarity, "PAIR_CHUNK", 7)
     monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", 6)
@@ -71,7 +85,7 @@ def test_blocked_similarity_equals_brute_force(spark, monkeypatch, seed, dense_f
     rng = random.Random(seed)
     cells = {}
     for _ in range(260):
-        cells[(f"i{rng.randint(0, 40)}", f"u{rng.randint(0, 25)}")] = float(rng.choice([1, 2, 3, 4, 5, -1, 0]))
+        cells[(f"i{rng.randint(0, 40)}", f"u{rng.randint(0, 25)}")] = float(rng.choice(values))
     for u in range(25):  # a reviewer who rated everything, and duplicate vectors for ties
         cells[("i0", f"u{u}")] = 3.0
     cells[("dup_a", "u1")] = 2.0
