@@ -30,7 +30,7 @@ def spark():
     if REPO not in sys.path:
         sys.path.insert(0, REPO)
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("forkcast-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
