@@ -17,7 +17,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the source tables")
-    run.add_argument("--out", required=True, help="where to write the result")
+    run.add_argument("--out", required=True, help="where to write the result (must not exist yet)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
         .getOrCreate()
     )
     result = jobs[args.job](spark, args.data)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").option("escape", '"').csv(args.out)
     else:

@@ -14,9 +14,13 @@ from forkcast.sources.workspace import materialize, run_dir, sub_path
 
 
 def write_training_csv(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Build the training table and write it as CSV with a header (no index column)."""
+    """Build the training table and write it as CSV with a header (no index column).
+
+    ``out_dir`` is a folder the calling job made for this run, so the CSV
+    replaces only output of the same run.
+    """
     path = sub_path(out_dir, "training_csv")
-    files.write_csv(training_rows(spark, data_dir), path)
+    files.write_csv(training_rows(spark, data_dir), path, mode="overwrite")
     return path
 
 

@@ -26,15 +26,17 @@ def users_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.latest_profiles(tables.users(spark, data_dir))
 
 
-def quarantine_reviews(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
+def quarantine_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists"
+) -> tuple[str, str]:
     """Write passing review rows to a clean table and failing rows, with the reason, to a
     quarantine table. Every input row lands in exactly one of the two."""
     validated = feed.validate_reviews(
         tables.review(spark, data_dir), tables.business(spark, data_dir), tables.users(spark, data_dir)
     )
     clean_path, quarantine_path = sub_path(out_dir, "clean"), sub_path(out_dir, "quarantine")
-    feed.clean_rows(validated).write.mode("overwrite").parquet(clean_path)
-    feed.quarantine_rows(validated).write.mode("overwrite").parquet(quarantine_path)
+    feed.clean_rows(validated).write.mode(mode).parquet(clean_path)
+    feed.quarantine_rows(validated).write.mode(mode).parquet(quarantine_path)
     return clean_path, quarantine_path
 
 

@@ -32,9 +32,13 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV files with a header.
+
+    By default an existing ``path`` is an error; jobs pass ``mode='overwrite'``
+    only for folders they created themselves.
+    """
+    df.write.mode(mode).options(**_CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -69,9 +73,9 @@ def _cast(name: str, dtype) -> F.Column:
     return F.col(name).cast(dtype).alias(name)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line; NULL fields are omitted and read back as NULL."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    df.write.mode(mode).option("encoding", "UTF-8").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

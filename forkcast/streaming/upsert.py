@@ -78,7 +78,11 @@ def current_table(entries: DataFrame) -> DataFrame:
     return newest.where(F.col("e.present")).select(*[F.col(f"e.{c}").alias(c) for c in TRAINING_COLUMNS])
 
 
-def compact(spark: SparkSession, log: str, table_path: str) -> DataFrame:
-    """Write the current table from the entry log and return it."""
-    current_table(spark.read.parquet(log)).write.mode("overwrite").parquet(table_path)
+def compact(spark: SparkSession, log: str, table_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the current table from the entry log and return it.
+
+    By default an existing ``table_path`` is an error; pass ``mode='overwrite'``
+    to replace a snapshot this job wrote before.
+    """
+    current_table(spark.read.parquet(log)).write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path)
