@@ -15,12 +15,12 @@ from forkcast.operators.ranking import descending_count_key, positions
 def count_by_state(places: DataFrame) -> DataFrame:
     """Places per exact state value, largest first; NULL states are left out.
 
-    The per-state table has one row per distinct state text, a dimension that
-    does not grow with the number of places, so ranking it in one window is cheap.
+    Positions come from the distributed ranking helper, so nothing depends on
+    the number of distinct state texts staying small.
     """
     counts = places.where(F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("places"))
-    order = Window.orderBy(F.desc("places"), F.asc("state"))
-    return counts.withColumn("position", F.row_number().over(order).cast("int"))
+    ranked = positions(counts, descending_count_key(F.col("places"), F.col("state")))
+    return ranked.select("state", "places", F.col("position").cast("int"))
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
