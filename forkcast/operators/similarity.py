@@ -51,10 +51,10 @@ DENSE_COST_FACTOR = 64
 PAIR_CHUNK = 2_000_000
 # Up to this many item blocks every cell is copied to every block (no join needed); beyond
 # it a reviewer's cells go only to the blocks of items that reviewer rated.
-DIRECT_REPLICATION_BLOCKS = 8
+DIRECT_REPLICATION_BLOCKS = 32
 # Up to this many items, distances are scored densely for every item pair; beyond it (and
 # when no value is negative) only co-rated pairs plus k + 1 padding items are scored.
-DENSE_SCORING_ITEMS = 20_000
+DENSE_SCORING_ITEMS = 50_000
 DECIMALS = 9
 
 _PARTIAL_SCHEMA = "a string, b string, dot double"
