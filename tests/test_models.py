@@ -91,3 +91,26 @@ def test_recommendations_are_distinct_and_ordered(spark, sf001):
         assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
         assert len({r.business_id_int for r in recs}) == len(recs) <= 10
         assert all(a.score >= b.score for a, b in zip(recs, recs[1:]))
+
+
+def test_factor_export_covers_every_code_once(spark):
+    import os
+
+    from forkcast.plans import encoding
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = models.als_factor_export(spark, folder).collect()
+    items = {r.business_id_int: r.business_id for r in encoding.rank_item_ids(spark, folder).collect()}
+    users = {r.user_id_int: r.user_id for r in encoding.rank_user_ids(spark, folder).collect()}
+    got_items = {r.code: r.source_id for r in rows if r.side == "item"}
+    got_users = {r.code: r.source_id for r in rows if r.side == "user"}
+    assert len(got_items) + len(got_users) == len(rows)
+    assert got_items == items and got_users == users
+    assert all(len(r.features) == 16 for r in rows)
+
+
+def test_holdout_evaluation_beats_the_mean(spark, sf001):
+    row = models.als_holdout_evaluation(spark, sf001).first()
+    cold = models.cold_start_counts(spark, sf001).first()
+    assert row.n_validation == cold.validation_rows and row.n_scored == cold.scored_rows
+    assert row.rmse < row.baseline_rmse
