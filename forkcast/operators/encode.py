@@ -19,6 +19,7 @@ from forkcast.operators.joins import join_profile
 from forkcast.operators.ranking import key_codes
 from forkcast.operators.views import sql_over_view
 from forkcast.sources.schemas import ENCODED_COLUMNS
+from forkcast.sources.workspace import materialize
 
 SPLIT_SEED = 1992
 TRAIN_PERCENT_BASIS_POINTS = 8000
@@ -41,10 +42,11 @@ def encode_ratings(training: DataFrame, dense: bool = False, keep: tuple[str, ..
     extra columns (such as ``review_id``) carried after the four standard ones.
     """
     code = "dense_code" if dense else "rank_code"
-    items = key_codes(training, "business_id").select(
-        "business_id", F.col(code).alias("business_id_int"), "rows"
+    # Each dictionary is computed once: its size check and the joins below both read it.
+    items = materialize(
+        key_codes(training, "business_id").select("business_id", F.col(code).alias("business_id_int"), "rows")
     )
-    users = key_codes(training, "user_id").select("user_id", F.col(code).alias("user_id_int"), "rows")
+    users = materialize(key_codes(training, "user_id").select("user_id", F.col(code).alias("user_id_int"), "rows"))
     rows = training.select(
         "business_id", "user_id", parse_rating(F.col("stars_review").cast("string")).alias("stars_review_int"),
         "name", *keep,

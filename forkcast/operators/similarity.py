@@ -380,7 +380,7 @@ def approximate_nearest_items(
             F.transform("_s", lambda x: x["value"] * scale), F.array_repeat(F.lit(0.0), dims)
         ).alias("vec"),
     )
-    pairs = _sketch_candidates(materialize(vectors), candidates)
+    pairs = materialize(_sketch_candidates(materialize(vectors), candidates))
     left = cells.select(F.col("item").alias("a"), F.col("user").alias("u"), F.col("value").alias("va"))
     right = cells.select(F.col("item").alias("b"), F.col("user").alias("u"), F.col("value").alias("vb"))
     # A hot item has many cells: its candidate pairs are copied to salted sub-keys of its cells.

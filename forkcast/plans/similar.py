@@ -13,6 +13,7 @@ from forkcast.operators.similarity import approximate_nearest_items, nearest_ite
 from forkcast.plans.encoding import encoded_ratings
 from forkcast.plans.inputs import TRAINING_TABLE_SQL, catalog, training_rows
 from forkcast.sources import tables
+from forkcast.sources.workspace import materialize
 
 # Example lookups: a chain name in two cases, punctuation, accents, quotes, an unknown name.
 EXAMPLE_NAMES = [
@@ -82,7 +83,8 @@ def batch_similar_items_for_preferences(spark: SparkSession, data_dir: str, k: i
         liked.select(F.col("liked_name").alias("name")).distinct(), catalog(spark, data_dir)
     )
     cells = similarity_cells(training_rows(spark, data_dir))
-    found = nearest_items(cells, k, resolved.select(F.col("business_id").alias("item")).distinct())
+    # Computed once: the size check of the join below and the join itself both read it.
+    found = materialize(nearest_items(cells, k, resolved.select(F.col("business_id").alias("item")).distinct()))
     by_name = resolved.select(F.col("name").alias("liked_name"), F.col("business_id").alias("query_item"))
     # Many forms can name the same popular place, so both joins are size-checked and salted.
     with_item = join_profile(liked, by_name, "liked_name")
