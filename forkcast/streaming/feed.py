@@ -27,7 +27,8 @@ LATE_DROP_DELAY = "1 day"
 def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The review feed as a stream: a folder of Parquet files, or one file.
 
-    Files are taken in arrival order, ``files_per_batch`` per micro-batch.
+    Files are taken in order of modification time (arrival order for a
+    landing folder), ``files_per_batch`` per micro-batch.
     """
     reader = spark.readStream.schema(REVIEW).option("maxFilesPerTrigger", files_per_batch)
     if "://" not in source and os.path.isfile(source):
