@@ -37,8 +37,10 @@ def test_training_scan_reads_only_needed_columns(spark, sf001):
 def test_rank_codes_window_is_partitioned_by_bucket(spark, sf001, monkeypatch):
     from forkcast.operators import ranking
 
+    from forkcast.plans.inputs import training_rows
+
     monkeypatch.setattr(ranking, "KEYS_PER_BUCKET", 50)
-    plan = _plan(encoding.dense_encode_ratings(spark, sf001))
+    plan = _plan(ranking.key_codes(training_rows(spark, sf001), "user_id"))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     # Per-key windows run per bucket; only the offsets window (one row per bucket) is global.
     keyed = [w for w in windows if "row_number()" in w]
