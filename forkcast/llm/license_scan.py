@@ -88,7 +88,9 @@ def scan_licenses(
     """
     table = notice_table(docs.sparkSession, phrases, notices)
     words = docs.select("doc_id", _words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("words"))
-    grams = words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(_pairs(F.col("words"))).alias("at", "gram"))
+    # The pairs are a column before they are exploded, or each of their rows would carry all words.
+    pairs = words.select("doc_id", F.size("words").cast("long").alias("n_words"), _pairs(F.col("words")).alias("pairs"))
+    grams = pairs.select("doc_id", "n_words", F.posexplode_outer("pairs").alias("at", "gram"))
     # The first pair of a document stays without a match too: it carries the word count.
     found = grams.join(F.broadcast(table), "gram", "left").where(
         F.col("notice").isNotNull() | F.coalesce(F.col("at") == 0, F.lit(True))

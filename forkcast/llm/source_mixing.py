@@ -59,23 +59,24 @@ def mix_sources(
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are passed through. Added is
     the struct ``mix``: ``copy`` (which pass over the source, from 1), ``position`` (0 to 1; reading
-    in this order keeps the weights at every point of the stream), ``n_tokens`` (words) and
+    in this order keeps the weights at every point of the stream), ``n_tokens`` (words between spaces) and
     ``weight`` (of the source). A column already called ``mix`` is replaced.
 
     The largest source is read once and no source more than ``max_repeats`` times, so no document is
     lost. With ``target_entropy``, a share of the highest possible entropy, the exponent is set to
     reach that entropy instead. A source's last pass stops at the block that meets its budget.
 
-    Null sources form one source of their own. Texts without words count as one token. Repeated rows
+    Null sources form one source of their own. Empty texts count as one token. Repeated rows
     are separate documents that always travel together. An empty table gives an empty mix. The
     exponent is computed from one number per source; block sums are ``blocks`` rows per source.
     """
     names = [c for c in docs.columns if c != "mix"]
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int").alias("block"),
-        F.size(F.split(F.coalesce(F.col("text"), F.lit("")), r"\s+")).cast("long").alias("n_tokens"),
+        (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_tokens"),
     )
     sums = keyed.groupBy("source_key", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     sources = sums.groupBy("source_key").agg(F.sum("block_tokens").cast("double").alias("tokens"))
