@@ -54,13 +54,14 @@ def mix_sources(
     target_entropy: float | None = None,
     blocks: int = 256,
     seed: int = 0,
+    into: str = "mix",
 ) -> DataFrame:
     """Repeat documents so that the sources reach their target weights.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are passed through. Added is
-    the struct ``mix``: ``copy`` (which pass over the source, from 1), ``position`` (0 to 1; reading
+    the struct column ``into``: ``copy`` (which pass over the source, from 1), ``position`` (0 to 1; reading
     in this order keeps the weights at every point of the stream), ``n_tokens`` (words between spaces) and
-    ``weight`` (of the source). A column already called ``mix`` is replaced.
+    ``weight`` (of the source). A column already called that is replaced.
 
     The largest source is read once and no source more than ``max_repeats`` times, so no document is
     lost. With ``target_entropy``, a share of the highest possible entropy, the exponent is set to
@@ -70,7 +71,7 @@ def mix_sources(
     are separate documents that always travel together. An empty table gives an empty mix. The
     exponent is computed from one number per source; block sums are ``blocks`` rows per source.
     """
-    names = [c for c in docs.columns if c != "mix"]
+    names = [c for c in docs.columns if c != into]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
@@ -111,7 +112,7 @@ def mix_sources(
             ((F.col("copy") - 1 + within) / F.ceil("passes")).alias("position"),
             "n_tokens",
             "weight",
-        ).alias("mix"),
+        ).alias(into),
     )
 
 
