@@ -120,6 +120,9 @@ def judge_lines(
     )
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     few_removed = F.col("removed_chars") <= max_removed * F.col("line_chars")
+    # Always true. Spark moves filters on computed columns below their computation and would split every
+    # text once per word there; it leaves a filter in place if the column isn't deterministic.
+    in_place = F.monotonically_increasing_id() >= 0
     outcome = F.struct(
         F.when(F.col("removed_chars") == 0, F.col("text")).otherwise(F.array_join("passed", "\n")).alias("clean_text"),
         "n_words",
@@ -129,7 +132,7 @@ def judge_lines(
         "n_repeat_words",
         "removed_chars",
         base_failed.alias("base_failed"),
-        (~base_failed & few_removed).alias("kept"),
+        (~base_failed & few_removed & in_place).alias("kept"),
     )
     return judged.select("row.*", outcome.alias(into))
 
