@@ -67,7 +67,7 @@ def _automata(benchmark: DataFrame, window: int) -> Iterator[_Automaton]:
         for passage in _windows(row["text"], window):
             windows.setdefault(passage, (passage.count(" ") - 1, []))[1].append(row["item"])
         items += 1
-        if items % AUTOMATON_ITEMS == 0:
+        if items % AUTOMATON_ITEMS == 0 and windows:
             yield _Automaton(windows)
             windows = {}
     if windows:

@@ -5,8 +5,8 @@ similar size that agree in a group of minimum hashes. In a tile, a short bitmap
 from above how many shingles two of them can share, and only pairs that pass are compared exactly, as
 sorted arrays.
 
-A tile of many copies is not compared pair by pair. First every document is compared with the smallest
-one it meets, which joins most copies; then only documents that are still apart are compared.
+A tile of many copies is not compared pair by pair. First every document is compared with the best
+connected one it meets, which joins most copies; then only documents that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 # Documents meet in a tile if all minima of one band agree. At a similarity of 0.8 one band of four
 # agrees with probability 0.41, so all 48 miss a pair once in 100 billion.
 BANDS, MINIMA_PER_BAND = 48, 4
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, tiles array<long>, bitmap binary"
+SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, tiles array<long>, bitmap array<long>"
 
 
 def _multipliers() -> np.ndarray:
@@ -53,11 +53,11 @@ def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
     """A bit per possible hash remainder, set where an odd number of shingles fall on it."""
     bits = max(64, 1 << int(len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
 def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -81,11 +81,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for column in _minima(shingles, multipliers).reshape(BANDS, MINIMA_PER_BAND).T:
                     key = mix(key * multipliers[0] + column)
             tiles.append(key.view(np.int64))
-            bitmaps.append(_bitmap(shingles) if len(shingles) else b"")
+            bitmaps.append(_bitmap(shingles))
         flat = np.concatenate([np.zeros(0, np.int64), *tiles])
         ends = np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)
         columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(others, pa.int64())]
-        columns += [pa.ListArray.from_arrays(ends, flat), pa.array(bitmaps, pa.binary())]
+        columns += [pa.ListArray.from_arrays(ends, flat), pa.array(bitmaps, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "tiles", "bitmap"])
 
 
@@ -95,31 +95,24 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def _folded(bitmap: bytes, size: int) -> np.ndarray:
-    """A bitmap at a smaller size: remainders fall together, and parities add up."""
-    bits = np.frombuffer(bitmap, np.uint64)
-    while len(bits) * 8 > size:
-        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
-    return bits
-
-
 def _similar_enough(shared, size_a, size_b, percent: int):
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def _bounded(percent: int):
-    """Keep pairs whose bitmaps allow enough shared shingles."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = []
-            for a, b, n_a, n_b in zip(*(batch[c].to_pylist() for c in ("bitmap_a", "bitmap_b", "n_a", "n_b")), strict=True):
-                size = min(len(a), len(b))
-                apart = int(np.bitwise_count(_folded(a, size) ^ _folded(b, size)).sum())
-                passed.append(_similar_enough((n_a + n_b - apart) // 2, n_a, n_b, percent))
-            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and bitmaps allow enough shared shingles, for the structs ``a`` and ``b``.
 
-    return keep
+    Every bit in which two bitmaps differ is a shingle that only one document has. Sizes that fit are so
+    close that one bitmap is at most twice as long; it is folded, as parities add up.
+    """
+    n_a, n_b, bits_a, bits_b = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.bitmap"), F.col(f"{b}.bitmap")
+    either = lambda x, y: x.bitwiseXOR(y)
+    halved = lambda x, n: F.zip_with(F.slice(x, F.lit(1), n), F.slice(x, n + 1, n), either)
+    fold = lambda x, other: F.when(F.size(x) > F.size(other), halved(x, F.size(other))).otherwise(x)
+    counts = F.zip_with(fold(bits_a, bits_b), fold(bits_b, bits_a), lambda x, y: F.bit_count(either(x, y)))
+    apart = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+    fits = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+    return fits & _similar_enough(F.floor((n_a + n_b - apart) / 2), n_a, n_b, percent)
 
 
 def _verified(percent: int):
@@ -136,17 +129,14 @@ def _verified(percent: int):
     return keep
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose similarity reaches ``percent``."""
-    side = lambda table, name, columns: table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{n}_{name}") for c, n in columns])
-    drawn = [("n_shingles", "n"), ("bitmap", "bitmap")]
-    possible = pairs.join(side(sketches, "a", drawn), "a").join(side(sketches, "b", drawn), "b")
-    possible = materialize(possible.mapInArrow(_bounded(percent), "a long, b long"))
+    possible = materialize(pairs)
     ids = materialize(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     # Shingles are made anew for the few documents that need them, not kept for the whole corpus.
     sets = join_profile(texts, ids, "doc_id").mapInArrow(_shingle_rows, "doc_id long, shingles binary")
-    whole = [("shingles", "shingles")]
-    compared = possible.join(side(sets, "a", whole), "a").join(side(sets, "b", whole), "b")
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    compared = possible.join(side("a"), "a").join(side("b"), "b")
     return materialize(compared.mapInArrow(_verified(percent), "a long, b long"))
 
 
@@ -171,32 +161,45 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     )
     distinct = sketches.join(members.where("doc_id = first AND n_shingles > 0").select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
 
-    tiles = distinct.select("doc_id", "n_shingles", F.explode("tiles").alias("tile"))
-    shared = tiles.groupBy("tile").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-    tiles = materialize(tiles.join(shared.where("smallest < largest").select("tile", "smallest"), "tile"))
-
-    nearest = tiles.where("doc_id != smallest").groupBy("doc_id").agg(F.min("smallest").alias("b"))
-    near = _links(nearest.withColumnRenamed("doc_id", "a"), distinct, texts, percent)
+    tiles = distinct.select("doc_id", F.explode("tiles").alias("tile"))
+    shared = tiles.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
+    tiles = materialize(tiles.join(shared, "tile"))
+
+    # Copies of one text resemble it more than each other. It is found by the company it keeps: its tiles
+    # are the fullest. Each tile's hub is its member with most company, and every document is compared
+    # with the best connected hub it meets.
+    company = tiles.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    hub = F.max(F.struct("company", (-F.col("doc_id")).alias("of"))).alias("hub")
+    hubs = tiles.join(company, "doc_id").groupBy("tile").agg(hub)
+    tiles = materialize(tiles.join(hubs, "tile").select("tile", "doc_id", "hub"))
+    nearest = tiles.where("doc_id != -hub.of").groupBy("doc_id").agg(F.max("hub").alias("hub"))
+    sketch = F.struct(F.col("n_shingles").alias("n"), "bitmap")
+    one, other = (distinct.select(F.col("doc_id").alias(x), sketch.alias(f"sketch_{x}")) for x in ("a", "b"))
+    may_link = _may_be_similar("sketch_a", "sketch_b", percent)
+    met = nearest.select(F.col("doc_id").alias("a"), (-F.col("hub.of")).alias("b")).join(one, "a").join(other, "b")
+    near = _links(met.where(may_link).select("a", "b"), texts, percent)
     joined = connected(near)
 
-    # What is left to compare in a tile are the documents that did not join its smallest one.
+    # What is left to compare in a tile are the documents that did not join its hub.
     group = lambda name: joined.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
     placed = (
-        tiles.join(group("doc_id"), "doc_id", "left")
-        .join(group("smallest"), "smallest", "left")
+        tiles.withColumn("hub", -F.col("hub.of"))
+        .join(group("doc_id"), "doc_id", "left")
+        .join(group("hub"), "hub", "left")
         .select(
             "tile",
             "doc_id",
-            "n_shingles",
             F.coalesce("doc_id_group", "doc_id").alias("part"),
-            F.coalesce("smallest_group", "smallest").alias("main"),
+            F.coalesce("hub_group", "hub").alias("main"),
         )
     )
-    apart = placed.where("part != main").select("tile", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("part").alias("part_a"))
-    fits = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
-    once = (F.col("part") == F.col("main")) | (F.col("a") < F.col("doc_id"))
-    pairs = apart.join(placed, "tile").where((F.col("part") != F.col("part_a")) & fits & once)
-    further = _links(pairs.select("a", F.col("doc_id").alias("b")).distinct(), distinct, texts, percent)
+    apart = placed.where("part != main").select("tile", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
+    # Most tiles are settled; only the others' documents carry their bitmaps into the comparison.
+    open_tiles = placed.join(apart.select("tile").distinct(), "tile", "left_semi").withColumnRenamed("doc_id", "b")
+    once = (F.col("part") == F.col("main")) | (F.col("a") < F.col("b"))
+    pairs = apart.join(one, "a").join(open_tiles.join(other, "b"), "tile")
+    pairs = pairs.where((F.col("part") != F.col("part_a")) & once & may_link)
+    further = _links(pairs.select("a", "b").distinct(), texts, percent)
 
     links = near.unionByName(further)
     groups = connected(links).withColumnRenamed("id", "first")

@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 
 MAX_TRAINING_ROWS = 20_000
 FACTORS = 4
-EPOCHS = 8
+STEPS = 3_000  # mini-batches, however few the rows are
 BATCH = 64
 
 
@@ -126,7 +126,8 @@ def fit_toxicity(
     model = FactorizationMachine(distinct[(counts >= min_texts) & telling], FACTORS, seed)
     if 0 < share < 1:
         known, at = model.locate(hashes)
-        model.fit(at, rows[known], labels, EPOCHS, 0.1, 1e-5, seed)
+        epochs = max(1, round(STEPS * BATCH / len(labels)))
+        model.fit(at, rows[known], labels, epochs, 0.1, 1e-5, seed)
     return model
 
 
