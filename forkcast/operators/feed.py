@@ -16,6 +16,8 @@ from forkcast.functions.timeparts import MICROS_PER_HOUR, micros_between, utc_mo
 from forkcast.operators.joins import join_profile
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", "ingested_at"]
+# Profiles tied on review_count are compared by these columns, in this order.
+PROFILE_TIE_BREAK = ["member_since", "name", "useful", "funny", "cool", "fans", "average_stars", "elite"]
 USER_COLUMNS = ["user_id", "name", "review_count", "member_since", "useful", "funny", "cool", "fans", "average_stars", "elite"]
 
 # Validation outcomes in the order they are checked; 'valid' passes every check.
@@ -39,12 +41,11 @@ def latest_versions(review: DataFrame) -> DataFrame:
 def latest_profiles(users: DataFrame) -> DataFrame:
     """One row per user_id: the export with the largest review_count.
 
-    Ties go to the row first in ascending order of the remaining columns
+    Ties go to the row first in ascending order of ``PROFILE_TIE_BREAK``
     (NULLs first), taken as the minimum of a struct led by the negated count.
     """
-    rest = [c for c in USER_COLUMNS if c not in ("user_id", "review_count")]
     best = users.groupBy("user_id").agg(
-        F.min(F.struct((-F.col("review_count")).alias("_neg_count"), *rest, "review_count")).alias("row")
+        F.min(F.struct((-F.col("review_count")).alias("_neg_count"), *PROFILE_TIE_BREAK, "review_count")).alias("row")
     )
     return best.select("user_id", *[F.col(f"row.{c}").alias(c) for c in USER_COLUMNS if c != "user_id"])
 

@@ -123,7 +123,9 @@ def weighted_item_ratings(spark: SparkSession, data_dir: str, half_life_days: fl
 def _latest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows built from the latest version of each review, with its writing date."""
     latest = feed.latest_versions(tables.review(spark, data_dir))
-    return tr.build_training_table(latest, catalog(spark, data_dir), tables.users(spark, data_dir), carry=("date",))
+    # One profile per reviewer, or reviews of reviewers exported twice would count twice.
+    profiles = feed.latest_profiles(tables.users(spark, data_dir))
+    return tr.build_training_table(latest, catalog(spark, data_dir), profiles, carry=("date",))
 
 
 def place_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +205,7 @@ WITH latest AS (SELECT DISTINCT * FROM review QUALIFY ingested_at = max(ingested
 , restaurants AS (SELECT * FROM business WHERE contains(categories, 'Restaurant') AND state = 'ON')
 , rows AS (
   SELECT r.user_id, r.business_id, r.date, {RATING_SQL.format(col="r.stars")} AS stars_review
-  FROM latest r JOIN restaurants b ON r.business_id = b.business_id JOIN users u ON r.user_id = u.user_id
+  FROM latest r JOIN restaurants b ON r.business_id = b.business_id JOIN (SELECT DISTINCT user_id FROM users) u ON r.user_id = u.user_id
 )
 """
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -16,9 +16,10 @@ from forkcast.operators import factors as fx
 from forkcast.operators import newusers as nu
 from forkcast.operators.implicit import implicit_feedback
 from forkcast.operators.joins import join_profile
+from forkcast.operators.lookup import resolve_exact
 from forkcast.operators.ranking import key_codes
 from forkcast.plans.encoding import encode_from_csv, encoded_ratings
-from forkcast.plans.inputs import TRAINING_TABLE_SQL
+from forkcast.plans.inputs import TRAINING_TABLE_SQL, catalog
 from forkcast.plans.similar import EXAMPLE_QUERY, similar_items
 from forkcast.sources import tables
 from forkcast.sources.workspace import materialize, run_dir, sub_path
@@ -40,8 +41,6 @@ EXAMPLE_LIKED = ["Harbourfront Food Hall", "Burger Stop"]
 EXAMPLE_DISLIKED = ["Noodle House"]
 EXAMPLE_ADD_LIKED = ["Burger Stop", "Sam's Fish & Chips", "Caf_ Lumi%"]
 EXAMPLE_ADD_DISLIKED = ["Noodle House", "Burger Stop"]
-# Grid points fitted at the same time (each fit is its own distributed Spark job).
-TUNING_PARALLELISM = 4
 # Implicit-feedback model: confidence 1 + alpha * strength on observed (reviewer, place) pairs.
 IMPLICIT_FIT = fx.FitSettings(rank=16, reg_param=0.1, max_iter=15, implicit=True, alpha=2.0)
 
@@ -134,10 +133,14 @@ class Holdout:
     train: DataFrame
     validation: DataFrame
     scored: DataFrame
+    incomplete: DataFrame
 
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    """Encoded, rated rows split by the keyed hash; ``scored`` are validation rows a model can score."""
+    """Encoded, rated rows split by the keyed hash; ``scored`` are validation rows a model can score.
+
+    ``incomplete`` lists the rows left out of the fit for a missing rating, reviewer or place.
+    """
     encoded = encoded_ratings(spark, data_dir, keep=("review_id",)).ratings
     rated = encoded.where(F.col("stars_review_int").isNotNull()).withColumn("side", enc.split_side(F.col("review_id")))
     train = enc.complete_ratings(rated.where(F.col("side") == "train")).drop("side")
@@ -146,7 +149,7 @@ def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     seen_items = train.select("business_id_int").distinct()
     # Inner joins with distinct keys act as semi-joins, planned by size and salted for hot keys.
     scored = join_profile(join_profile(validation, seen_users, "user_id_int"), seen_items, "business_id_int")
-    return Holdout(train, validation, scored)
+    return Holdout(train, validation, scored, enc.null_audit(encoded))
 
 
 def als_predict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +190,7 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of a training-side fit next to the predict-the-mean baseline."""
     h = holdout(spark, data_dir)
-    audit = enc.null_audit(h.train).count()
-    log.info("rows dropped before fitting: %d", audit)
+    log.info("rows dropped before fitting: %d", h.incomplete.count())
     counts = h.train.agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("stars_review_int").cast("double")).alias("m")
     ).first()
@@ -206,66 +208,67 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_many(train: DataFrame, scored: DataFrame, settings: list[fx.FitSettings], parallelism: int) -> list:
-    """Fit and score each setting; up to ``parallelism`` fits run as concurrent Spark jobs."""
-    n_train = train.count()
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda st: fx.timed_fit_and_score(train, scored, st, n_train), settings))
-
-
 def tune(
     spark: SparkSession,
     data_dir: str,
     ranks: list[int] = GRID_RANKS,
     reg_params: list[float] = GRID_REG_PARAMS,
     max_iter: int = GRID_MAX_ITER,
-    parallelism: int = TUNING_PARALLELISM,
 ) -> tuple[DataFrame, ALSModel | None]:
     """Grid search over rank (outer loop) and regParam (inner loop) on one holdout.
 
-    Both sides stay cached while the fits run and are released afterwards.
-    The lowest RMSE wins; a tie goes to the later grid point. Returns the
-    result table and the best model.
+    Both sides stay cached while the fits run and are released afterwards. Fits
+    run one by one, so that ``seconds`` is the time of a fit that has the
+    cluster to itself, and only the best model so far is kept. The lowest RMSE
+    wins; a tie goes to the later grid point. Returns the result table and the
+    best model.
     """
-    h = holdout(spark, data_dir)
+    best, best_model, rows = None, None, []
+    with _cached(holdout(spark, data_dir)) as (train, scored, n_train):
+        for rank, reg in [(rank, reg) for rank in ranks for reg in reg_params]:
+            setting = replace(DEFAULT_FIT, rank=rank, reg_param=reg, max_iter=max_iter)
+            model, error, seconds = fx.timed_fit_and_score(train, scored, setting, n_train)
+            if error is not None and (best is None or error <= rows[best][2]):
+                best, best_model = len(rows), model
+            rows.append((rank, float(reg), error, float(seconds)))
+    marked = [(*row, i == best) for i, row in enumerate(rows)]
+    table = spark.createDataFrame(marked, "rank int, reg_param double, rmse double, seconds double, is_best boolean")
+    return table, best_model
+
+
+@contextmanager
+def _cached(h: Holdout):
+    """Training and scorable validation rows, cached for many fits, and the number of training rows."""
     train = h.train.persist(StorageLevel.MEMORY_AND_DISK)
     scored = h.scored.persist(StorageLevel.MEMORY_AND_DISK)
-    grid = [(rank, reg) for rank in ranks for reg in reg_params]
     try:
-        fitted = _fit_many(
-            train, scored, [replace(DEFAULT_FIT, rank=r, reg_param=g, max_iter=max_iter) for r, g in grid], parallelism
-        )
+        scored.count()  # or the first fit's time would include reading both
+        yield train, scored, train.count()
     finally:
         train.unpersist()
         scored.unpersist()
-    errors = [err for _, err, _ in fitted]
-    valid = [i for i, err in enumerate(errors) if err is not None]
-    best_index = max(valid, key=lambda i: (-errors[i], i)) if valid else -1
-    rows = [
-        (rank, float(reg), errors[i], float(fitted[i][2]), i == best_index) for i, (rank, reg) in enumerate(grid)
-    ]
-    table = spark.createDataFrame(rows, "rank int, reg_param double, rmse double, seconds double, is_best boolean")
-    return table, (fitted[best_index][0] if best_index >= 0 else None)
+
+
+def save_tuning(spark: SparkSession, table: DataFrame, model: ALSModel | None) -> str:
+    """Write a tuning table and its best model side by side; returns their folder."""
+    out = run_dir(spark, "als-tuning")
+    table.write.parquet(sub_path(out, "results"))
+    if model is not None:
+        model.write().save(sub_path(out, "best-model"))
+    log.info("tuning results and best model: %s", out)
+    return out
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE for each (rank, regParam) of the grid, best fit marked."""
-    return tune(spark, data_dir)[0]
+    """Validation RMSE for each (rank, regParam) of the grid, best fit marked; the best model is saved."""
+    return spark.read.parquet(sub_path(save_tuning(spark, *tune(spark, data_dir)), "results"))
 
 
-def als_learning_curve(
-    spark: SparkSession, data_dir: str, iterations: list[int] = CURVE_ITERATIONS, parallelism: int = TUNING_PARALLELISM
-) -> DataFrame:
-    """Validation RMSE and fit time for each iteration count, each fit from scratch."""
-    h = holdout(spark, data_dir)
-    train = h.train.persist(StorageLevel.MEMORY_AND_DISK)
-    scored = h.scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = _fit_many(train, scored, [replace(CURVE_FIT, max_iter=n) for n in iterations], parallelism)
-    finally:
-        train.unpersist()
-        scored.unpersist()
-    rows = [(n, err, float(seconds)) for n, (_, err, seconds) in zip(iterations, fitted)]
+def als_learning_curve(spark: SparkSession, data_dir: str, iterations: list[int] = CURVE_ITERATIONS) -> DataFrame:
+    """Validation RMSE and fit time for each iteration count, each fit from scratch and on its own."""
+    with _cached(holdout(spark, data_dir)) as (train, scored, n_train):
+        fitted = [fx.timed_fit_and_score(train, scored, replace(CURVE_FIT, max_iter=n), n_train) for n in iterations]
+    rows = [(n, error, float(seconds)) for n, (_, error, seconds) in zip(iterations, fitted)]
     return spark.createDataFrame(rows, "max_iter int, rmse double, seconds double")
 
 
@@ -343,7 +346,11 @@ def knn_als_agreement(spark: SparkSession, data_dir: str, query_name: str = EXAM
     else:
         model = fx.fit_als(enc.complete_ratings(table), DEFAULT_FIT)
         user = _factors(model, "user").where(F.col("id") == first["user_id_int"])
-        own = new_rows.select(F.col("user_id_int").alias("user"), F.col("business_id_int").alias("item"))
+        # The list leaves out the place asked about, not the other outlets that share its name.
+        place = resolve_exact(spark.createDataFrame([(query_name,)], "name string"), catalog(spark, data_dir))
+        own = encoded.item_ids.join(place, "business_id").select(
+            F.lit(first["user_id_int"]).alias("user"), F.col("business_id_int").alias("item")
+        )
         top = fx.top_k_items(user, _factors(model, "item"), n, seen=own)
         als = top.join(
             encoded.item_ids.select(F.col("business_id_int").alias("item"), "business_id"), "item"

@@ -22,15 +22,18 @@ from forkcast.sources.workspace import sub_path
 
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
 LATE_DROP_DELAY = "1 day"
+BATCH_BYTES = 64 << 30
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The review feed as a stream: a folder of Parquet files, or one file.
 
     Files are taken in order of modification time (arrival order for a
-    landing folder), ``files_per_batch`` per micro-batch.
+    landing folder). A micro-batch takes files up to ``BATCH_BYTES``, enough work
+    for a whole cluster, or a fixed number of ``files_per_batch``.
     """
-    reader = spark.readStream.schema(REVIEW).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(REVIEW).option(*limit)
     if "://" not in source and os.path.isfile(source):
         folder, name = os.path.split(source)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -56,10 +59,10 @@ def deduplicated(stream: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- deliveries, exactly once
 
 
-def deduplicate_feed(spark: SparkSession, source: str, out_dir: str) -> str:
+def deduplicate_feed(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> str:
     """Stream the feed into a Parquet table holding each delivered version once."""
     table = sub_path(out_dir, "versions")
-    writer = deduplicated(feed_stream(spark, source)).writeStream.format("parquet").option("path", table)
+    writer = deduplicated(feed_stream(spark, source, files_per_batch)).writeStream.format("parquet").option("path", table)
     run_until_caught_up(writer, sub_path(out_dir, "checkpoint"))
     return table
 
@@ -95,7 +98,7 @@ def read_latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def daily_counts(spark: SparkSession, source: str, out_dir: str) -> str:
+def daily_counts(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> str:
     """Per UTC day of ``date``: distinct deliveries, rated ones and the mean rating.
 
     Late rows count whatever their delay, so the per-day state is kept for
@@ -103,7 +106,7 @@ def daily_counts(spark: SparkSession, source: str, out_dir: str) -> str:
     """
     rating = parse_rating(F.col("stars"))
     counts = (
-        deduplicated(feed_stream(spark, source))
+        deduplicated(feed_stream(spark, source, files_per_batch))
         .withColumn("rating", rating)
         .groupBy(utc_day(F.col("date")).alias("day"))
         .agg(*_rating_stats(F.col("rating")))
@@ -114,13 +117,15 @@ def daily_counts(spark: SparkSession, source: str, out_dir: str) -> str:
     return out
 
 
-def late_drop_daily_counts(spark: SparkSession, source: str, out_dir: str, delay: str = LATE_DROP_DELAY) -> str:
+def late_drop_daily_counts(
+    spark: SparkSession, source: str, out_dir: str, delay: str = LATE_DROP_DELAY, files_per_batch: int | None = None
+) -> str:
     """Daily counts by ``date`` that close each day once the watermark passes it.
 
     Rows arriving after their day closed are dropped; each closed day is
     appended exactly once and never revised.
     """
-    stream = feed_stream(spark, source).withWatermark("date", delay)
+    stream = feed_stream(spark, source, files_per_batch).withWatermark("date", delay)
     rating = parse_rating(F.col("stars"))
     windows = stream.withColumn("rating", rating).groupBy(F.window("date", "1 day")).agg(
         *_rating_stats(F.col("rating"))
@@ -151,7 +156,7 @@ def _append_batch(out: str):
     return write
 
 
-def item_stats_changes(spark: SparkSession, source: str, out_dir: str) -> str:
+def item_stats_changes(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> str:
     """Stream the feed through keyed state holding each review's latest version.
 
     A streaming aggregation per review_id keeps the maximum of (version time,
@@ -161,7 +166,7 @@ def item_stats_changes(spark: SparkSession, source: str, out_dir: str) -> str:
     the newest entry per review, so a review that moved to another place
     leaves the old place's statistics.
     """
-    versions = feed_stream(spark, source).select(
+    versions = feed_stream(spark, source, files_per_batch).select(
         "review_id",
         F.struct(
             F.unix_micros("ingested_at").alias("version_at"),

@@ -60,7 +60,7 @@ def training_entries(stream: DataFrame, business: DataFrame, users: DataFrame, s
 
 
 def upsert_training_stream(
-    spark: SparkSession, source: str, business: DataFrame, users: DataFrame, out_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, business: DataFrame, users: DataFrame, out_dir: str, files_per_batch: int | None = None
 ) -> str:
     """Run the upsert stream over what has arrived; returns the entry-log path."""
     entries = training_entries(feed_stream(spark, source, files_per_batch), business, users)

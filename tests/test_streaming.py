@@ -75,9 +75,9 @@ def test_upsert_is_independent_of_batching_and_restarts(spark, feed_files, duck_
     business, users = tables.business(spark, sf), tables.users(spark, sf)
     feed, out = tmp_path / "feed", str(tmp_path / "job")
     _arrive(feed_files[:2], feed)
-    upsert.upsert_training_stream(spark, str(feed), business, users, out)
+    upsert.upsert_training_stream(spark, str(feed), business, users, out, files_per_batch=1)
     _arrive(feed_files[2:], feed)
-    log = upsert.upsert_training_stream(spark, str(feed), business, users, out)
+    log = upsert.upsert_training_stream(spark, str(feed), business, users, out, files_per_batch=1)
     table = upsert.compact(spark, log, str(tmp_path / "table"))
     assert_same_rows(table, duck_sf001, streams_sql.INCREMENTAL_TRAINING_UPSERT_SQL)
 
@@ -92,7 +92,7 @@ def test_late_drop_closes_days_once(spark, duck_sf001, tmp_path):
         path = feed / f"part-{i:02d}.parquet"
         pq.write_table(table.slice(i * step, step), path)
         os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
-    days = spark.read.parquet(fs.late_drop_daily_counts(spark, str(feed), out)).collect()
+    days = spark.read.parquet(fs.late_drop_daily_counts(spark, str(feed), out, files_per_batch=1)).collect()
     assert len({r.day for r in days}) == len(days) > 0
     assert all(r.ratings <= r.deliveries for r in days)
     full = dict(
