@@ -35,7 +35,7 @@ def test_weighted_ratings_match_a_direct_computation(spark, sf001):
     users = pq.read_table(f"{sf001}/users.parquet").to_pandas()
     latest = review.sort_values("ingested_at").drop_duplicates("review_id", keep="last")
     places = business[business.categories.fillna("").str.contains("Restaurant", regex=False) & (business.state == "ON")]
-    rows = latest.merge(places[["business_id"]], on="business_id").merge(users[["user_id"]], on="user_id")
+    rows = latest.merge(places[["business_id"]], on="business_id").merge(users[["user_id"]].drop_duplicates(), on="user_id")
     stars = rows.stars.str.strip(" \t\n\r\f\v")
     ok = stars.str.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?").fillna(False).astype(bool)
     rows = rows[ok].assign(r=stars[ok].str.extract(r"^([+-]?[0-9]+)")[0].astype(int))
