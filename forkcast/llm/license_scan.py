@@ -111,7 +111,7 @@ def scan_licenses(
     )
     whole = F.col("exact") & (F.col("votes") >= F.col("pairs"))
     held = F.coalesce(whole | (~F.col("exact") & (F.col("covered") >= min_coverage)), F.lit(False))
-    joined = lambda found_when: F.array_join(F.sort_array(F.collect_set(F.when(found_when, F.col("label")))), ",")
+    joined = lambda found_when: F.array_join(F.sort_array(F.collect_set(F.when(found_when, F.col("label")))), ",")
     return spans.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.count(F.when(whole, 1)).alias("n_base"),

@@ -35,7 +35,7 @@ def _window_keys(words: Column) -> Column:
     """Sorted 64-bit keys of all three-word windows: the window's hash above, its position below."""
     bits = F.length(F.bin(F.size(words)))
     starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
-    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
     return F.sort_array(
         F.transform(starts, lambda i: F.call_function("shiftleft", window(i), bits).bitwiseOR(i.cast("long")))
     )
@@ -44,7 +44,7 @@ def _window_keys(words: Column) -> Column:
 def _repeated_words(keys: Column, n_words: Column) -> Column:
     """Number of words inside a three-word window that occurs at least twice, from the sorted keys."""
     bits = F.length(F.bin(n_words))
-    gram = lambda key: F.call_function("shiftright", key, bits)
+    gram = lambda key: F.call_function("shiftright", key, bits)
     repeated = F.filter(
         keys, lambda key, j: (gram(key) == gram(F.get(keys, j - 1))) | (gram(key) == gram(F.get(keys, j + 1)))
     )

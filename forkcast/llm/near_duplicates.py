@@ -106,9 +106,9 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     close that one bitmap is at most twice as long; it is folded, as parities add up.
     """
     n_a, n_b, bits_a, bits_b = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.bitmap"), F.col(f"{b}.bitmap")
-    either = lambda x, y: x.bitwiseXOR(y)
-    halved = lambda x, n: F.zip_with(F.slice(x, F.lit(1), n), F.slice(x, n + 1, n), either)
-    fold = lambda x, other: F.when(F.size(x) > F.size(other), halved(x, F.size(other))).otherwise(x)
+    either = lambda x, y: x.bitwiseXOR(y)
+    halved = lambda x, n: F.zip_with(F.slice(x, F.lit(1), n), F.slice(x, n + 1, n), either)
+    fold = lambda x, other: F.when(F.size(x) > F.size(other), halved(x, F.size(other))).otherwise(x)
     counts = F.zip_with(fold(bits_a, bits_b), fold(bits_b, bits_a), lambda x, y: F.bit_count(either(x, y)))
     apart = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
     fits = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
@@ -135,7 +135,7 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     ids = materialize(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     # Shingles are made anew for the few documents that need them, not kept for the whole corpus.
     sets = join_profile(texts, ids, "doc_id").mapInArrow(_shingle_rows, "doc_id long, shingles binary")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     compared = possible.join(side("a"), "a").join(side("b"), "b")
     return materialize(compared.mapInArrow(_verified(percent), "a long, b long"))
 
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     joined = connected(near)
 
     # What is left to compare in a tile are the documents that did not join its hub.
-    group = lambda name: joined.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+    group = lambda name: joined.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
     placed = (
         tiles.withColumn("hub", -F.col("hub.of"))
         .join(group("doc_id"), "doc_id", "left")

@@ -31,15 +31,15 @@ def format_preferences(turns: DataFrame, *, trained_role: str = "assistant") ->
     turn = F.struct(
         "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    side = lambda name: F.sort_array(F.collect_list(F.when(F.col("side") == name, turn)))
+    side = lambda name: F.sort_array(F.collect_list(F.when(F.col("side") == name, turn)))
     pairs = turns.groupBy("pair_id").agg(side("chosen").alias("chosen"), side("rejected").alias("rejected"))
-    differs = lambda c, r: (c["role"] != r["role"]) | (c["text"] != r["text"])
+    differs = lambda c, r: (c["role"] != r["role"]) | (c["text"] != r["text"])
     shorter = F.least(F.size("chosen"), F.size("rejected"))
     first_difference = F.array_min(
         F.transform(F.slice("chosen", F.lit(1), shorter), lambda c, i: F.when(differs(c, F.get("rejected", i)), i))
     )
     split = pairs.withColumn("n_prompt_turns", F.coalesce(first_difference, shorter))
-    rest = lambda name: F.transform(
+    rest = lambda name: F.transform(
         F.slice(name, F.col("n_prompt_turns") + 1, F.size(name)),
         lambda t: F.struct(_render(t).alias("text"), (t["role"] == trained_role).alias("trained")),
     )

@@ -28,8 +28,8 @@ def _exponent(totals: Column, max_repeats: float, target_entropy: float | None)
     def too_flat(exponent: Column) -> Column:
         if target_entropy is None:
             return F.pow(largest / smallest, 1 - exponent) > max_repeats
-        plus = lambda acc, x: acc + x
-        mass = lambda t: F.pow(t / largest, exponent)
+        plus = lambda acc, x: acc + x
+        mass = lambda t: F.pow(t / largest, exponent)
         total = F.aggregate(totals, F.lit(0.0), lambda acc, t: plus(acc, mass(t)))
         weighted = F.aggregate(totals, F.lit(0.0), lambda acc, t: plus(acc, mass(t) * F.log(mass(t))))
         entropy = F.log(total) - weighted / total
@@ -103,7 +103,7 @@ def mix_sources(
         .select("source_key", "block", "passes", "weight", (F.floor("passes").cast("int") + F.col("again")).alias("copies"))
     )
     mixed = keyed.join(plan, ["source_key", "block"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    unit = lambda *parts: F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(1 << 30)) / float(1 << 30)
+    unit = lambda *parts: F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(1 << 30)) / float(1 << 30)
     within = (F.floor(unit("copy", "block") * blocks) + unit("copy", "row.doc_id")) / blocks
     return mixed.select(
         "row.*",

@@ -14,9 +14,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 4 << 20  # text per block
 BATCHED_PIECES = 256  # pieces the tokenizer gets as one string
+REMEMBERED_BYTES = 32 << 20  # pieces of text whose ids a task keeps for its next blocks
 
 BLOCKS = "part int, block int, doc_ids binary, n_tokens binary, ranked_ids binary, control binary, data binary"
 # Byte lengths of the four numbers of every control byte, two bits each.
@@ -74,7 +77,8 @@ class BatchTokenizer:
     """Tokenizes many texts at once, every distinct piece of text only once.
 
     A byte-level tokenizer never joins characters across a single space between two words, so a text
-    may be cut before such spaces and the ids of the pieces put together again.
+    may be cut before such spaces and the ids of the pieces put together again. Ids of pieces are kept
+    for later calls, up to REMEMBERED_BYTES of text; then the memory starts anew.
     """
 
     def __init__(self, definition: str) -> None:
@@ -85,6 +89,12 @@ class BatchTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.pool = np.zeros(0, np.uint32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -103,13 +113,28 @@ class BatchTokenizer:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
         coded = pieces.dictionary_encode()
-        pool, starts, sizes = self._encode_distinct(coded.dictionary)
-        which = coded.indices.to_numpy()
-        taken = sizes[which]
+        which = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        taken = self.sizes[which]
         before = np.concatenate([[0], np.cumsum(taken)])
-        ids = pool[_ranges(starts[which], taken)]
+        ids = self.pool[_ranges(self.starts[which], taken)]
         return ids, np.diff(before[np.searchsorted(bounds, offsets)])
 
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the distinct ``pieces`` stand among the known ones, once the new ones are encoded."""
+        if self.known.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        new = places < 0
+        if new.any():
+            places[new] = len(self.known) + np.arange(np.count_nonzero(new))
+            unseen = pieces.filter(pa.array(new))
+            pool, starts, sizes = self._encode_distinct(unseen)
+            self.known = pa.concat_arrays([self.known, unseen])
+            self.starts = np.append(self.starts, starts + len(self.pool))
+            self.sizes = np.append(self.sizes, sizes)
+            self.pool = np.append(self.pool, pool)
+        return places
+
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids with each piece's place and length in it."""
         data, offsets = text_bytes(pieces)
@@ -119,7 +144,7 @@ class BatchTokenizer:
         together = [t for t, r in zip(texts, regular, strict=True) if r]
         alone = self._encode([t for t, r in zip(texts, regular, strict=True) if not r])
         joined = self._encode(["".join(together[i : i + BATCHED_PIECES]) for i in range(0, len(together), BATCHED_PIECES)])
-        pool = np.array([i for ids in joined for i in ids] + [i for ids in alone for i in ids], dtype=np.uint32)
+        pool = np.fromiter(chain.from_iterable(joined + alone), dtype=np.uint32)
         n_joined = sum(map(len, joined))
         # A regular piece has one space, in front: its first token is the one that begins with it.
         heads = np.flatnonzero(self.begins_with_space[pool[:n_joined]])
