@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
-from forkcast.llm.word_arrays import NOT_ALPHANUMERIC, text_bytes, word_bounds
+from forkcast.llm.word_arrays import NOT_ALPHANUMERIC, small_batches, text_bytes, word_bounds
 from forkcast.sources.tables import table_path
 
 ship_with_tasks(__name__)
@@ -91,7 +91,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, in
     shared = [spark.sparkContext.broadcast(a) for a in _automata(benchmark, window)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch["text"])
             starts, ends, before = word_bounds(data, offsets, NOT_ALPHANUMERIC)
             texts = [_normalised(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]

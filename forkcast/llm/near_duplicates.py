@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
 from forkcast.llm.components import connected
-from forkcast.llm.word_arrays import WHITE_SPACE, mix, text_bytes, window_hashes, word_bounds, word_hashes
+from forkcast.llm.word_arrays import WHITE_SPACE, mix, small_batches, text_bytes, window_hashes, word_bounds, word_hashes
 from forkcast.operators.joins import join_profile
 from forkcast.sources.tables import table_path
 from forkcast.sources.workspace import materialize
@@ -70,7 +70,7 @@ def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     multipliers = _multipliers()
     band_keys = np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, sums, others, tiles, bitmaps = [], [], [], [], []
         for shingles in _shingle_sets(batch["text"]):
             sizes.append(len(shingles))
@@ -90,7 +90,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [s.tobytes() for s in _shingle_sets(batch["text"])]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
@@ -121,8 +121,8 @@ def _verified(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
-            for a, b in zip(batch["shingles_a"].to_pylist(), batch["shingles_b"].to_pylist(), strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 passed.append(_similar_enough(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
-from forkcast.llm.word_arrays import WHITE_SPACE, text_bytes, window_hashes, word_bounds, word_hashes
+from forkcast.llm.word_arrays import WHITE_SPACE, small_batches, text_bytes, window_hashes, word_bounds, word_hashes
 from forkcast.sources.tables import table_path
 from forkcast.sources.workspace import checkpoint_root
 
@@ -61,7 +61,7 @@ class _Texts:
 
 def _sample_prefixes(passage: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = _Texts(batch["text"])
             prefixes = window_hashes(texts.hashes, PREFIX_WORDS)
             found = [np.zeros(0, np.uint64)]
@@ -88,7 +88,7 @@ def _candidate_suffixes(passage: int, ranges: int):
         yield pa.RecordBatch.from_arrays(columns, ["suffix_range", "doc_ids", "places", "prefixes"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = _Texts(batch["text"])
             short = window_hashes(texts.hashes, PREFIX_WORDS).view(np.int64)
             whole = window_hashes(texts.hashes, passage)
@@ -149,7 +149,7 @@ def _without(passage: int):
     """Texts without the words of repeated passages."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch["text"])
             starts, ends, before = word_bounds(data, offsets, WHITE_SPACE)
             n_removed, kept = np.zeros(len(batch), np.int64), []

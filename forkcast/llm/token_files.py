@@ -24,17 +24,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
-from forkcast.llm.word_arrays import text_bytes
+from forkcast.llm.word_arrays import small_batches, text_bytes
 from forkcast.sources.tables import table_path
 from forkcast.sources.workspace import run_dir
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 4 << 20  # text per block
 BATCHED_PIECES = 256  # pieces the tokenizer gets as one string
 REMEMBERED_BYTES = 32 << 20  # pieces of text whose ids a task keeps for its next blocks
 
 BLOCKS = "part int, block int, doc_ids binary, n_tokens binary, ranked_ids binary, control binary, data binary"
+BLOCK_ROWS = pa.schema(
+    [("part", pa.int32()), ("block", pa.int32())]
+    + [(name, pa.binary()) for name in ("doc_ids", "n_tokens", "ranked_ids", "control", "data")]
+)
 # Byte lengths of the four numbers of every control byte, two bits each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 LOW_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
@@ -167,29 +170,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, block = BatchTokenizer(definition.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = batch["doc_id"]
-            _, offsets = text_bytes(batch["text"])
-            first = 0
-            while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1)
-                tokens, counts = tokenizer.encode(*text_bytes(batch["text"].slice(first, last - first)))
-                tokens = np.insert(tokens, np.cumsum(counts), end_id)
-                row = _block_row(tokens)
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "part": part,
-                            "block": block,
-                            "doc_ids": _id_bytes(ids.slice(first, last - first)),
-                            "n_tokens": (counts + 1).astype("<i8").tobytes(),
-                            **row,
-                        }
-                    ],
-                    schema=pa.schema([("part", pa.int32()), ("block", pa.int32())] + [(n, pa.binary()) for n in ("doc_ids", "n_tokens", "ranked_ids", "control", "data")]),
-                )
-                first, block = last, block + 1
+        tokenizer, part = BatchTokenizer(definition.value), TaskContext.get().partitionId()
+        for block, batch in enumerate(small_batches(batches)):
+            tokens, counts = tokenizer.encode(*text_bytes(batch["text"]))
+            tokens = np.insert(tokens, np.cumsum(counts), end_id)
+            row = {"part": part, "block": block, "doc_ids": _id_bytes(batch["doc_id"])}
+            row |= {"n_tokens": (counts + 1).astype("<i8").tobytes(), **_block_row(tokens)}
+            yield pa.RecordBatch.from_pylist([row], schema=BLOCK_ROWS)
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

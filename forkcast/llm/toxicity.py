@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
-from forkcast.llm.word_arrays import NOT_ALPHANUMERIC, text_bytes, word_bounds, word_hashes
+from forkcast.llm.word_arrays import NOT_ALPHANUMERIC, small_batches, text_bytes, word_bounds, word_hashes
 from forkcast.sources.tables import table_path
 
 ship_with_tasks(__name__)
@@ -132,7 +132,7 @@ def fit_toxicity(
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         terms, rows = _terms(batch["text"])
         parts = np.split(terms, np.searchsorted(rows, np.arange(1, len(batch)))) if len(batch) else []
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array([p.tobytes() for p in parts], pa.binary())], ["label", "terms"])

@@ -7,6 +7,7 @@ few array operations instead of a Python object.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,7 @@ from forkcast.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 SEGMENT = 1 << 20  # bytes hashed at a time, to keep temporary arrays small
+BATCH_BYTES = 4 << 20  # text whose words are held as arrays at a time
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -58,6 +60,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` (with a column ``text``) in batches of bounded text.
+
+    Arrays over the words take many times the memory of the text, and rows vary in length. A longer text
+    is a batch of its own.
+    """
+    for batch in batches:
+        _, offsets = text_bytes(batch["text"])
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BATCH_BYTES, side="right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words before each text (one more than texts)."""
     inside = np.zeros(len(data) + 2, dtype=bool)

@@ -23,7 +23,7 @@ def plain_words(text):
 def made_up_texts(seed=1, n=60):
     """Odd texts: null, empty, white space only, accents, a very long one, copies and ties."""
     pick = random.Random(seed)
-    word = lambda: "".join(pick.choice("abcdeéß日") for _ in range(pick.randint(1, 3)))
+    word = lambda: "".join(pick.choice("abcdeéß日") for _ in range(pick.randint(1, 3)))
     texts = [None, "", " \n\t", "One.", "two words", "é" * 500, " ".join(word() for _ in range(20_000))]
     texts += [" ".join(word() for _ in range(pick.randint(1, 120))) + "." for _ in range(n)]
     return texts + texts[-5:]

@@ -118,7 +118,7 @@ def test_preference_pairs_share_their_common_start(spark):
         (1, "rejected", 0, "user", "Hi"), (1, "rejected", 1, "assistant", "What?"),
         (2, "chosen", 0, None, None), (2, "rejected", 0, None, None),
         (3, "chosen", 0, "user", "Alone"),
-    ]
+    ]
     df = spark.createDataFrame(turns, "pair_id int, side string, turn int, role string, text string")
     got = {r["pair_id"]: r for r in format_preferences(df).collect()}
     assert got[1]["prompt"] == "<|im_start|>user\nHi<|im_end|>\n"
