@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 # Documents meet in a tile if all minima of one band agree. At a similarity of 0.8 one band of four
 # agrees with probability 0.41, so all 48 miss a pair once in 100 billion.
 BANDS, MINIMA_PER_BAND = 48, 4
+# Documents of a tile are compared in squares of about this many by as many.
+SQUARE = 512
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, tiles array<long>, bitmap array<long>"
 
 
@@ -194,10 +196,28 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         )
     )
     apart = placed.where("part != main").select("tile", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
-    # Most tiles are settled; only the others' documents carry their bitmaps into the comparison.
-    open_tiles = placed.join(apart.select("tile").distinct(), "tile", "left_semi").withColumnRenamed("doc_id", "b")
+    # Most tiles are settled; only the others' documents carry their bitmaps into the comparison. A tile's
+    # pairs are cut into squares and dealt out by number, as the work grows faster than the bytes do.
+    counts = placed.groupBy("tile").agg(F.count("*").alias("all"), F.count_if(F.col("part") != F.col("main")).alias("open"))
+    squares = materialize(
+        counts.where("open > 0").select(
+            "tile", F.ceil(F.col("open") / SQUARE).alias("rows"), F.ceil(F.col("all") / SQUARE).alias("columns")
+        )
+    )
+    own = lambda name, count: F.array(F.pmod(F.xxhash64(name), count))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    square = ["tile", "row", "column"]
+    shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        cut = side.join(squares, "tile").withColumn("row", F.explode(row)).withColumn("column", F.explode(column))
+        return cut.drop("rows", "columns").repartition(shuffles, *square)
+
+    left = dealt(apart.join(one, "a"), own("a", F.col("rows")), every("columns"))
+    members_of_open = placed.withColumnRenamed("doc_id", "b").join(squares.select("tile"), "tile", "left_semi")
+    right = dealt(members_of_open.join(other, "b"), every("rows"), own("b", F.col("columns")))
     once = (F.col("part") == F.col("main")) | (F.col("a") < F.col("b"))
-    pairs = apart.join(one, "a").join(open_tiles.join(other, "b"), "tile")
+    pairs = left.join(right, square)
     pairs = pairs.where((F.col("part") != F.col("part_a")) & once & may_link)
     further = _links(pairs.select("a", "b").distinct(), texts, percent)
 

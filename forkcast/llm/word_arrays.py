@@ -8,7 +8,6 @@ few array operations instead of a Python object.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +92,13 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, *, lower
     """A 64-bit hash of every word's bytes; with ``lower``, A-Z count as a-z."""
     values = _byte_values(lower)
     hashes = np.empty(len(starts), dtype=np.uint64)
+    powers = inverses = np.zeros(0, dtype=np.uint64)
     first = 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + SEGMENT, side="right")))
         low, high = starts[first], ends[last - 1]
-        powers, inverses = _powers(1 << int(high - low).bit_length())
+        if len(powers) <= high - low:
+            powers, inverses = _powers(1 << int(high - low).bit_length())
         sums = np.zeros(high - low + 1, dtype=np.uint64)
         np.cumsum(values[data[low:high]] * powers[: high - low], out=sums[1:])
         s, e = starts[first:last] - low, ends[first:last] - low
@@ -107,7 +108,6 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, *, lower
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
-@lru_cache(maxsize=2)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` powers of an odd number, and their inverses modulo 2**64."""
     inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
