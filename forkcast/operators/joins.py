@@ -8,7 +8,8 @@ A plain shuffle join sends every row of such a key to a single task, so
 * otherwise the keys that are hot on the fact side are found with a partial
   aggregation (a bounded number of keys, since each holds a fixed share of the
   rows), fact rows of hot keys are spread over ``salt_buckets`` sub-keys and the
-  matching profile rows are copied to every sub-key. Cold keys join as usual.
+  matching profile rows are copied to every sub-key. Cold keys join as usual. Rows
+  without a key match nothing, and are spread in the same way where they are kept.
 """
 
 from __future__ import annotations
@@ -61,8 +62,7 @@ def _salted_join(fact, profile, key, how, salt_from, hot_key_share, salt_buckets
     # Partial aggregation keeps this cheap; at most 1 / hot_key_share keys qualify.
     hot_keys = [
         r[0]
-        for r in fact.where(F.col(key).isNotNull())
-        .groupBy(key)
+        for r in fact.groupBy(key)
         .count()
         .where(F.col("count") > threshold)
         .select(key)
@@ -70,10 +70,10 @@ def _salted_join(fact, profile, key, how, salt_from, hot_key_share, salt_buckets
     ]
     if not hot_keys:
         return fact.join(profile, key, how)
-    is_hot: Column = F.col(key).isin(hot_keys)
+    is_hot: Column = F.col(key).isin([k for k in hot_keys if k is not None])
     spread = [F.col(c) for c in (salt_from or fact.columns)]
     salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salt_buckets))).otherwise(F.lit(0))
+        "_salt", F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(salt_buckets))).otherwise(F.lit(0))
     )
     salted_profile = profile.withColumn(
         "_salt",

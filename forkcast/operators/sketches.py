@@ -1,8 +1,9 @@
 """Approximate aggregates: distinct counts and quantiles with bounded memory.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) keep a fixed-size sketch per group, merge partial
-sketches across tasks and never hold a group's values in one place.
+HyperLogLog sketches (``hll_sketch_agg``) and Greenwald-Khanna
+(``percentile_approx``) keep a sketch of bounded size per group, merge partial
+sketches across tasks and never hold a group's values in one place. A distinct-count
+sketch starts as a short list, so the many groups with few values stay small.
 """
 
 from __future__ import annotations
@@ -10,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's cells; 12 gives a relative standard deviation below 2%.
+DISTINCT_LOG_CELLS = 12
 # Rank error of a quantile is at most n / accuracy.
 QUANTILE_ACCURACY = 100_000
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, counted: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_per_key(df: DataFrame, key: str, counted: str, name: str, log_cells: int = DISTINCT_LOG_CELLS) -> DataFrame:
     """Estimated distinct non-NULL ``counted`` values per non-NULL ``key``."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.approx_count_distinct(counted, rsd).cast("long").alias(name))
-    )
+    # The sketch would ignore empty strings; their hash counts like any other.
+    value = F.when(F.col(counted).isNotNull(), F.xxhash64(counted))
+    sketch = F.hll_sketch_agg(value, F.lit(log_cells))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("long").alias(name))
 
 
 def approx_quantiles_per_key(
