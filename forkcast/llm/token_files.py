@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from forkcast.functions.shipping import ship_with_tasks
 from forkcast.llm.word_arrays import small_batches, text_bytes
@@ -38,6 +39,9 @@ BLOCK_ROWS = pa.schema(
     [("part", pa.int32()), ("block", pa.int32())]
     + [(name, pa.binary()) for name in ("doc_ids", "n_tokens", "ranked_ids", "control", "data")]
 )
+LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+# Punctuation that never belongs to the word before it, nor to the name of a special token.
+CLOSING = np.isin(np.arange(256), list(b'.,;:!?%&#$*"'))
 # Byte lengths of the four numbers of every control byte, two bits each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 LOW_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
@@ -76,22 +80,27 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
 
 
+def load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
+    """A byte-level tokenizer, and for each of its tokens whether it begins with a space."""
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab()
+    begins_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+    return tokenizer, begins_with_space
+
+
 class BatchTokenizer:
     """Tokenizes many texts at once, every distinct piece of text only once.
 
-    A byte-level tokenizer never joins characters across a single space between two words, so a text
-    may be cut before such spaces and the ids of the pieces put together again. Ids of pieces are kept
-    for later calls, up to REMEMBERED_BYTES of text; then the memory starts anew.
+    A byte-level tokenizer never joins characters across a single space between two words, from a word
+    to the punctuation after it, or from a line to the word that begins the next. So a text may be cut
+    there and the ids of the pieces put together again. Ids of pieces are kept for later calls, up to
+    REMEMBERED_BYTES of text; then the memory starts anew.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, tokenizer: Tokenizer, begins_with_space: np.ndarray) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.tokenizer, self.begins_with_space = tokenizer, begins_with_space
         self._forget()
 
     def _forget(self) -> None:
@@ -110,6 +119,13 @@ class BatchTokenizer:
             plain = np.ones(256, dtype=bool)
             plain[:33] = plain[[0xC2, 0xE1, 0xE2, 0xE3]] = False
             cuts[1:-2] = (data[1:-1] == 32) & (data[:-2] > 32) & plain[data[2:]]
+            letters = LETTERS[data]
+            # Accented Latin letters: all second bytes after 0xC3 but those of the signs × and ÷.
+            letters[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+            cuts[1:-1] |= letters[:-1] & CLOSING[data[1:]]
+            # Only after a single line break: several are split in another way before a word.
+            one_break = (data[1:-1] == 10) & (data[:-2] > 32) & (data[:-2] < 128)
+            cuts[2:-1] |= one_break & plain[data[2:]]
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         if len(bounds) < 2:
@@ -166,11 +182,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
     the definition of a byte-level tokenizer; it is read here and sent to the tasks. The folder must not
     exist yet.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    # A Python worker loads it once for all of its tasks.
+    loaded = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = BatchTokenizer(definition.value), TaskContext.get().partitionId()
+        tokenizer, part = BatchTokenizer(*loaded.value), TaskContext.get().partitionId()
         for block, batch in enumerate(small_batches(batches)):
             tokens, counts = tokenizer.encode(*text_bytes(batch["text"]))
             tokens = np.insert(tokens, np.cumsum(counts), end_id)
