@@ -166,9 +166,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model fitted on the labelled documents that are not held out."""
+    """Score every document with a model fitted on labelled documents that are not held out.
+
+    At most MAX_TRAINING_ROWS labels are drawn, by a hash of their ``doc_id``, before the texts are looked
+    up. So the join broadcasts a bounded table, and no other text leaves its task.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id").where(~held_out(F.col("doc_id"))))
+    learned = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+    drawn = learned.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_TRAINING_ROWS)
+    model = fit_toxicity(docs.join(F.broadcast(drawn), "doc_id"))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "toxicity.*")
