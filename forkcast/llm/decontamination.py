@@ -31,13 +31,21 @@ HITS = (
 )
 
 
+def _words(text: bytes) -> list[str]:
+    """Words of a text, one character per byte.
+
+    They are split as bytes: as characters, some bytes of non-ASCII letters would count as white space.
+    """
+    return [word.decode("latin-1") for word in text.translate(NORMALISED).split()]
+
+
 def _normalised(text: bytes) -> str:
     """Words of a text between single spaces, one character per byte."""
     return f" {b' '.join(text.translate(NORMALISED).split()).decode('latin-1')} "
 
 
 def _windows(text: str | None, size: int) -> set[str]:
-    words = _normalised((text or "").encode()).split()
+    words = _words((text or "").encode())
     return {f" {' '.join(words[i : i + size])} " for i in range(max(1, len(words) - size + 1))} if words else set()
 
 

@@ -72,6 +72,10 @@ def test_benchmark_passages_match_a_direct_search(spark, monkeypatch, shard):
     pick = random.Random(4)
     texts = [" ".join(pick.choice(["a", "b", "É", "c,"]) for _ in range(pick.randint(0, 40))) for _ in range(80)] + [None]
     items = ["a b a", "É b c a b a b", "", None, "a b a", "C"]
+    # Letters whose UTF-8 bytes would be white space as Latin-1 characters.
+    foreign = ["il va à la mer à pied", "Россия и хорошо и плохо", "公园 里 全 是 中文 字", "à", "х"]
+    texts += [f"b {item}, c" for item in foreign] + ["il va", "公 全"]
+    items += foreign
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {r["doc_id"]: r["benchmark"] for r in find_passages(corpus(spark, texts), bench, window=5).collect()}
     for i, text in enumerate(texts):
