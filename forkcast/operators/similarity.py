@@ -233,9 +233,14 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
         local = _candidates_from_dense_blocks(partial, norms, query_items, query_blocks, k, item_blocks)
 
     # Last step: at most k * item_blocks (+ k + 1) candidates per query.
+    return _best(local, k)
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest candidates of each query, ranked."""
     order = Window.partitionBy("a").orderBy(F.round("distance", DECIMALS), F.col("b"))
     return (
-        local.withColumn("rank", F.row_number().over(order))
+        candidates.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select(
             F.col("a").alias("query_item"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("item"), "distance"
@@ -310,103 +315,63 @@ def _empty_neighbors(cells: DataFrame) -> DataFrame:
     )
 
 
-# Width of the random-projection sketch and candidates kept per query before re-scoring.
-SKETCH_DIMS = 256
-SKETCH_CANDIDATES = 100
-SKETCH_SEED = 1992
-
+# Cells per item, about, that the approximate search looks for shared reviewers in.
+SAMPLED_CELLS = 256
+SAMPLE_SEED = 1992
 
-def _sketch_top_k(k: int):
-    def top_k(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or cands.empty:
-            return _empty_frame(a=object, b=object)
-        cands = cands.sort_values("item", kind="stable")
-        q_ids, c_ids = queries["item"].to_numpy(), cands["item"].to_numpy()
-        score = np.stack(queries["vec"].to_numpy()) @ np.stack(cands["vec"].to_numpy()).T
-        score[q_ids[:, None] == c_ids[None, :]] = -np.inf
-        col_order = np.broadcast_to(np.arange(len(c_ids)), score.shape)
-        order = np.lexsort((col_order, -score), axis=-1)[:, :k]
-        rows = np.repeat(np.arange(len(q_ids)), order.shape[1])
-        cols = order.reshape(-1)
-        keep = np.isfinite(score[rows, cols])
-        return pd.DataFrame({"a": q_ids[rows[keep]], "b": c_ids[cols[keep]]})
 
-    return top_k
+def _sampled_cells(cells: DataFrame, norms: DataFrame, size: int, seed: int) -> DataFrame:
+    """About ``size`` cells of every item, large values first; all of them for most items with fewer.
 
-
-def _sketch_candidates(vectors: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` items per item by sketch cosine, from blocked dense products."""
-    items = vectors.count()
-    blocks = max(MIN_ITEM_BLOCKS, math.ceil(items / ITEMS_PER_BLOCK))
-    every_block = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = vectors.select(_block("item", blocks).alias("qb"), F.explode(every_block).alias("jb"), *_fresh("item", "vec"))
-    right = vectors.select(F.explode(every_block).alias("qb"), _block("item", blocks).alias("jb"), *_fresh("item", "vec"))
-    local = (
-        left.groupBy("qb", "jb").cogroup(right.groupBy("qb", "jb")).applyInPandas(_sketch_top_k(k), "a string, b string")
-    )
-    return local.select("a", "b")
+    A reviewer draws the same number for all items, so two large items keep the same reviewers.
+    """
+    steps = 1 << 30
+    draw = F.pmod(F.xxhash64(F.col("user"), F.lit(seed)), F.lit(steps)) / F.lit(steps)
+    weight = F.col("value") * F.col("value") / (F.col("norm") * F.col("norm"))
+    return join_profile(cells, norms, "item").where((F.col("norm") > 0) & (draw < weight * size)).select("item", "user")
 
 
 def approximate_nearest_items(
-    cells: DataFrame, k: int, candidates: int = SKETCH_CANDIDATES, dims: int = SKETCH_DIMS, seed: int = SKETCH_SEED
+    cells: DataFrame, k: int, sample: int = SAMPLED_CELLS, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Approximate ``k`` nearest items of every item, with exact distances.
 
-    Each item vector is normalized and projected on ``dims`` random +-1
-    directions (signs from a seeded hash of reviewer and direction, summed per
-    item and direction with map-side combining), which keeps cosines up to
-    about 1/sqrt(dims). Blocked dense products of these short sketches, whose
-    cost no longer grows with the number of reviewers, keep ``candidates``
-    per item. Only candidate pairs get their exact dot product, through a join
-    on (item, reviewer), and the best ``k`` by exact distance are returned.
+    An item nearer than distance 1 shares a reviewer with the query, so the candidates are all items that
+    share one, whatever their number. Only items with many more than ``sample`` cells are searched by a
+    sample of them, weighted by their part in the item's norm, and can miss neighbours. Every candidate
+    gets its exact dot product, read from the cells of the item that has fewer. Items without ``k``
+    neighbours are filled up with the smallest item ids at distance 1; values should not be negative.
     """
     cells = materialize(cells.select("item", "user", F.col("value").cast("double").alias("value")))
-    norms = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    unit = join_profile(cells, norms, "item").where(F.col("norm") > 0).select(
-        "item", "user", (F.col("value") / F.col("norm")).alias("value")
-    )
-    sign = F.lit(1.0) - F.lit(2.0) * F.pmod(F.xxhash64(F.col("user"), F.col("h"), F.lit(seed)), F.lit(2))
-    sketch = (
-        unit.select("item", "user", "value", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("h"))
-        .groupBy("item", "h")
-        .agg(F.sum(F.col("value") * sign).alias("value"))
+    sizes = materialize(
+        cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"), F.count("*").alias("n"))
     )
-    # One array of ``dims`` values per item (bounded); items with a zero norm get a zero sketch.
-    per_item = sketch.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("h", "value"))).alias("_s"))
-    scale = F.lit(1.0 / math.sqrt(dims))
-    vectors = norms.join(per_item, "item", "left").select(
-        "item",
-        F.coalesce(
-            F.transform("_s", lambda x: x["value"] * scale), F.array_repeat(F.lit(0.0), dims)
-        ).alias("vec"),
+    norms = sizes.select("item", "norm")
+    n_items, n_cells = sizes.count(), cells.count()
+    if not n_items:
+        return _empty_neighbors(cells)
+
+    # A heavy reviewer's items are spread over tasks; every pair is kept once, its lighter item first.
+    sampled = materialize(_sampled_cells(cells, norms, sample, seed))
+    sized = join_profile(sampled, sizes.select("item", "n"), "item", profile_rows=n_items)
+    side = lambda name: sized.select("user", F.struct("n", "item").alias(name))
+    pairs = materialize(
+        join_profile(side("light"), side("heavy"), "user")
+        .where(F.col("light") < F.col("heavy"))
+        .select(F.col("light.item").alias("light"), F.col("heavy.item").alias("heavy"))
+        .distinct()
     )
-    pairs = materialize(_sketch_candidates(materialize(vectors), candidates))
-    left = cells.select(F.col("item").alias("a"), F.col("user").alias("u"), F.col("value").alias("va"))
-    right = cells.select(F.col("item").alias("b"), F.col("user").alias("u"), F.col("value").alias("vb"))
-    # A hot item has many cells: its candidate pairs are copied to salted sub-keys of its cells.
+    of_light = cells.select(F.col("item").alias("light"), "user", F.col("value").alias("x"))
+    of_heavy = cells.select(F.col("item").alias("heavy"), "user", F.col("value").alias("y"))
     dots = (
-        join_profile(left, pairs, "a")
-        .join(right, ["b", "u"])
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("va") * F.col("vb")).alias("dot"))
-    )
-    na = norms.select(F.col("item").alias("a"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("item").alias("b"), F.col("norm").alias("nb"))
-    scored = (
-        pairs.join(dots, ["a", "b"], "left")
-        .join(na, "a")
-        .join(nb, "b")
-        .withColumn(
-            "distance",
-            F.when(
-                (F.col("na") > 0) & (F.col("nb") > 0),
-                F.lit(1.0) - F.coalesce(F.col("dot"), F.lit(0.0)) / (F.col("na") * F.col("nb")),
-            ).otherwise(F.lit(1.0)),
-        )
+        join_profile(pairs, of_light, "light", profile_rows=n_cells)
+        .join(of_heavy, ["heavy", "user"])
+        .groupBy("light", "heavy")
+        .agg(F.sum(F.col("x") * F.col("y")).alias("dot"))
     )
-    order = Window.partitionBy("a").orderBy(F.round("distance", DECIMALS), F.col("b"))
-    return (
-        scored.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select(F.col("a").alias("query_item"), "rank", F.col("b").alias("item"), "distance")
+    both_ways = F.array(
+        F.struct(F.col("light").alias("a"), F.col("heavy").alias("b")),
+        F.struct(F.col("heavy").alias("a"), F.col("light").alias("b")),
     )
+    blocks = max(MIN_ITEM_BLOCKS, math.ceil(n_items / ITEMS_PER_BLOCK))
+    return _best(_candidates_from_pairs(dots.select(F.inline(both_ways), "dot"), norms, norms, k, blocks, n_cells), k)

@@ -216,3 +216,25 @@ def test_like_patterns_treat_regex_characters_literally(spark):
     assert {n for p, n in pairs if p == "x_y"} == {"x_y", "x-y"}
     assert {n for p, n in pairs if p == "line_break"} == {"line\nbreak"}
     assert {n for p, n in pairs if p == "%"} == set(names)
+
+
+def test_approximate_neighbours_keep_their_recall_on_a_large_catalog(spark):
+    # Made-up ratings: few per item, one place and one reviewer with very many.
+    pick = np.random.default_rng(7)
+    items, users, k = 4000, 6000, 10
+    matrix = np.zeros((items, users), np.float32)
+    rated = pick.integers(0, users, (items, 25))
+    matrix[np.arange(items)[:, None], rated] = pick.integers(1, 6, rated.shape)
+    matrix[0, ::3] = 4
+    matrix[::8, 0] = 3
+    item, user = np.nonzero(matrix)
+    frame = pd.DataFrame({"item": [f"i{i:04d}" for i in item], "user": user.astype(str), "value": matrix[item, user].astype(float)})
+    unit = matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -1)
+    tenth = -np.partition(-cosine, k - 1, axis=1)[:, k - 1]
+    found = similarity.approximate_nearest_items(spark.createDataFrame(frame), k).toPandas()
+    assert len(found) == items * k
+    query, near = (found[c].str[1:].astype(int).to_numpy() for c in ("query_item", "item"))
+    assert np.allclose(1 - found["distance"], cosine[query, near], atol=1e-5)
+    assert np.mean(cosine[query, near] >= tenth[query] - 1e-6) >= 0.9
