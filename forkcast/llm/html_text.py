@@ -45,13 +45,19 @@ FURNITURE = re.compile(
     r"commentlist|disqus|replies|respond|related|recommend\w*|share|sharing|social|toolbar|login|search|complementary|"
     r"contentinfo)(?![a-z])"
 )
+# Comment threads, as a whole class, id or role.
+THREAD = re.compile(r"(?<!\S)(comments?|replies|respond|disqus)([-_]?(list|area|section|thread|wrapper|container))?(?!\S)")
+# Names of these say nothing about the page around the article.
+NEVER_FURNITURE = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Points of a heading and a short paragraph.
+LEAST_ARTICLE = 3.0
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "furniture", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, furniture: str | None = None) -> None:
+        self.tag, self.parent, self.dropped, self.furniture = tag, parent, dropped, furniture
         self.children: list[_Node | str] = []
         self.points, self.chars, self.linked = 0.0, 0, 0
 
@@ -78,8 +84,8 @@ class _Tree(HTMLParser):
             self._close(ENDS_BEFORE[tag], SCOPES)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        whole = tag in ("html", "body", "main", "article")
-        node = _Node(tag, self.open, tag in DROPPED or hidden or (not whole and bool(named and FURNITURE.search(named))))
+        furniture = tag not in NEVER_FURNITURE and named and FURNITURE.search(named)
+        node = _Node(tag, self.open, tag in DROPPED or hidden, named if furniture else None)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -94,6 +100,58 @@ class _Tree(HTMLParser):
         self.open.children.append(data)
 
 
+def _drop_furniture(root: _Node) -> None:
+    """Drop the parts named as furniture, unless they hold or belong to the article.
+
+    A name can also tell what stands beside or in an element, such as "has-sidebar" on the wrapper of a
+    page. What holds the main article element is no furniture, or on a page without one, what holds most of
+    the paragraph points; nor are sections of the article that are not mostly links. Comments can outgrow
+    an article, so they are only kept where there is hardly any text besides them.
+    """
+    order: list[tuple[_Node, bool]] = []
+    stack = [(root, False)]
+    while stack:
+        node, within = stack.pop()
+        within = within or node.furniture is not None
+        order.append((node, within))
+        stack.extend((c, within) for c in node.children if isinstance(c, _Node) and not c.dropped)
+    points: dict[_Node, float] = {}
+    chars: dict[_Node, int] = {}
+    linked: dict[_Node, int] = {}
+    outside = 0.0
+    for node, within in reversed(order):  # children before parents
+        below = [c for c in node.children if isinstance(c, _Node) and not c.dropped]
+        texts = [c for c in node.children if isinstance(c, str)]
+        length = sum(len(t.strip()) for t in texts)
+        own = 1 + _commas(texts) + length / 100 if length and node.tag != "a" else 0.0
+        outside += 0.0 if within else own
+        points[node] = 0.0 if node.tag == "a" else own + sum(points[c] for c in below)
+        chars[node] = length + sum(chars[c] for c in below)
+        linked[node] = chars[node] if node.tag == "a" else sum(linked[c] for c in below)
+
+    # Comments and teasers can be article elements too; the main one stands outside furniture, or is the longest.
+    articles = [x for x in order if x[0].tag == "article"] or [x for x in order if x[0].tag == "main"]
+    main = max(articles, key=lambda x: (not x[1], points[x[0]]), default=(None, False))[0]
+    holders, node = set(), main
+    while node is not None:
+        holders.add(node)
+        node = node.parent
+    in_article = {main} if main else set()
+    for node, _ in order:  # parents before children
+        if node.parent in in_article:
+            in_article.add(node)
+        if node.furniture is None or node in holders:
+            continue
+        thread = THREAD.search(node.furniture) is not None
+        section = node.tag == "section" and node in in_article and not thread and 2 * linked[node] <= chars[node]
+        most = main is None and 2 * points[node] > points[root] and not (thread and outside >= LEAST_ARTICLE)
+        node.dropped = not section and not most
+
+
+def _commas(texts: list[str]) -> int:
+    return sum(t.count(",") + t.count("，") + t.count("、") for t in texts)
+
+
 def _blocks(node: _Node) -> list[str]:
     """Texts of the blocks below a node, in page order, white space collapsed."""
     found: list[str] = []
@@ -134,7 +192,7 @@ def _score(root: _Node) -> list[_Node]:
         own = sum(len(t.strip()) for t in texts)
         node.chars += own
         node.linked = node.chars if node.tag == "a" else node.linked
-        commas = sum(t.count(",") + t.count("，") + t.count("、") for t in texts)
+        commas = _commas(texts)
         if own and (block := _block_of(node)).parent is not None:
             points = (1 + commas + own / 100) * (0.0 if _inside_link(node) else 1.0)
             holder, share = block.parent if block.tag not in ("article", "main", "section", "div", "body", "td") else block, 1.0
@@ -172,6 +230,7 @@ def main_text(page: str | None) -> str:
     tree = _Tree()
     tree.feed(page)
     tree.close()
+    _drop_furniture(tree.root)
     scored = _score(tree.root)
     if not scored:
         return "\n\n".join(_blocks(tree.root))

@@ -115,6 +115,30 @@ def test_main_text_leaves_out_the_page_around_it(spark):
     assert [r["text"] == "" for r in extract_text(pages).orderBy("id").collect()] == [False, True, True, True]
 
 
+STORY = "<p>First, a long paragraph, with commas.</p><p>Second, also long, also with commas.</p>"
+STORY_TEXT = "First, a long paragraph, with commas.\n\nSecond, also long, also with commas."
+THREAD = "<p>Great, really, great, very great.</p>" * 30
+
+
+# Made-up pages.
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div class='content has-sidebar'><article>{STORY}</article><div class=sidebar><p>x, y</p></div></div>", STORY_TEXT),
+        (f"<div class='fixed-header page'><div class=menu><a href=/>Home</a></div><div>{STORY}</div></div>", STORY_TEXT),
+        (f"<article><h2 id='search-methods'>Search</h2>{STORY}</article>", f"Search\n\n{STORY_TEXT}"),
+        (f"<article>{STORY}<section id='related-work'><p>Others, too.</p></section></article>", f"{STORY_TEXT}\n\nOthers, too."),
+        (f"<article>{STORY}<section class=related><a href=/a>Another story</a></section></article>", STORY_TEXT),
+        (f"<article>{STORY}<section id=comments>{THREAD}</section></article>", STORY_TEXT),
+        (f"<div><div>{STORY}</div><div class=comments>{THREAD}</div></div>", STORY_TEXT),
+        ("<div class=ad>Buy, now, or, never, ever, again.</div><article><p>Short.</p></article>", "Short."),
+        (f"<article>{STORY}</article><div id=comments><article>{THREAD}</article></div>", STORY_TEXT),
+    ],
+)
+def test_names_of_page_parts_do_not_cost_the_article(page, text):
+    assert main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_preference_pairs_share_their_common_start(spark):
     # Made-up conversations.
     turns = [
