@@ -232,6 +232,10 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id; columns as in ``docs``."""
+    """One document of each group, the one with the smallest id; columns as in ``docs``.
+
+    Of rows repeated with the same ``doc_id`` one stays. Rows without a ``doc_id`` are in no group and all stay.
+    """
     kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("component_id"))
-    return docs.join(kept, docs["doc_id"] == kept["component_id"], "left_semi")
+    named = docs.join(kept, docs["doc_id"] == kept["component_id"], "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.where("doc_id IS NULL"))

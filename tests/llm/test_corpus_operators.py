@@ -47,6 +47,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_near_duplicates_keeps_unnamed_rows_and_one_of_repeated_rows(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other"), (None, "unnamed"), (None, "also unnamed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((tuple(r) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(101, 100), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected(links).collect()}
