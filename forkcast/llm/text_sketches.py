@@ -121,14 +121,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = pa.array([i for i, lent in enumerate(batch["lent"].to_pylist()[:-1]) if not lent], pa.int64())
         edited = pa.array([_edit(texts[i], texts[i + 1]) for i in done.to_pylist()], pa.string())
         own, following = batch["fingerprint"].take(done), batch["fingerprint"].take(pc.add(done, 1))
-        yield pa.RecordBatch.from_arrays([batch["row"].take(done), edited, own, _fingerprints(edited), following], _COMPARED)
+        yield pa.RecordBatch.from_arrays([batch["row"].take(done), batch["text"].take(done), edited, own, _fingerprints(edited), following], _COMPARED)
         waiting = batch.slice(len(batch) - 1)
 
 
-_COMPARED = ["row", "edited", "fingerprint", "edited_fingerprint", "next_fingerprint"]
+_COMPARED = ["row", "text", "edited", "fingerprint", "edited_fingerprint", "next_fingerprint"]
 
 
-def _edit(text: str, following: str) -> str:
+def _edit(text: str | None, following: str | None) -> str:
+    text, following = text or "", following or ""
     replaced = len(text) // 3
     return text[: len(text) - replaced] + following[:replaced]
 
@@ -148,11 +149,9 @@ def compare_with_edits(docs: DataFrame, *, into: str = "compared") -> DataFrame:
     is copied to it, so the documents between two ranges need no task that sees all of them.
     """
     spark = docs.sparkSession
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != into]
-    rows = docs.select(
-        F.struct(*kept).alias("row"), F.col("doc_id").cast("long").alias("id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    # The text travels once, next to the other columns.
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (into, "text")]
+    rows = docs.select(F.struct(*kept).alias("row"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(F.col("doc_id").cast("long").alias("id")).where("id IS NOT NULL").withColumn("at", F.col("id").cast("double"))
     bounds = ids.agg(F.percentile_approx("at", [i / (n + 1) for i in range(1, n + 1)], 10 * n)).first()[0]
@@ -169,8 +168,9 @@ def compare_with_edits(docs: DataFrame, *, into: str = "compared") -> DataFrame:
     ordered = placed.repartitionByRange(n, "range").sortWithinPartitions("range", "lent", F.desc("id"), F.xxhash64("text"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{c} string" for c in _COMPARED[1:])
     compared = ordered.select("row", "text", "lent").mapInArrow(_compare, schema)
-    alone = rows.where("id IS NULL").select("row", fingerprint("text").alias("fingerprint"))
-    return compared.unionByName(alone, allowMissingColumns=True).select("row.*", F.struct(*_COMPARED[1:]).alias(into))
+    alone = rows.where("id IS NULL").select("row", "text", fingerprint("text").alias("fingerprint"))
+    columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != into]
+    return compared.unionByName(alone, allowMissingColumns=True).select(*columns, F.struct(*_COMPARED[2:]).alias(into))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
