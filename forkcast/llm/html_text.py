@@ -2,12 +2,14 @@
 
 A page is read into a tree. Every paragraph passes points to its ancestors, for its length and its
 commas; links inside count against it. The container with the most points per linked text is the
-article, and siblings that score or read like it are kept with it.
+article, and siblings that score or read like it are kept with it. Where the page marks its article, all of
+that element is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +24,7 @@ ship_with_tasks(__name__)
 
 # Elements that never hold the article's text.
 DROPPED = {
-    "script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "form", "button",
+    "script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "button",
     "select", "textarea", "input", "iframe", "object", "svg", "canvas", "dialog", "menu", "audio", "video",
 }
 VOID = {
@@ -49,6 +51,8 @@ FURNITURE = re.compile(
 THREAD = re.compile(r"(?<!\S)(comments?|replies|respond|disqus)([-_]?(list|area|section|thread|wrapper|container))?(?!\S)")
 # Names of these say nothing about the page around the article.
 NEVER_FURNITURE = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Beside the best container, these belong to its text unless they are mostly links.
+TEXT_PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
 # Points of a heading and a short paragraph.
 LEAST_ARTICLE = 3.0
 
@@ -68,12 +72,17 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = _Node("#root", None, False)
+        self.opened: Counter[str] = Counter()
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
+        if not any(self.opened[tag] for tag in tags):
+            return  # or each stray end tag would climb all the way up
         node = self.open
         while node.parent is not None and node.tag not in stop:
             if node.tag in tags:
-                self.open = node.parent
+                while self.open is not node.parent:
+                    self.opened[self.open.tag] -= 1
+                    self.open = self.open.parent
                 return
             node = node.parent
 
@@ -84,11 +93,13 @@ class _Tree(HTMLParser):
             self._close(ENDS_BEFORE[tag], SCOPES)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        furniture = tag not in NEVER_FURNITURE and named and FURNITURE.search(named)
+        # A form is furniture, unless some site software wrapped it around the whole page.
+        furniture = tag == "form" or (tag not in NEVER_FURNITURE and named and FURNITURE.search(named))
         node = _Node(tag, self.open, tag in DROPPED or hidden, named if furniture else None)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
+            self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,8 +111,8 @@ class _Tree(HTMLParser):
         self.open.children.append(data)
 
 
-def _drop_furniture(root: _Node) -> None:
-    """Drop the parts named as furniture, unless they hold or belong to the article.
+def _drop_furniture(root: _Node) -> _Node | None:
+    """Drop the parts named as furniture, unless they hold or belong to the article; returns its element.
 
     A name can also tell what stands beside or in an element, such as "has-sidebar" on the wrapper of a
     page. What holds the main article element is no furniture, or on a page without one, what holds most of
@@ -146,6 +157,7 @@ def _drop_furniture(root: _Node) -> None:
         section = node.tag == "section" and node in in_article and not thread and 2 * linked[node] <= chars[node]
         most = main is None and 2 * points[node] > points[root] and not (thread and outside >= LEAST_ARTICLE)
         node.dropped = not section and not most
+    return main
 
 
 def _commas(texts: list[str]) -> int:
@@ -182,19 +194,22 @@ def _blocks(node: _Node) -> list[str]:
 
 def _score(root: _Node) -> list[_Node]:
     """Give every container its points; returns the nodes that got any."""
-    order, stack = [], [root]
+    # Each node with the block it is in, and whether it is linked there.
+    order, stack = [], [(root, root, False)]
     while stack:
-        node = stack.pop()
-        order.append(node)
-        stack.extend(c for c in node.children if isinstance(c, _Node) and not c.dropped)
-    for node in reversed(order):  # children before parents
+        node, block, linked = stack.pop()
+        if node.tag in BLOCKS:
+            block, linked = node, False
+        linked = linked or node.tag == "a"
+        order.append((node, block, linked))
+        stack.extend((c, block, linked) for c in node.children if isinstance(c, _Node) and not c.dropped)
+    for node, block, linked in reversed(order):  # children before parents
         texts = [c for c in node.children if isinstance(c, str)]
         own = sum(len(t.strip()) for t in texts)
         node.chars += own
         node.linked = node.chars if node.tag == "a" else node.linked
-        commas = _commas(texts)
-        if own and (block := _block_of(node)).parent is not None:
-            points = (1 + commas + own / 100) * (0.0 if _inside_link(node) else 1.0)
+        if own and not linked and block.parent is not None:
+            points = 1 + _commas(texts) + own / 100
             holder, share = block.parent if block.tag not in ("article", "main", "section", "div", "body", "td") else block, 1.0
             while holder is not None and share > 0.1:
                 holder.points += points * share
@@ -202,21 +217,7 @@ def _score(root: _Node) -> list[_Node]:
         if node.parent is not None:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
-    return [n for n in order if n.points > 0 and n.parent is not None]
-
-
-def _block_of(node: _Node) -> _Node:
-    while node.tag not in BLOCKS and node.parent is not None:
-        node = node.parent
-    return node
-
-
-def _inside_link(node: _Node) -> bool:
-    while node.tag not in BLOCKS and node.parent is not None:
-        if node.tag == "a":
-            return True
-        node = node.parent
-    return False
+    return [n for n, _, _ in order if n.points > 0 and n.parent is not None]
 
 
 def _link_density(node: _Node) -> float:
@@ -230,14 +231,17 @@ def main_text(page: str | None) -> str:
     tree = _Tree()
     tree.feed(page)
     tree.close()
-    _drop_furniture(tree.root)
+    article = _drop_furniture(tree.root)
     scored = _score(tree.root)
     if not scored:
         return "\n\n".join(_blocks(tree.root))
     value = {id(n): n.points * (1 - _link_density(n)) for n in scored}
     best = max(scored, key=lambda n: value[id(n)])
-    kept = [best]
-    if best.parent is not None and best.tag not in ("article", "main", "body"):
+    within = best
+    while within is not None and within is not article:
+        within = within.parent
+    kept = [within or best]
+    if within is None and best.parent is not None and best.tag not in ("article", "main", "body"):
         limit = max(10.0, value[id(best)] * 0.2)
         kept = [
             n
@@ -247,7 +251,7 @@ def main_text(page: str | None) -> str:
             and (
                 n is best
                 or value.get(id(n), 0.0) >= limit
-                or (n.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and _link_density(n) < 0.25)
+                or (n.tag in TEXT_PARTS and _link_density(n) < 0.25)
             )
         ]
     return "\n\n".join(text for n in kept for text in _blocks(n))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -189,3 +190,28 @@ def test_toxicity_is_learned_from_insults(spark):
     assert scored[600] == scored[601] and 0 <= scored[600]["score"] <= 1
     unlabelled = fit_toxicity(docs.where("doc_id >= 600"))
     assert {r["toxicity"]["score"] for r in score_toxicity(docs, unlabelled).collect()} == {0.5}
+
+
+LONG = "Long paragraphs, with commas, tell an article from the page around it, as a rule of thumb. " * 4
+
+
+@pytest.mark.parametrize("page,want", [
+    # Made-up pages: site software that wraps everything in one form.
+    (f"<body><form action='/'><nav>Menu</nav><div><p>{LONG}</p><p>End.</p></div><input value='x'></form></body>", [LONG, "End."]),
+    (f"<body><form><article><p>{LONG}</p></article></form><form class='login'>Name <input></form></body>", [LONG]),
+    # Short parts after the container that holds the paragraphs.
+    (
+        f"<article><div><p>{LONG}</p><p>{LONG}</p></div><h4>Notes</h4><ul><li>one</li><li>two</li></ul><p>Bye.</p></article><p>Imprint</p>",
+        [LONG, LONG, "Notes", "one", "two", "Bye."],
+    ),
+    (f"<div><div><p>{LONG}</p><p>{LONG}</p></div><h5>Notes</h5><ol><li>one</li></ol></div>", [LONG, LONG, "Notes", "one"]),
+])
+def test_no_part_of_an_article_is_lost(page, want):
+    assert main_text(page) == "\n\n".join(x.strip() for x in want)
+
+
+@pytest.mark.parametrize("broken", ["<b>word ", "</i>word ", "<b>word</i> ", "<div>word ", "<li>word ", "<p><b>word "])
+def test_broken_pages_take_no_longer_than_others(broken):
+    start = time.perf_counter()
+    assert main_text("<body>" + broken * 20_000).split() == ["word"] * 20_000
+    assert time.perf_counter() - start < 5
