@@ -22,6 +22,9 @@ from forkcast.sources.tables import table_path
 ship_with_tasks(__name__)
 
 MAX_TRAINING_ROWS = 20_000
+# Terms that are looked at in pairs, and texts at a time.
+PAIRED_TERMS = 1_000
+PAIRED_ROWS = 4_096
 FACTORS = 4
 STEPS = 3_000  # mini-batches, however few the rows are
 BATCH = 64
@@ -103,7 +106,8 @@ def fit_toxicity(
 
     Rows without a label are left out. Only terms that tell something about the label get weights: those
     in at least ``min_texts`` texts whose count in toxic texts lies ``min_deviation`` standard deviations
-    or more from what chance would give. Without this choice, rare words of single texts are learned.
+    or more from what chance would give, alone or together with another of the commonest terms. Without
+    this choice, rare words of single texts are learned.
     The driver receives the chosen texts only, so its memory is bounded by ``max_rows``. Without
     labelled rows, or with one label only, the model gives every text the score 0.5.
     """
@@ -123,7 +127,10 @@ def fit_toxicity(
     share = labels.mean() if len(labels) else 0.0
     surplus = np.bincount(place, labels[rows], len(distinct)) - counts * share
     telling = np.abs(surplus) >= min_deviation * np.sqrt(counts * share * (1 - share))
-    model = FactorizationMachine(distinct[(counts >= min_texts) & telling], FACTORS, seed)
+    commonest = np.sort(np.argsort(-counts, kind="stable")[:PAIRED_TERMS])
+    telling[commonest] |= _telling_in_pairs(commonest, place, rows, labels, min_texts, 2 * min_deviation)
+    chosen = (counts >= min_texts) & telling
+    model = FactorizationMachine(distinct[chosen], FACTORS, seed)
     if 0 < share < 1:
         known, at = model.locate(hashes)
         epochs = max(1, round(STEPS * BATCH / len(labels)))
@@ -131,6 +138,30 @@ def fit_toxicity(
     return model
 
 
+def _telling_in_pairs(terms: np.ndarray, place: np.ndarray, rows: np.ndarray, labels: np.ndarray, min_texts: int, min_deviation: float) -> np.ndarray:
+    """Which of the ``terms`` say more about the label beside another one than both do on their own.
+
+    ``place`` and ``rows`` are the term and the text of every occurrence.
+    """
+    together, toxic = np.zeros((2, len(terms), len(terms)), np.float32)
+    begins = np.searchsorted(rows, np.arange(0, len(labels) + PAIRED_ROWS, PAIRED_ROWS))
+    for number, (first, last) in enumerate(zip(begins[:-1], begins[1:], strict=True)):
+        at = np.minimum(np.searchsorted(terms, place[first:last]), len(terms) - 1)
+        known = terms[at] == place[first:last]
+        chosen = labels[number * PAIRED_ROWS : (number + 1) * PAIRED_ROWS]
+        present = np.zeros((len(chosen), len(terms)), np.float32)
+        present[rows[first:last][known] - number * PAIRED_ROWS, at[known]] = 1
+        together += present.T @ present
+        toxic += present[chosen == 1].T @ present[chosen == 1]
+    if not len(labels) or not len(terms):
+        return np.zeros(len(terms), bool)
+    share = labels.mean()
+    alone = np.diag(toxic) / np.diag(together) - share
+    surplus = np.abs(toxic - together * (share + alone[:, None] + alone))
+    np.fill_diagonal(surplus, 0)
+    return ((together >= min_texts) & (surplus > min_deviation * np.sqrt(together * share * (1 - share)))).any(axis=1)
+
+
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         terms, rows = _terms(batch["text"])
