@@ -3,8 +3,8 @@
 All rolling two-word hashes of a document are joined to the positions of the same word pairs in a
 small table of notices. A pair found at word 120 of the document and word 3 of a notice votes for
 the diagonal 117: the notice would start there. Votes are counted per diagonal, neighbouring
-diagonals are merged (a word added or dropped inside a notice shifts the rest by one), and a span
-counts when enough of the notice's pairs lie on it.
+diagonals are merged (a word added or dropped inside a notice shifts the rest by one), and the words of
+such a span are held against the notice: what counts are the notice's words that stand there in order.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Sentences that grant or name a license. They count where most of their word pairs are found.
+# Sentences that grant or name a license. They count where most of their words are found in order.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache",
@@ -65,13 +65,35 @@ def notice_table(spark: SparkSession, phrases: dict[str, str], notices: dict[str
     )
 
 
+def _words_in_order(hits: Column, pairs: Column, slack: int) -> Column:
+    """How many words of a notice stand in order at its ``hits`` (``at``, ``place``), less the words added.
+
+    For every place of the notice, the best chain of hits that ends there is kept, with its diagonal.
+    """
+    chain = lambda words, start: F.struct(words.cast("int").alias("words"), start.cast("int").alias("start"))
+
+    def extend(chains: Column, hit: Column) -> Column:
+        start = hit["at"] - hit["place"]
+        joined = lambda c, i: F.when(
+            (c["words"] > 0) & (F.abs(start - c["start"]) <= slack),
+            # The pair after the last one adds a word, a later one two.
+            c["words"] + F.when(i == hit["place"] - 1, 1).otherwise(2) - F.greatest(start - c["start"], F.lit(0)),
+        )
+        words = F.greatest(F.lit(2), F.array_max(F.transform(F.slice(chains, F.lit(1), hit["place"]), joined)))
+        better = lambda c, i: F.when((i == hit["place"]) & (words >= c["words"]), chain(words, start)).otherwise(c)
+        return F.transform(chains, better)
+
+    none = F.array_repeat(chain(F.lit(0), F.lit(0)), pairs)
+    return F.aggregate(F.array_sort(hits), none, extend, lambda chains: F.array_max(F.transform(chains, lambda c: c["words"])))
+
+
 def scan_licenses(
     docs: DataFrame,
     *,
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
     slack: int = 2,
-    min_coverage: float = 0.85,
+    min_coverage: float = 0.86,
 ) -> DataFrame:
     """License labels of every document, with the places of the phrases.
 
@@ -79,8 +101,9 @@ def scan_licenses(
     ``doc_id``: ``n_words``, ``n_base`` (places where a phrase stands in full), ``first_word`` and
     ``last_word`` (smallest and largest such start, null without one), ``base_labels`` (of phrases),
     ``labels`` (of phrases and notices), both sorted and comma-joined, and ``score``, the largest
-    share of a notice found (1 for a phrase, 0 for nothing). ``slack`` is how far apart two
-    diagonals may lie to be merged.
+    share of a notice's words found (1 for a phrase, 0 for nothing). ``slack`` is how many words may be added
+    or dropped in one place. With the default ``min_coverage``, long notices are found with one word more or
+    less, and those of seven words or fewer only as they are.
 
     A null or empty text has no words and no labels. Repeated rows of a document count once. Columns
     other than ``doc_id`` and ``text`` are ignored. The notices are constants of a few hundred word
@@ -98,17 +121,23 @@ def scan_licenses(
     diagonals = (
         found.withColumn("start", F.col("at") - F.col("place"))
         .groupBy("doc_id", "notice", "label", "exact", "pairs", "start")
-        .agg(F.max("n_words").alias("n_words"), F.size(F.collect_set("place")).alias("votes"))
+        .agg(F.max("n_words").alias("n_words"), F.collect_set("place").alias("places"))
     )
     by_start = Window.partitionBy("doc_id", "notice").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(by_start) > slack)
+    hits = F.transform("places", lambda place: F.struct((F.col("start") + place).alias("at"), place.alias("place")))
     spans = (
         diagonals.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int"))
+        .withColumn("hits", hits)
         .withColumn("span", F.sum("opens").over(by_start))
         .groupBy("doc_id", "notice", "label", "exact", "pairs", "span")
-        .agg(F.max("n_words").alias("n_words"), F.min("start").alias("start"), F.sum("votes").alias("votes"))
-        .withColumn("covered", F.least(F.lit(1.0), F.try_divide("votes", "pairs")))
+        .agg(F.max("n_words").alias("n_words"), F.min("start").alias("start"), F.flatten(F.collect_list("hits")).alias("hits"))
+        .withColumn("votes", F.size(F.array_distinct("hits.place")))
     )
+    # A pair holds two words, so fewer pairs can't be enough.
+    enough = ~F.col("exact") & (F.col("votes") * 2 >= (F.col("pairs") + 1) * min_coverage)
+    in_order = F.when(enough, _words_in_order(F.col("hits"), F.col("pairs"), slack) / (F.col("pairs") + 1)).otherwise(0.0)
+    spans = spans.withColumn("covered", F.when(F.col("exact"), F.col("votes") / F.col("pairs")).otherwise(in_order))
     whole = F.col("exact") & (F.col("votes") >= F.col("pairs"))
     held = F.coalesce(whole | (~F.col("exact") & (F.col("covered") >= min_coverage)), F.lit(False))
     joined = lambda found_when: F.array_join(F.sort_array(F.collect_set(F.when(found_when, F.col("label")))), ",")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.decontamination import drop_contaminated, find_passages
 from forkcast.llm.html_text import extract_text, main_text
-from forkcast.llm.license_scan import PHRASES, scan_licenses
+from forkcast.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from forkcast.llm.line_cleaning import judge_lines, keep_clean_documents
 from forkcast.llm.preference_format import format_preferences
 from forkcast.llm.source_mixing import mix_sources
@@ -215,3 +215,34 @@ def test_broken_pages_take_no_longer_than_others(broken):
     start = time.perf_counter()
     assert main_text("<body>" + broken * 20_000).split() == ["word"] * 20_000
     assert time.perf_counter() - start < 5
+
+
+def test_notices_count_where_their_words_stand_in_order(spark):
+    cases = {
+        "under cc " * 5: "",
+        "with the " * 60: "",
+        "in compliance with the license except in compliance with the use this file " * 3: "",
+        **NOTICES,
+        "Some text. Redistribution and use in source and binary forms, with or without any modification, are permitted.": "bsd",
+        "Redistribution and use in source, binary forms, with or without modification, are permitted. More text.": "bsd",
+        "Subject to the terms of the new Mozilla Public License": "mpl",
+        "Licensed under CC BY-ND 4.0": "",
+    }
+    found = {r["doc_id"]: r for r in scan_licenses(corpus(spark, list(cases))).collect()}
+    for i, (text, labels) in enumerate(cases.items()):
+        assert (found[i]["labels"], found[i]["score"] > 0) == (labels, bool(labels)), text
+
+
+def test_toxicity_is_learned_from_pairs_of_harmless_words(spark):
+    pick = random.Random(2)
+
+    def labelled(n):
+        rows = []
+        for _ in range(n):
+            first, second = pick.random() < 0.5, pick.random() < 0.5
+            words = pick.sample([f"w{i}" for i in range(30)], 8) + [("alpha", "beta")[first], ("gamma", "delta")[second]]
+            rows.append((" ".join(pick.sample(words, 10)), int(first == second)))
+        return spark.createDataFrame(rows, "text string, toxic int")
+
+    scored = score_toxicity(labelled(500), fit_toxicity(labelled(2000)), threshold=0.5)
+    assert scored.where("toxic = toxicity.predicted").count() > 450
