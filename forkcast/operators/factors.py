@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
+from forkcast.operators.joins import join_profile
 
 # Task code defined here is shipped with the task, so executors need not have the package installed.
 ship_with_tasks(__name__)
@@ -111,8 +112,16 @@ def factor_table(model: ALSModel) -> DataFrame:
 
 
 def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
-    """Unclipped factor dot products; rows with an unseen user or item are dropped."""
-    return model.transform(rows)
+    """Rows with their unclipped factor dot product as ``prediction``; unseen users and items are dropped.
+
+    A place with a large share of all rows is spread over many tasks.
+    """
+    users = model.userFactors.select(F.col("id").alias(USER_COL), F.col("features").alias("_user"))
+    items = model.itemFactors.select(F.col("id").alias(ITEM_COL), F.col("features").alias("_item"))
+    joined = join_profile(join_profile(rows, users, USER_COL), items, ITEM_COL)
+    products = F.zip_with("_user", "_item", lambda u, i: u.cast("double") * i)
+    score = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    return joined.withColumn("prediction", score.cast("float")).drop("_user", "_item")
 
 
 def rmse(predictions: DataFrame, label: str = RATING_COL, prediction: str = "prediction") -> DataFrame:

@@ -163,11 +163,14 @@ def _block_top_k(k: int):
     return top_k
 
 
-def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) -> DataFrame:
+def nearest_items(
+    cells: DataFrame, k: int, queries: DataFrame | None = None, candidates: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` nearest items of each query item.
 
     ``cells`` has one row per (item, user) with a double ``value``; ``queries``
-    holds query ids in column ``item`` (all items when None). Returns
+    and ``candidates`` hold the ids to search for and among in column ``item``
+    (all items when None). Returns
     ``(query_item, rank, item, distance)`` with rank 1 the nearest. Query items
     without a cell give no rows.
     """
@@ -199,13 +202,19 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
         if not query_blocks:
             return _empty_neighbors(cells)
 
+    found_cells, found_items = blocked, norms
+    if candidates is not None:
+        candidate_ids = candidates.select("item").where(F.col("item").isNotNull()).distinct()
+        found_cells = join_profile(blocked, candidate_ids, "item")
+        found_items = norms.join(candidate_ids, "item", "left_semi")
+
     # Stage 1: partial dot products per (query block, item block, user block).
     if item_blocks <= DIRECT_REPLICATION_BLOCKS:
         every_block = F.sequence(F.lit(0), F.lit(item_blocks - 1))
         left = query_cells.select(
             F.col("ib").alias("qb"), F.explode(every_block).alias("jb"), *_fresh("ub", "item", "user", "value")
         )
-        right = blocked.select(
+        right = found_cells.select(
             F.explode(F.array(*[F.lit(b) for b in query_blocks])).alias("qb"),
             F.col("ib").alias("jb"),
             *_fresh("ub", "item", "user", "value"),
@@ -213,14 +222,14 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
     else:
         # A reviewer's cells go only to the blocks holding items that reviewer rated on the
         # other side: a light reviewer is copied a few times, a heavy one at most once per block.
-        rated_blocks = blocked.select("user", F.col("ib").alias("jb")).distinct()
+        rated_blocks = found_cells.select("user", F.col("ib").alias("jb")).distinct()
         queried_blocks = query_cells.select("user", F.col("ib").alias("qb")).distinct()
         bound = stats["cells"]  # both block lists have at most one row per cell
         left = join_profile(
             query_cells, rated_blocks, "user", salt_from=["item", "value"], profile_rows=bound
         ).select(F.col("ib").alias("qb"), "jb", *_fresh("ub", "item", "user", "value"))
         right = join_profile(
-            blocked, queried_blocks, "user", salt_from=["item", "value"], profile_rows=bound
+            found_cells, queried_blocks, "user", salt_from=["item", "value"], profile_rows=bound
         ).select("qb", F.col("ib").alias("jb"), *_fresh("ub", "item", "user", "value"))
     partial = (
         left.groupBy("qb", "jb", "ub")
@@ -228,15 +237,15 @@ def nearest_items(cells: DataFrame, k: int, queries: DataFrame | None = None) ->
         .applyInPandas(_partial_dots, _PARTIAL_SCHEMA)
     )
     if stats["lowest"] >= 0 and stats["items"] > DENSE_SCORING_ITEMS:
-        local = _candidates_from_pairs(partial, norms, query_items, k, item_blocks, stats["cells"])
+        local = _candidates_from_pairs(partial, norms, query_items, k, item_blocks, stats["cells"], found_items)
     else:
-        local = _candidates_from_dense_blocks(partial, norms, query_items, query_blocks, k, item_blocks)
+        local = _candidates_from_dense_blocks(partial, found_items, query_items, query_blocks, k, item_blocks)
 
     # Last step: at most k * item_blocks (+ k + 1) candidates per query.
-    return _best(local, k)
+    return best_candidates(local, k)
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
+def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest candidates of each query, ranked."""
     order = Window.partitionBy("a").orderBy(F.round("distance", DECIMALS), F.col("b"))
     return (
@@ -274,7 +283,7 @@ def _candidates_from_dense_blocks(partial, norms, query_items, query_blocks, k,
     )
 
 
-def _candidates_from_pairs(partial, norms, query_items, k, item_blocks, n_cells) -> DataFrame:
+def _candidates_from_pairs(partial, norms, query_items, k, item_blocks, n_cells, found_items=None) -> DataFrame:
     """Non-negative values: only co-rated pairs and k + 1 padding items are scored.
 
     All distances then lie in [0, 1] and an item sharing no reviewer with the
@@ -283,7 +292,7 @@ def _candidates_from_pairs(partial, norms, query_items, k, item_blocks, n_cells)
     per (query, item block) first keeps k per block, so no window holds more
     than one block of candidates.
     """
-    padding_ids = [r[0] for r in norms.select("item").orderBy("item").limit(k + 1).collect()]
+    padding_ids = [r[0] for r in (norms if found_items is None else found_items).select("item").orderBy("item").limit(k + 1).collect()]
     padding = query_items.select(
         F.col("item").alias("a"), F.explode(F.array(*[F.lit(i) for i in padding_ids])).alias("b")
     ).where(F.col("a") != F.col("b")).withColumn("dot", F.lit(0.0))
@@ -374,4 +383,4 @@ def approximate_nearest_items(
         F.struct(F.col("heavy").alias("a"), F.col("light").alias("b")),
     )
     blocks = max(MIN_ITEM_BLOCKS, math.ceil(n_items / ITEMS_PER_BLOCK))
-    return _best(_candidates_from_pairs(dots.select(F.inline(both_ways), "dot"), norms, norms, k, blocks, n_cells), k)
+    return best_candidates(_candidates_from_pairs(dots.select(F.inline(both_ways), "dot"), norms, norms, k, blocks, n_cells), k)

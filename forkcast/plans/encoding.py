@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.ratings import parse_rating
 from forkcast.operators import encode as enc
+from forkcast.operators.ranking import key_codes
 from forkcast.plans.inputs import RATING_SQL, TRAINING_TABLE_SQL, training_rows
 from forkcast.sources import files, tables
+from forkcast.sources.published import publish
 from forkcast.sources.schemas import TRAINING, TRAINING_COLUMNS
 from forkcast.sources.workspace import materialize, run_dir, sub_path
 
@@ -25,8 +27,11 @@ def write_training_csv(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the training table as CSV and return it as read back with its declared types."""
-    path = write_training_csv(spark, data_dir, run_dir(spark, "training"))
+    """Write the training table as CSV and return it as read back with its declared types.
+
+    Readers who follow the published name ``training-table`` get this version from now on.
+    """
+    path = publish(spark, "training-table", lambda out: files.write_csv(training_rows(spark, data_dir), out))
     return files.read_csv_typed(spark, path, TRAINING)
 
 
@@ -87,12 +92,18 @@ def dense_encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary from place id to its code in the encoded ratings."""
-    return encoded_ratings(spark, data_dir).item_ids
+    return _id_dictionary(spark, data_dir, "business_id")
 
 
 def rank_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary from reviewer id to its code in the encoded ratings."""
-    return encoded_ratings(spark, data_dir).user_ids
+    return _id_dictionary(spark, data_dir, "user_id")
+
+
+def _id_dictionary(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """Codes of one id column, without encoding the ratings."""
+    ids = materialize(training_rows(spark, data_dir).select(key))
+    return key_codes(ids, key).select(key, F.col("rank_code").alias(f"{key}_int"), "rows")
 
 
 def cast_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forkcast.functions.ratings import parse_rating
 from forkcast.functions.timeparts import utc_day
@@ -25,15 +26,17 @@ LATE_DROP_DELAY = "1 day"
 BATCH_BYTES = 64 << 30
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The review feed as a stream: a folder of Parquet files, or one file.
+def feed_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None, schema: StructType = REVIEW
+) -> DataFrame:
+    """The review feed (or a table of another ``schema``) as a stream: a folder of Parquet files, or one file.
 
     Files are taken in order of modification time (arrival order for a
     landing folder). A micro-batch takes files up to ``BATCH_BYTES``, enough work
     for a whole cluster, or a fixed number of ``files_per_batch``.
     """
     limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
-    reader = spark.readStream.schema(REVIEW).option(*limit)
+    reader = spark.readStream.schema(schema).option(*limit)
     if "://" not in source and os.path.isfile(source):
         folder, name = os.path.split(source)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -142,7 +145,7 @@ def late_drop_daily_counts(
 # ---------------------------------------------------------------- per-place stats over latest versions
 
 
-def _append_batch(out: str):
+def append_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch rewrites only its own partition, so the log gets each batch once.
         (
@@ -178,7 +181,7 @@ def item_stats_changes(spark: SparkSession, source: str, out_dir: str, files_per
         "review_id", "v.version_at", "v.business_id", "v.rating"
     )
     table = sub_path(out_dir, "latest_log")
-    writer = latest.writeStream.outputMode("update").foreachBatch(_append_batch(table))
+    writer = latest.writeStream.outputMode("update").foreachBatch(append_batch(table))
     run_until_caught_up(writer, sub_path(out_dir, "checkpoint"))
     return table
 
