@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from forkcast.plans import encoding, feed, models, profiling, roundtrips, similar, streams
+from forkcast.plans import encoding, feed, models, profiling, refresh, roundtrips, similar, streams
 from forkcast.plans import streams_sql as ssql
 from tests.conftest import assert_same_rows
 
@@ -51,6 +51,8 @@ CASES = [
     (models.cold_start_counts, models.COLD_START_COUNTS_SQL),
     (models.mean_baseline_rmse, models.MEAN_BASELINE_RMSE_SQL),
     (models.add_new_user, models.ADD_NEW_USER_SQL),
+    (refresh.rating_history_features, refresh.RATING_HISTORY_FEATURES_SQL),
+    (refresh.stable_id_codes, refresh.STABLE_ID_CODES_SQL),
     (roundtrips.business_json_roundtrip, ssql.BUSINESS_JSON_ROUNDTRIP_SQL),
     (roundtrips.review_csv_roundtrip, ssql.REVIEW_CSV_ROUNDTRIP_SQL),
     (streams.review_stream_dedup, ssql.REVIEW_STREAM_DEDUP_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.encode import split_side
 from forkcast.operators.foldin import fold_in
+from forkcast.operators.idcodes import append_codes, read_codes
 from forkcast.operators.similarity import nearest_items
 from forkcast.plans import comparison, encoding, refresh, serving, similar
 from forkcast.plans.inputs import training_rows
@@ -155,3 +156,13 @@ def test_neighbours_are_searched_deeper_for_those_who_know_most(spark):
     users = cells.select("user").distinct()
     whole, deepened = (comparison.neighbor_lists(cells, users, 10, first=k) for k in (40, 2))
     assert {tuple(r) for r in whole.collect()} == {tuple(r) for r in deepened.select("user", "item").collect()}
+
+
+def test_codes_once_given_stay(spark, tmp_path):
+    path = str(tmp_path / "codes")
+    table = lambda *ids: spark.createDataFrame([(i,) for i in ids], "source_id string")
+    assert append_codes(spark, path, {"item": table("b", "d", "b", None), "user": table()}) == 2
+    assert append_codes(spark, path, {"item": table("c", "a", "d"), "user": table("a")}) == 3
+    assert append_codes(spark, path, {"item": table("a", "b"), "user": table("a")}) == 0
+    rows = {tuple(r) for r in read_codes(spark, path).collect()}
+    assert rows == {("item", "b", 1, 1), ("item", "d", 2, 1), ("item", "a", 3, 2), ("item", "c", 4, 2), ("user", "a", 1, 2)}
