@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.plans import comparison, encoding, feed, models, profiling, refresh, roundtrips, serving, similar, streams
+from forkcast.plans import comparison, encoding, feed, models, profiling, refresh, roundtrips, serving, similar, streams, suggestions
 
-_MODULES = [profiling, encoding, roundtrips, similar, feed, models, streams, serving, refresh, comparison]
+_MODULES = [profiling, encoding, roundtrips, similar, feed, models, streams, serving, refresh, comparison, suggestions]
 _EXCLUDED = {"catalog", "training_rows", "fit_all", "holdout", "tune", "add_users", "encoded_ratings",
              "encode_from_csv", "write_training_csv", "quarantine_reviews"}
 

@@ -226,6 +226,35 @@ def top_k_items(
     )
 
 
+def top_k_items_within(
+    group: str, user_factors: DataFrame, item_factors: DataFrame, k: int, seen: DataFrame
+) -> DataFrame:
+    """The ``k`` highest-scoring items per user among those of the user's own group: (user, rank, item, score).
+
+    As :func:`top_k_items`, with the column ``group`` in all three tables. Users and items of different groups
+    never meet. Each group is cut into blocks by its own size, so a small one is one task and a large one many.
+    """
+    sizes = [t.groupBy(group).agg(F.ceil(F.count("*") / FACTORS_PER_BLOCK).alias(n)) for t, n in ((user_factors, "ubs"), (item_factors, "ibs"))]
+    # Groups without users or without items have nothing to score.
+    blocks = sizes[0].join(sizes[1], group)
+    own = lambda column, count: F.pmod(F.xxhash64(column), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+    dealt = lambda table: join_profile(table, blocks, group)
+    missing = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    users = dealt(user_factors).select(
+        group, own("id", "ubs").alias("ubk"), every("ibs").alias("ibk"), F.lit(0).alias("kind"), "id", missing("int", "item"), "features"
+    )
+    rated = dealt(seen.select(group, "user", "item").distinct()).select(
+        group, own("user", "ubs").alias("ubk"), own("item", "ibs").alias("ibk"), F.lit(1).alias("kind"),
+        F.col("user").alias("id"), "item", missing("array<float>", "features"),
+    )
+    items = dealt(item_factors).select(group, every("ubs").alias("ubk"), own("id", "ibs").alias("ibk"), "id", "features")
+    keys = [group, "ubk", "ibk"]
+    local = users.unionByName(rated).groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(_top_k(k), _TOP_SCHEMA)
+    best = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return local.withColumn("rank", best.cast("int")).where(F.col("rank") <= k).select("user", "rank", "item", "score")
+
+
 def nest_recommendations(top: DataFrame, user_col: str = USER_COL, item_col: str = ITEM_COL) -> DataFrame:
     """Flat (user, rank, item, score) rows as one row per user holding an ordered array
     of (item, rating) structs, the shape ``ALSModel.recommendForAllUsers`` returns.

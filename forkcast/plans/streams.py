@@ -13,6 +13,7 @@ from forkcast.sources import tables
 from forkcast.sources.workspace import run_dir, sub_path
 from forkcast.streaming import feed as fs
 from forkcast.streaming import upsert
+from forkcast.streaming.waiting import join_late_profiles
 
 
 def review_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,9 @@ def incremental_training_upsert(spark: SparkSession, data_dir: str) -> DataFrame
         out,
     )
     return upsert.compact(spark, log, sub_path(out, "table"))
+
+
+def review_stream_late_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving reviews with their place and reviewer, each held until both have arrived."""
+    feeds = [tables.table_path(data_dir, name) for name in ("review", "business", "users")]
+    return spark.read.parquet(join_late_profiles(spark, *feeds, run_dir(spark, "late-profiles")))

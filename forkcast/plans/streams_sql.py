@@ -33,6 +33,13 @@ SELECT r.review_id, r.user_id, r.business_id, {RATING_SQL.format(col="r.stars")}
 FROM latest r JOIN restaurants b ON r.business_id = b.business_id JOIN profiles u ON r.user_id = u.user_id
 """
 
+REVIEW_STREAM_LATE_PROFILES_SQL = f"""
+SELECT r.review_id, r.ingested_at, r.user_id, r.business_id, {RATING_SQL.format(col="r.stars")} AS rating,
+       b.name AS place_name, b.city, u.member_since
+FROM (SELECT DISTINCT * FROM review) r JOIN business b USING (business_id)
+JOIN (SELECT user_id, any_value(member_since) AS member_since FROM users GROUP BY 1) u USING (user_id)
+"""
+
 BUSINESS_JSON_ROUNDTRIP_SQL = "SELECT * FROM business"
 
 REVIEW_CSV_ROUNDTRIP_SQL = "SELECT * FROM review"

@@ -14,6 +14,7 @@ from forkcast.plans import streams_sql
 from forkcast.sources import tables
 from forkcast.streaming import feed as fs
 from forkcast.streaming import upsert
+from forkcast.streaming.waiting import join_late_profiles
 from tests.conftest import assert_same_rows, data_dir
 
 N_FILES = 4
@@ -126,3 +127,27 @@ def test_dedup_does_not_depend_on_arrival_order(spark, tmp_path):
     from tests.conftest import duck_views
 
     assert_same_rows(result, duck_views(data_dir("odd")), streams_sql.REVIEW_STREAM_DEDUP_SQL)
+
+
+def test_reviews_wait_for_their_place_and_reviewer(spark, feed_files, duck_sf001, tmp_path):
+    feeds = {name: tmp_path / name for name in ("review", "business", "users")}
+    for folder in feeds.values():
+        folder.mkdir()
+    profiles = {name: pq.read_table(os.path.join(data_dir("sf0.01"), f"{name}.parquet")) for name in ("business", "users")}
+    run = lambda: join_late_profiles(spark, *map(str, feeds.values()), str(tmp_path / "job"))
+
+    def half(name, part):
+        middle = profiles[name].num_rows // 2
+        pq.write_table(profiles[name].slice(part * middle, None if part else middle), feeds[name] / f"{part}.parquet")
+
+    _arrive(feed_files[:2], feeds["review"])
+    half("business", 0)
+    assert spark.read.schema("review_id string").parquet(run()).count() == 0  # no reviewer is known yet
+    half("users", 0)
+    before = spark.read.parquet(run()).count()
+    _arrive(feed_files[2:], feeds["review"])
+    half("users", 1)
+    half("business", 1)
+    joined = spark.read.parquet(run())
+    assert 0 < before < joined.count()
+    assert_same_rows(joined, duck_sf001, streams_sql.REVIEW_STREAM_LATE_PROFILES_SQL)
