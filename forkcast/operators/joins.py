@@ -53,10 +53,22 @@ def join_profile(
         profile_rows = profile.count()
     if profile_rows <= broadcast_row_limit:
         return fact.join(F.broadcast(profile), key, how)
-    return _salted_join(fact, profile, key, how, salt_from, hot_key_share, salt_buckets)
+    return salted_join(fact, profile, key, how, salt_from, hot_key_share, salt_buckets)
 
 
-def _salted_join(fact, profile, key, how, salt_from, hot_key_share, salt_buckets):
+def salted_join(
+    fact: DataFrame,
+    profile: DataFrame,
+    key: str,
+    how: str = "inner",
+    salt_from: list[str] | None = None,
+    hot_key_share: float = HOT_KEY_SHARE,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """The second plan of :func:`join_profile`, for profiles with wide rows that are never broadcast.
+
+    ``fact`` is read several times, so it should be a stored table or cheap to compute.
+    """
     total = fact.count()
     threshold = max(1, int(total * hot_key_share))
     # Partial aggregation keeps this cheap; at most 1 / hot_key_share keys qualify.
