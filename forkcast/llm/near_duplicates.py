@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.shipping import ship_with_tasks
 from forkcast.llm.components import connected
 from forkcast.llm.word_arrays import WHITE_SPACE, mix, small_batches, text_bytes, window_hashes, word_bounds, word_hashes
-from forkcast.operators.joins import join_profile
+from forkcast.operators.joins import join_profile, salted_join
 from forkcast.sources.tables import table_path
 from forkcast.sources.workspace import materialize
 
@@ -138,7 +138,8 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     # Shingles are made anew for the few documents that need them, not kept for the whole corpus.
     sets = join_profile(texts, ids, "doc_id").mapInArrow(_shingle_rows, "doc_id long, shingles binary")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    compared = possible.join(side("a"), "a").join(side("b"), "b")
+    # One document may be in very many pairs, as the hub of its copies.
+    compared = salted_join(possible, side("b"), "b").join(side("a"), "a")
     return materialize(compared.mapInArrow(_verified(percent), "a long, b long"))
 
 
@@ -174,11 +175,11 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     hub = F.max(F.struct("company", (-F.col("doc_id")).alias("of"))).alias("hub")
     hubs = tiles.join(company, "doc_id").groupBy("tile").agg(hub)
     tiles = materialize(tiles.join(hubs, "tile").select("tile", "doc_id", "hub"))
-    nearest = tiles.where("doc_id != -hub.of").groupBy("doc_id").agg(F.max("hub").alias("hub"))
+    nearest = tiles.where("doc_id != -hub.of").groupBy(F.col("doc_id").alias("a")).agg((-F.max("hub")["of"]).alias("b"))
     sketch = F.struct(F.col("n_shingles").alias("n"), "bitmap")
     one, other = (distinct.select(F.col("doc_id").alias(x), sketch.alias(f"sketch_{x}")) for x in ("a", "b"))
     may_link = _may_be_similar("sketch_a", "sketch_b", percent)
-    met = nearest.select(F.col("doc_id").alias("a"), (-F.col("hub.of")).alias("b")).join(one, "a").join(other, "b")
+    met = salted_join(materialize(nearest), other, "b").join(one, "a")
     near = _links(met.where(may_link).select("a", "b"), texts, percent)
     joined = connected(near)
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forkcast.operators.joins import join_profile
 from forkcast.sources.tables import table_path
+from forkcast.sources.workspace import materialize
 
 BISECTION_STEPS = 50
 
@@ -73,10 +75,14 @@ def mix_sources(
     """
     names = [c for c in docs.columns if c != into]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int")
+    slot = lambda source, number: F.concat_ws("|", number, source).alias("slot")
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
-        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int").alias("block"),
+        source_key.alias("source_key"),
+        block.alias("block"),
+        slot(source_key, block),
         (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_tokens"),
     )
     sums = keyed.groupBy("source_key", "block").agg(F.sum("n_tokens").alias("block_tokens"))
@@ -100,9 +106,10 @@ def mix_sources(
     plan = (
         sums.join(budgets, "source_key")
         .withColumn("again", (read <= (F.col("passes") - F.floor("passes")) * F.col("tokens")).cast("int"))
-        .select("source_key", "block", "passes", "weight", (F.floor("passes").cast("int") + F.col("again")).alias("copies"))
+        .select(slot(F.col("source_key"), F.col("block")), "passes", "weight", (F.floor("passes").cast("int") + F.col("again")).alias("copies"))
     )
-    mixed = keyed.join(plan, ["source_key", "block"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    # The plan goes to the documents, unless there are very many sources.
+    mixed = join_profile(keyed, materialize(plan), "slot").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     unit = lambda *parts: F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(1 << 30)) / float(1 << 30)
     within = (F.floor(unit("copy", "block") * blocks) + unit("copy", "row.doc_id")) / blocks
     return mixed.select(
@@ -116,6 +123,16 @@ def mix_sources(
     )
 
 
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed by :func:`mix_sources` and sorted by position, with the same columns as before.
+
+    Written to files, the rows stand in the order in which a training job should read them.
+    """
+    mixed = mix_sources(docs, into="mixed_copy")
+    mixed = mixed.repartitionByRange("mixed_copy.position", "doc_id").sortWithinPartitions("mixed_copy.position", "doc_id")
+    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading plan of the whole corpus: every document with its copies and their positions."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

@@ -1,6 +1,6 @@
 """Token ids in a compact file format, ready to be read by a training job.
 
-Documents are tokenized in order of their id and written in blocks. Within a block, ids are replaced
+Documents are tokenized in order of their id, or in another order that is asked for, and written in blocks. Within a block, ids are replaced
 by their frequency rank, so that common tokens get small numbers, and each rank takes one to four
 bytes. The lengths stand apart from the bytes, four to a control byte, which lets a reader turn a
 whole block back into ids with a few table lookups.
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -174,9 +175,13 @@ class BatchTokenizer:
         return pool, starts, sizes
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 2) -> None:
+STORED_ORDER = ["_metadata.file_name", "_metadata.row_index"]
+
+
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 2, order: list[str] | None = None) -> None:
     """Tokenize ``docs`` (``doc_id``, ``text``) and write them to ``path`` in ascending ``doc_id`` order.
 
+    ``order`` names other columns to sort by; ``STORED_ORDER`` keeps the order in which Spark wrote ``docs``.
     ``end_id`` follows every document. Null and empty texts are written as that id alone; repeated rows
     are written as often as they come, and rows without a ``doc_id`` stand first. ``tokenizer_file`` is
     the definition of a byte-level tokenizer; it is read here and sent to the tasks. The folder must not
@@ -194,8 +199,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
             row |= {"n_tokens": (counts + 1).astype("<i8").tobytes(), **_block_row(tokens)}
             yield pa.RecordBatch.from_pylist([row], schema=BLOCK_ROWS)
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    keys = [F.col(c).alias(f"key_{i}") for i, c in enumerate(order or ["doc_id"])]
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keys)
+    names = ordered.columns[2:]
+    ordered = ordered.repartitionByRange(*names).sortWithinPartitions(*names).select("doc_id", "text")
     ordered.mapInArrow(encode, BLOCKS).write.parquet(path)
 
 
@@ -275,11 +282,20 @@ def tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(spark.read.parquet(table_path(data_dir, "documents")))
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str | None = None, *, order: list[str] | None = None) -> DataFrame:
     """Write ``docs`` to token files in a new folder of the job, and list the documents in them.
 
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = run_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order=order)
     return read_tokens(docs.sparkSession, path, with_ids=False)
+
+
+def tokenize_as_stored(docs: DataFrame) -> DataFrame:
+    """:func:`tokenize` in the order in which ``docs`` stand in their files; by ``doc_id`` if they come from none."""
+    try:
+        docs.select(*STORED_ORDER)
+    except AnalysisException:
+        return tokenize(docs)
+    return tokenize(docs, order=STORED_ORDER)
