@@ -7,13 +7,12 @@ folder and reads it back for the next stage, so a lost executor costs one stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forkcast.llm.decontamination import drop_contaminated
 from forkcast.llm.line_cleaning import keep_clean_documents
 from forkcast.llm.near_duplicates import drop_near_duplicates
-from forkcast.llm.source_mixing import mix_sources
-from forkcast.llm.token_files import tokenize
+from forkcast.llm.source_mixing import in_mixed_order
+from forkcast.llm.token_files import tokenize_as_stored
 from forkcast.sources.tables import table_path
 from forkcast.sources.workspace import run_dir, sub_path
 
@@ -34,13 +33,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    return mix_sources(docs, into="mixed_copy").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Repeat documents of small sources until the sources have their target weights, and store them in mixed order."""
+    return in_mixed_order(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files and list the documents in them."""
-    return tokenize(docs)
+    """Write token files in mixed order and list the documents in them."""
+    return tokenize_as_stored(docs)
 
 
 STAGES = [
