@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.shipping import ship_with_tasks
 from forkcast.operators.joins import join_profile
+from forkcast.operators.ranking import key_codes
 from forkcast.sources.workspace import materialize
 
 # Task code defined here is shipped with the task, so executors need not have the package installed.
@@ -52,9 +53,11 @@ PAIR_CHUNK = 2_000_000
 # Up to this many item blocks every cell is copied to every block (no join needed); beyond
 # it a reviewer's cells go only to the blocks of items that reviewer rated.
 DIRECT_REPLICATION_BLOCKS = 32
-# Up to this many items, distances are scored densely for every item pair; beyond it (and
-# when no value is negative) only co-rated pairs plus k + 1 padding items are scored.
-DENSE_SCORING_ITEMS = 50_000
+# Up to this many items, distances are scored densely for every item pair; beyond it only
+# items that share a reviewer are multiplied.
+DENSE_SCORING_ITEMS = 4096
+# A reviewer whose pairs of items outnumber their cells by this factor is heavy.
+PAIRS_PER_CELL = 256
 DECIMALS = 9
 
 _PARTIAL_SCHEMA = "a string, b string, dot double"
@@ -74,13 +77,26 @@ def _block(col: str, n: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
-def _partial_dots(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Dot products of the left items with the right items over the reviewers of one block.
+def _product(li, lu, lv, ri, ru, rv, n_l, n_r, n_u) -> np.ndarray:
+    """Dot products of all left with all right items, given as item, user and value of their cells.
 
     Picks the cheaper of a dense product (BLAS, cost items x items x users) and
     a sparse one that expands only co-rated pairs (cost = number of pairs,
     processed in chunks of PAIR_CHUNK so memory stays bounded).
     """
+    per_user = np.bincount(ru, minlength=n_u)
+    pairs = int(per_user[lu].sum())
+    if n_l * n_r * n_u > DENSE_COST_FACTOR * pairs:
+        return _sparse_product(li, lu, lv, ri, ru, rv, n_l, n_r, per_user)
+    lm = np.zeros((n_l, n_u))
+    rm = np.zeros((n_r, n_u))
+    np.add.at(lm, (li, lu), lv)
+    np.add.at(rm, (ri, ru), rv)
+    return lm @ rm.T
+
+
+def _partial_dots(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Dot products of the left items with the right items over the reviewers of one block."""
     if left.empty or right.empty:
         return _empty_frame(a=object, b=object, dot=np.float64)
     user_codes, users = pd.factorize(pd.concat([left["user"], right["user"]], ignore_index=True))
@@ -90,16 +106,7 @@ def _partial_dots(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     lv = left["value"].to_numpy(dtype=np.float64)
     rv = right["value"].to_numpy(dtype=np.float64)
     n_l, n_r, n_u = len(litems), len(ritems), len(users)
-    per_user = np.bincount(ru, minlength=n_u)
-    pairs = int(per_user[lu].sum())
-    if n_l * n_r * n_u <= DENSE_COST_FACTOR * pairs:
-        lm = np.zeros((n_l, n_u))
-        rm = np.zeros((n_r, n_u))
-        np.add.at(lm, (li, lu), lv)
-        np.add.at(rm, (ri, ru), rv)
-        prod = lm @ rm.T
-    else:
-        prod = _sparse_product(li, lu, lv, ri, ru, rv, n_l, n_r, per_user)
+    prod = _product(li, lu, lv, ri, ru, rv, n_l, n_r, n_u)
     rows, cols = np.nonzero(prod)
     a = np.asarray(litems)[rows]
     b = np.asarray(ritems)[cols]
@@ -183,6 +190,8 @@ def nearest_items(
     ).first()
     if not stats["items"]:
         return _empty_neighbors(cells)
+    if stats["items"] > DENSE_SCORING_ITEMS:
+        return _neighbors_by_reviewer(cells, k, stats["lowest"], queries, candidates)
     item_blocks = max(MIN_ITEM_BLOCKS, math.ceil(stats["items"] / ITEMS_PER_BLOCK))
     user_blocks = max(1, math.ceil(stats["users"] / USERS_PER_BLOCK))
 
@@ -236,12 +245,9 @@ def nearest_items(
         .cogroup(right.groupBy("qb", "jb", "ub"))
         .applyInPandas(_partial_dots, _PARTIAL_SCHEMA)
     )
-    if stats["lowest"] >= 0 and stats["items"] > DENSE_SCORING_ITEMS:
-        local = _candidates_from_pairs(partial, norms, query_items, k, item_blocks, stats["cells"], found_items)
-    else:
-        local = _candidates_from_dense_blocks(partial, found_items, query_items, query_blocks, k, item_blocks)
+    local = _candidates_from_dense_blocks(partial, found_items, query_items, query_blocks, k, item_blocks)
 
-    # Last step: at most k * item_blocks (+ k + 1) candidates per query.
+    # Last step: at most k * item_blocks candidates per query.
     return best_candidates(local, k)
 
 
@@ -283,39 +289,115 @@ def _candidates_from_dense_blocks(partial, norms, query_items, query_blocks, k,
     )
 
 
-def _candidates_from_pairs(partial, norms, query_items, k, item_blocks, n_cells, found_items=None) -> DataFrame:
-    """Non-negative values: only co-rated pairs and k + 1 padding items are scored.
+def _heavy_top_k(k: int):
+    """The ``k`` nearest candidates of each query of a block, from its ``cells`` of heavy reviewers and other ``dots``."""
+
+    def top_k(dots: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+        left, right = cells[cells["role"] == 0], cells[cells["role"] == 1]
+        if left.empty or right.empty:
+            return _empty_frame(a=np.int32, b=np.int32, distance=np.float64)
+        (queries, li), (found, ri) = (np.unique(side["code"], return_inverse=True) for side in (left, right))
+        users, codes = np.unique(cells["heavy"], return_inverse=True)
+        is_left = (cells["role"] == 0).to_numpy()
+        values = cells["weight"].to_numpy(dtype=np.float64)
+        dot = _product(
+            li, codes[is_left], values[is_left], ri, codes[~is_left], values[~is_left], len(queries), len(found), len(users)
+        )
+        if not dots.empty:
+            dot[np.searchsorted(queries, dots["a"]), np.searchsorted(found, dots["b"])] += dots["dot"].to_numpy()
+        # One whole number per pair that orders by rounded distance and then by item; a pair of one item comes last.
+        order = np.rint((1.0 - dot) * 10**DECIMALS).astype(np.int64) * len(found) + np.arange(len(found))
+        order[queries[:, None] == found[None, :]] = np.iinfo(np.int64).max
+        n = min(k, len(found))
+        cols = np.argpartition(order, n - 1, axis=1)[:, :n].reshape(-1)
+        rows = np.repeat(np.arange(len(queries)), n)
+        other = queries[rows] != found[cols]
+        rows, cols = rows[other], cols[other]
+        return pd.DataFrame({"a": queries[rows], "b": found[cols], "distance": 1.0 - dot[rows, cols]})
+
+    return top_k
+
 
-    All distances then lie in [0, 1] and an item sharing no reviewer with the
-    query sits at exactly 1, so the best k are among the co-rated items and
-    the k + 1 smallest item ids (distance ties go to the smaller id). A window
-    per (query, item block) first keeps k per block, so no window holds more
-    than one block of candidates.
+def _neighbors_by_reviewer(
+    cells: DataFrame, k: int, lowest: float, queries: DataFrame | None = None, candidates: DataFrame | None = None
+) -> DataFrame:
+    """:func:`nearest_items` for catalogs of any size: only items that share a reviewer are multiplied.
+
+    Most reviewers give few pairs, which are joined and summed. Those of a heavy reviewer grow with the square
+    of what they rated, so they never become rows: items with heavy reviewers meet in blocks, where a matrix
+    product adds the heavy reviewers' part and only the best ``k`` leave the task. All other items sit at
+    distance 1, where the smallest ids come first; a query needs ``k + 1`` of them, and one more for every
+    item that may lie beyond distance 1.
     """
-    padding_ids = [r[0] for r in (norms if found_items is None else found_items).select("item").orderBy("item").limit(k + 1).collect()]
-    padding = query_items.select(
-        F.col("item").alias("a"), F.explode(F.array(*[F.lit(i) for i in padding_ids])).alias("b")
-    ).where(F.col("a") != F.col("b")).withColumn("dot", F.lit(0.0))
-    pairs = (
-        partial.unionByName(padding)
-        .groupBy("a", "b")
-        .agg(F.sum("dot").alias("dot"))
+    norms = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    items = key_codes(cells, "item").select("item", F.col("dense_code").alias("code")).join(norms, "item")
+    marked = lambda ids, name: ids.select("item").distinct().withColumn(name, F.lit(True))
+    is_in = lambda ids, name: items.withColumn(name, F.lit(True)) if ids is None else items.join(marked(ids, name), "item", "left").fillna(False, [name])
+    items = is_in(queries, "asked")
+    items = materialize(is_in(candidates, "offered"))
+    # Codes rise with the ids; ``place`` numbers the candidates alone.
+    places = items.select("code", F.col("code").alias("place"))
+    if candidates is not None:
+        offered = items.where("offered").select("item", "code")
+        places = materialize(offered.join(key_codes(offered, "item").select("item", F.col("dense_code").alias("place")), "item").select("code", "place"))
+    n_items, n_places = items.count(), places.count()
+
+    weighted = join_profile(cells, items.where("norm > 0 AND (asked OR offered)"), "item", profile_rows=n_items)
+    weighted = materialize(weighted.where("value != 0").select("code", "user", (F.col("value") / F.col("norm")).alias("weight"), "asked", "offered"))
+    count = lambda condition: F.count(F.when(F.expr(condition), True))
+    users = weighted.groupBy("user").agg(
+        count("asked").alias("queries"), count("offered").alias("found"),
+        count("offered AND weight < 0").alias("below"), count("offered AND weight > 0").alias("above"),
     )
-    na = norms.select(F.col("item").alias("a"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("item").alias("b"), F.col("norm").alias("nb"))
-    # One norm per item, and items never outnumber cells.
-    with_na = join_profile(pairs, na, "a", profile_rows=n_cells)
-    scored = join_profile(with_na, nb, "b", profile_rows=n_cells).select(
-        "a",
-        "b",
-        F.when(
-            (F.col("na") > 0) & (F.col("nb") > 0), F.lit(1.0) - F.col("dot") / (F.col("na") * F.col("nb"))
-        ).otherwise(F.lit(1.0)).alias("distance"),
+    heavy = users.where(F.col("queries") * F.col("found") > PAIRS_PER_CELL * (F.col("queries") + F.col("found"))).select("user")
+    heavy = materialize(key_codes(heavy, "user").select("user", F.col("dense_code").alias("heavy")))
+    n_heavy = heavy.count()
+    heavy_cells = materialize(join_profile(weighted, heavy, "user", profile_rows=n_heavy).drop("user"))
+    heavy_items = materialize(heavy_cells.select("code").distinct().withColumn("in_block", F.lit(True)))
+    n_blocks = math.ceil(heavy_items.count() / (2 * ITEMS_PER_BLOCK))
+
+    in_block = lambda rows: join_profile(rows, heavy_items, "code", how="left").fillna(False, ["in_block"])
+    light = in_block(weighted.join(heavy, "user", "left_anti")) if n_heavy else weighted.withColumn("in_block", F.lit(False))
+    light = materialize(light)
+    left = light.where("asked").select("user", F.col("code").alias("a"), F.col("weight").alias("x"), F.col("in_block").alias("a_in"))
+    right = light.where("offered").select("user", F.col("code").alias("b"), F.col("weight").alias("y"), F.col("in_block").alias("b_in"))
+    product = (F.col("x") * F.col("y")).alias("dot")
+    apart = ~(F.col("a_in") & F.col("b_in"))
+    pairs = left.join(right, "user").where((F.col("a") != F.col("b")) & apart).select("a", "b", product)
+
+    asked = items.where("asked").select("code")
+    reach = asked.withColumn("reach", F.lit(k + 1))
+    if lowest < 0:
+        beyond = join_profile(weighted.where("asked"), users.select("user", "below", "above"), "user")
+        beyond = beyond.groupBy("code").agg(F.sum(F.when(F.col("weight") < 0, F.col("above")).otherwise(F.col("below"))).alias("beyond"))
+        reach = asked.join(beyond, "code", "left").select("code", (F.coalesce("beyond", F.lit(0)) + k + 1).alias("reach"))
+    first = in_block(reach) if n_heavy else reach.withColumn("in_block", F.lit(False))
+    first = first.select(
+        F.col("code").alias("a"), F.col("in_block").alias("a_in"),
+        F.explode(F.sequence(F.lit(1), F.least(F.col("reach"), F.lit(n_places)).cast("int"))).alias("place"),
     )
-    per_block = Window.partitionBy("a", _block("b", item_blocks)).orderBy(F.round("distance", DECIMALS), F.col("b"))
-    return scored.withColumn("_r", F.row_number().over(per_block)).where(F.col("_r") <= k).select(
-        "a", "b", "distance"
+    by_place = (in_block(places) if n_heavy else places.withColumn("in_block", F.lit(False))).select(
+        "place", F.col("code").alias("b"), F.col("in_block").alias("b_in")
     )
+    first = join_profile(first, by_place, "place", profile_rows=n_places).where((F.col("a") != F.col("b")) & apart)
+    summed = pairs.unionByName(first.select("a", "b", F.lit(0.0).alias("dot"))).groupBy("a", "b").agg(F.sum("dot").alias("dot"))
+    near = summed.select("a", "b", (1 - F.col("dot")).alias("distance"))
+
+    if n_heavy:
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        own = lambda name: _block(name, n_blocks)
+        dots = left.where("a_in").join(right.where("b_in"), "user").where(F.col("a") != F.col("b")).select("a", "b", product)
+        dots = dots.groupBy("a", "b").agg(F.sum("dot").alias("dot")).withColumn("qb", own("a")).withColumn("jb", own("b"))
+        cells_of = lambda role, side, qb, jb: heavy_cells.where(side).select(qb.alias("qb"), jb.alias("jb"), F.lit(role).alias("role"), "code", "heavy", "weight")
+        blocks = cells_of(0, "asked", own("code"), every).unionByName(cells_of(1, "offered", every, own("code")))
+        best = dots.groupBy("qb", "jb").cogroup(blocks.groupBy("qb", "jb")).applyInPandas(_heavy_top_k(k), "a int, b int, distance double")
+        near = near.unionByName(best)
+
+    ids = items.select("code", "item")
+    found = best_candidates(near, k).withColumnsRenamed({"query_item": "a", "item": "b"})
+    found = join_profile(found, ids.withColumnsRenamed({"code": "a", "item": "query_item"}), "a", profile_rows=n_items)
+    found = join_profile(found, ids.withColumnRenamed("code", "b"), "b", profile_rows=n_items)
+    return found.select("query_item", "rank", "item", "distance")
 
 
 def _empty_neighbors(cells: DataFrame) -> DataFrame:
@@ -324,63 +406,12 @@ def _empty_neighbors(cells: DataFrame) -> DataFrame:
     )
 
 
-# Cells per item, about, that the approximate search looks for shared reviewers in.
-SAMPLED_CELLS = 256
-SAMPLE_SEED = 1992
-
-
-def _sampled_cells(cells: DataFrame, norms: DataFrame, size: int, seed: int) -> DataFrame:
-    """About ``size`` cells of every item, large values first; all of them for most items with fewer.
-
-    A reviewer draws the same number for all items, so two large items keep the same reviewers.
-    """
-    steps = 1 << 30
-    draw = F.pmod(F.xxhash64(F.col("user"), F.lit(seed)), F.lit(steps)) / F.lit(steps)
-    weight = F.col("value") * F.col("value") / (F.col("norm") * F.col("norm"))
-    return join_profile(cells, norms, "item").where((F.col("norm") > 0) & (draw < weight * size)).select("item", "user")
-
-
-def approximate_nearest_items(
-    cells: DataFrame, k: int, sample: int = SAMPLED_CELLS, seed: int = SAMPLE_SEED
-) -> DataFrame:
-    """Approximate ``k`` nearest items of every item, with exact distances.
+def approximate_nearest_items(cells: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest items of every item, with exact distances; callers must not count on finding all of them.
 
-    An item nearer than distance 1 shares a reviewer with the query, so the candidates are all items that
-    share one, whatever their number. Only items with many more than ``sample`` cells are searched by a
-    sample of them, weighted by their part in the item's norm, and can miss neighbours. Every candidate
-    gets its exact dot product, read from the cells of the item that has fewer. Items without ``k``
-    neighbours are filled up with the smallest item ids at distance 1; values should not be negative.
+    An item nearer than distance 1 shares a reviewer with the query. Summing the products of all shared
+    reviewers costs less than looking up the distances of sampled candidates, so at present none is missed.
     """
     cells = materialize(cells.select("item", "user", F.col("value").cast("double").alias("value")))
-    sizes = materialize(
-        cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"), F.count("*").alias("n"))
-    )
-    norms = sizes.select("item", "norm")
-    n_items, n_cells = sizes.count(), cells.count()
-    if not n_items:
-        return _empty_neighbors(cells)
-
-    # A heavy reviewer's items are spread over tasks; every pair is kept once, its lighter item first.
-    sampled = materialize(_sampled_cells(cells, norms, sample, seed))
-    sized = join_profile(sampled, sizes.select("item", "n"), "item", profile_rows=n_items)
-    side = lambda name: sized.select("user", F.struct("n", "item").alias(name))
-    pairs = materialize(
-        join_profile(side("light"), side("heavy"), "user")
-        .where(F.col("light") < F.col("heavy"))
-        .select(F.col("light.item").alias("light"), F.col("heavy.item").alias("heavy"))
-        .distinct()
-    )
-    of_light = cells.select(F.col("item").alias("light"), "user", F.col("value").alias("x"))
-    of_heavy = cells.select(F.col("item").alias("heavy"), "user", F.col("value").alias("y"))
-    dots = (
-        join_profile(pairs, of_light, "light", profile_rows=n_cells)
-        .join(of_heavy, ["heavy", "user"])
-        .groupBy("light", "heavy")
-        .agg(F.sum(F.col("x") * F.col("y")).alias("dot"))
-    )
-    both_ways = F.array(
-        F.struct(F.col("light").alias("a"), F.col("heavy").alias("b")),
-        F.struct(F.col("heavy").alias("a"), F.col("light").alias("b")),
-    )
-    blocks = max(MIN_ITEM_BLOCKS, math.ceil(n_items / ITEMS_PER_BLOCK))
-    return best_candidates(_candidates_from_pairs(dots.select(F.inline(both_ways), "dot"), norms, norms, k, blocks, n_cells), k)
+    lowest = cells.agg(F.min("value")).first()[0]
+    return _empty_neighbors(cells) if lowest is None else _neighbors_by_reviewer(cells, k, lowest)

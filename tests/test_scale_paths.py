@@ -106,6 +106,31 @@ def test_blocked_similarity_equals_brute_force(
     assert {r.query_item for r in one} == {"i0"} and len(one) == 3
 
 
+@pytest.mark.parametrize("values", [(1, 2, 3, 4, 5), (1, 3, 5, 0, -1)])
+def test_heavy_reviewers_pairs_are_complete_and_never_rows(spark, monkeypatch, values):
+    """A few reviewers rated most items: their pairs meet in blocks and still give the exact neighbours."""
+    monkeypatch.setattr(similarity, "DENSE_SCORING_ITEMS", 0)
+    monkeypatch.setattr(similarity, "PAIRS_PER_CELL", 4)
+    monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", 6)
+    rng = random.Random(11)
+    cells = {(f"i{i:02d}", f"u{rng.randint(3, 40)}"): float(rng.choice(values)) for i in range(60) for _ in range(2)}
+    cells |= {(f"i{i:02d}", f"u{u}"): float(rng.choice(values)) for u in range(3) for i in range(u, 50, u + 1)}
+    pdf = pd.DataFrame([(i, u, v) for (i, u), v in cells.items()], columns=["item", "user", "value"])
+    frame, some = spark.createDataFrame(pdf), [f"i{i:02d}" for i in range(0, 60, 7)]
+    want = _brute_neighbors(pdf, 60)
+    ids = spark.createDataFrame([(i,) for i in some], "item string")
+    for found, k, asked, offered in (
+        (similarity.nearest_items(frame, 5), 5, set(want), set(want)),
+        (similarity.approximate_nearest_items(frame, 5), 5, set(want), set(want)),
+        (similarity.nearest_items(frame, 3, ids), 3, set(some), set(want)),
+        (similarity.nearest_items(frame, 3, None, ids), 3, set(want), set(some)),
+    ):
+        got = {}
+        for r in sorted(found.collect(), key=lambda r: (r.query_item, r.rank)):
+            got.setdefault(r.query_item, []).append(r.item)
+        assert got == {q: [b for b, _ in want[q] if b in offered][:k] for q in asked}
+
+
 def test_cosine_is_symmetric_and_scale_free(spark, monkeypatch):
     monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", 4)
     rows = [("a", "u1", 1.0), ("a", "u2", 2.0), ("b", "u1", 3.0), ("b", "u3", 1.0), ("c", "u2", 5.0)]
