@@ -164,6 +164,22 @@ def test_blocked_top_k_equals_brute_force(spark, monkeypatch):
             assert [i for _, i in sorted(got[u])] == [i for _, i in order]
 
 
+def test_best_items_are_exact_when_most_are_never_scored(monkeypatch):
+    """Short vectors are skipped, ties and hidden items at the cut are not lost."""
+    monkeypatch.setattr(factors, "TILE_ITEMS", 64)
+    rng = np.random.default_rng(8)
+    users, items = rng.normal(size=(30, 6)), rng.normal(size=(1003, 6)) * rng.uniform(0.01, 1, (1003, 1)) ** 3
+    users[3], items[500:540] = 0, items[np.linalg.norm(items, axis=1).argmax()]
+    hidden = (np.repeat(np.arange(0, 30, 2), 400), np.tile(np.arange(300, 700), 15))
+    row, column, score = factors._strip_scorer(items, 10)(users, hidden)
+    want = (users @ items.T).astype(np.float32)
+    want[hidden] = -np.inf
+    for u in range(30):
+        order = np.lexsort((np.arange(1003), -want[u]))[:10]
+        assert column[row == u].tolist() == order.tolist()
+        assert score[row == u] == pytest.approx(want[u][order])
+
+
 def test_salted_join_equals_plain_join(spark):
     fact = spark.createDataFrame(
         [(f"r{i}", "hot" if i % 3 else f"k{i % 7}", i) for i in range(300)] + [("rn", None, 0)], "rid string, key string, v int"
