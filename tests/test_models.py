@@ -3,6 +3,8 @@ like each other (rating 5), others do not (rating 1). The ratings are made up.""
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +116,19 @@ def test_holdout_evaluation_beats_the_mean(spark, sf001):
     cold = models.cold_start_counts(spark, sf001).first()
     assert row.n_validation == cold.validation_rows and row.n_scored == cold.scored_rows
     assert row.rmse < row.baseline_rmse
+
+
+def test_tuning_fills_the_cluster_with_small_fits(spark, sf001, monkeypatch):
+    """Two fits are under way together, and the table is the one that single fits give."""
+    fit, together = models.fx.timed_fit_and_score, threading.Barrier(2)
+
+    def meet_and_fit(*args):
+        together.wait(timeout=60)
+        return fit(*args)
+
+    monkeypatch.setattr(models, "fits_at_once", lambda spark, n_ratings: 1)
+    single, _ = models.tune(spark, sf001, [4], [0.1, 0.5], 2)
+    monkeypatch.setattr(models, "fits_at_once", lambda spark, n_ratings: 2)
+    monkeypatch.setattr(models.fx, "timed_fit_and_score", meet_and_fit)
+    pair, model = models.tune(spark, sf001, [4], [0.1, 0.5], 2)
+    assert pair.drop("seconds").collect() == single.drop("seconds").collect() and model.rank == 4
