@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import newusers as nu
 from forkcast.operators.factors import top_k_items
-from forkcast.operators.foldin import fold_in
+from forkcast.operators.foldin import fold_in, merged_vectors
 from forkcast.operators.ranking import key_codes
 from forkcast.sources.schemas import PREFERENCES
 from forkcast.sources.workspace import materialize, sub_path
@@ -23,10 +23,13 @@ def answer_forms(forms: DataFrame, item_factors: DataFrame, names: DataFrame, re
     ``business_id_int``, ``name`` and ``score``.
     """
     known = names.join(item_factors.select(F.col("id").alias("business_id_int")), "business_id_int", "left_semi")
-    ratings = nu.form_ratings(forms, known).select(
-        F.col("request_id").alias("user"), F.col("business_id_int").alias("item"), F.col("stars_review_int").alias("rating")
+    known = materialize(nu.same_names(known))
+    ratings = materialize(nu.name_ratings(forms, known)).select(
+        F.col("request_id").alias("user"), F.col("names").alias("item"), F.col("stars_review_int").alias("rating")
     )
-    users = materialize(fold_in(ratings, item_factors, reg_param))
+    rated = known.join(ratings.select(F.col("item").alias("names")).distinct(), "names", "left_semi")
+    groups = rated.select(F.col("business_id_int").alias("item"), F.col("names").alias("id"))
+    users = materialize(fold_in(ratings, materialize(merged_vectors(groups, item_factors)), reg_param))
     # Scoring numbers users by 32-bit codes.
     codes = materialize(key_codes(users.select("user"), "user").select("user", F.col("dense_code").alias("id")))
     top = top_k_items(users.join(codes, "user").select("id", "features"), item_factors, n)

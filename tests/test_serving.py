@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forkcast.operators.encode import split_side
-from forkcast.operators.foldin import fold_in
+from forkcast.operators.foldin import fold_in, merged_vectors
 from forkcast.operators.idcodes import append_codes, read_codes
 from forkcast.operators.similarity import nearest_items
 from forkcast.plans import comparison, encoding, refresh, serving, similar
@@ -69,6 +69,21 @@ def test_new_users_solve_the_equations_of_the_fit(spark):
         assert np.allclose((y.T @ y + 0.3 * len(r) * np.eye(4)) @ got[user], y.T @ r, atol=1e-8 * len(r))
 
 
+def test_rating_a_chain_equals_rating_its_outlets(spark):
+    vectors = np.random.default_rng(5).normal(size=(300, 4)).astype(np.float32)
+    factors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+    chain = lambda i: "large" if i < 250 else "small" if i < 260 else f"single {i}"
+    groups = spark.createDataFrame([(i, chain(i)) for i in range(300)], "item int, id string")
+    liked = {1: {"large": 5, "single 270": 1}, 2: {"small": 1, "large": 5}, 3: {"single 280": 5}}
+    by_chain = spark.createDataFrame([(u, c, r) for u, of in liked.items() for c, r in of.items()], "user long, item string, rating int")
+    by_outlet = by_chain.join(groups.withColumnsRenamed({"item": "outlet", "id": "item"}), "item").select("user", F.col("outlet").alias("item"), "rating")
+    merged = merged_vectors(groups, factors)
+    assert merged.where("id = 'large'").count() <= 5  # not one row per outlet
+    one, other = ({r["user"]: r["features"] for r in fold_in(*of, 0.3).collect()} for of in ((by_chain, merged), (by_outlet, factors)))
+    assert one.keys() == other.keys() == liked.keys()
+    assert all(np.allclose(one[u], other[u], atol=1e-9) for u in liked)
+
+
 def test_every_form_is_answered_once_across_restarts(spark, sf001, tmp_path):
     whole = {(r["request_id"], r["rank"]): r["business_id_int"] for r in serving.taste_form_stream(spark, sf001).collect()}
     model = current(spark, "taste-form-model")
