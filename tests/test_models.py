@@ -132,3 +132,17 @@ def test_tuning_fills_the_cluster_with_small_fits(spark, sf001, monkeypatch):
     monkeypatch.setattr(models.fx, "timed_fit_and_score", meet_and_fit)
     pair, model = models.tune(spark, sf001, [4], [0.1, 0.5], 2)
     assert pair.drop("seconds").collect() == single.drop("seconds").collect() and model.rank == 4
+
+
+def test_a_form_stores_one_rating_for_all_outlets_of_a_chain(spark):
+    names = ["Burger Stop"] * 40 + ["Burger Barn", "Noodle \"House\"", None]
+    items = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "business_id_int int, name string")
+    forms = spark.createDataFrame(
+        [(1, ["Burger%"], ["%Barn"]), (2, ["Noodle \"House\"", "Burger Stop"], None), (3, ["No Such Place"], [])],
+        "request_id long, liked array<string>, disliked array<string>",
+    )
+    stored = {(r["request_id"], r["name"]): r["stars_review_int"] for r in nu.name_ratings(forms, nu.same_names(items)).collect()}
+    assert stored == {(1, "Burger Stop"): 5, (1, "Burger Barn"): 1, (2, "Burger Stop"): 5, (2, "Noodle \"House\""): 5}
+    encoded = items.selectExpr("business_id_int", "6 AS user_id_int", "3 AS stars_review_int", "name")
+    rows = nu.new_user_rows(encoded, forms, 7).groupBy("request_id", "user_id_int").count().collect()
+    assert {tuple(r) for r in rows} == {(1, 7, 41), (2, 8, 41)}
