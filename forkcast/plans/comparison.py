@@ -39,12 +39,14 @@ def neighbor_lists(cells: DataFrame, users: DataFrame, n: int, first: int = FIRS
     """For each of ``users`` the ``n`` unrated items nearest to any of their best-rated ones: ``user``, ``item``.
 
     Each liked item's nearest neighbours are looked at only as deep as needed: a list is final when its last
-    place comes before everything that any of the searches left out. The others are searched deeper.
+    place comes before everything that any of the searches left out. The others are searched deeper. Users who
+    like so much that this would give more neighbours than there are cells are searched for one by one, among
+    the items that they have not rated.
     """
     top = Window.partitionBy("user")
     rated = join_profile(cells, users, "user").withColumn("best", F.max("value").over(top))
     liked = materialize(rated.where("value = best").select("user", F.col("item").alias("query_item")))
-    n_items, k, done = cells.select("item").distinct().count(), first, None
+    n_items, n_cells, k, done = cells.select("item").distinct().count(), cells.count(), first, None
     while True:
         near = nearest_items(cells, k, liked.select(F.col("query_item").alias("item")).distinct())
         near = materialize(near.select("query_item", "rank", F.struct(F.round("distance", DECIMALS).alias("distance"), "item").alias("near")))
@@ -68,6 +70,22 @@ def neighbor_lists(cells: DataFrame, users: DataFrame, n: int, first: int = FIRS
         if k >= n_items or liked.isEmpty():
             return done
         k = min(8 * k, n_items)
+        busy = [r["user"] for r in liked.groupBy("user").count().where(F.col("count") * k > n_cells).select("user").collect()]
+        for user in busy:
+            done = done.unionByName(materialize(_neighbor_list(cells, liked, user, n)))
+        if busy:
+            liked = materialize(liked.where(~F.col("user").isin(busy)))
+            if liked.isEmpty():
+                return done
+
+
+def _neighbor_list(cells: DataFrame, liked: DataFrame, user: str, n: int) -> DataFrame:
+    """:func:`neighbor_lists` for one user: only what they have not rated is searched, so ``n`` neighbours are enough."""
+    rated = cells.where(F.col("user") == user).select("item")
+    others = cells.select("item").distinct().join(rated, "item", "left_anti")
+    near = nearest_items(cells, n, liked.where(F.col("user") == user).select(F.col("query_item").alias("item")), others)
+    best = near.groupBy("item").agg(F.min(F.round("distance", DECIMALS)).alias("distance")).orderBy("distance", "item").limit(n)
+    return best.select(F.lit(user).alias("user"), "item")
 
 
 def factor_lists(ratings: DataFrame, users: DataFrame, settings: fx.FitSettings, n: int) -> DataFrame:

@@ -173,6 +173,19 @@ def test_neighbours_are_searched_deeper_for_those_who_know_most(spark):
     assert {tuple(r) for r in whole.collect()} == {tuple(r) for r in deepened.select("user", "item").collect()}
 
 
+def test_neighbors_of_a_busy_reviewer_are_searched_among_unrated_places(spark, monkeypatch):
+    rated = [(f"i{i:02d}", "busy", 5.0) for i in range(50)]
+    others = [(f"i{i:02d}", f"u{u:02d}", float(1 + (i * u) % 5)) for u in range(60) for i in (u, (7 * u + 3) % 60) if i != u or u % 2]
+    cells = spark.createDataFrame(sorted(set(rated + others)), "item string, user string, value double")
+    users = spark.createDataFrame([("busy",), ("u01",)], "user string")
+    whole = {tuple(r) for r in comparison.neighbor_lists(cells, users, 3, first=60).collect()}
+    depths, search = [], comparison.nearest_items
+    monkeypatch.setattr(comparison, "nearest_items", lambda cells, k, *ids: depths.append(k) or search(cells, k, *ids))
+    found = {tuple(r) for r in comparison.neighbor_lists(cells, users, 3, first=4).collect()}
+    assert found == whole and len([r for r in found if r[0] == "busy"]) == 3
+    assert depths == [4, 3]  # the second search is no deeper than the list, though 50 places are rated
+
+
 def test_codes_once_given_stay(spark, tmp_path):
     path = str(tmp_path / "codes")
     table = lambda *ids: spark.createDataFrame([(i,) for i in ids], "source_id string")
