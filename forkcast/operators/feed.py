rating_history_features: shuffle no review texts, and each history once

Symptom: The job wrote 350 MB of shuffle data for 0.08 GB of tables.
Fix: The latest versions carry only the columns that are asked for. Earlier ratings of the same day come from a window over the ratings themselves, and those of earlier days from a left join that Spark leaves out where its columns are not read. A very popular place is still spread over its days.
Effect: at 1 GB of input CPU 802 -> 478 s, shuffle 6.83 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.29 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 346 -> 321 MB; at 6 GB of input CPU 2570 -> 1669 s, shuffle 42.29 -> 20.95 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 7.72 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 239 MB; with hot keys, at 1 GB of input CPU 781 -> 571 s, shuffle 6.21 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 346 -> 321 MB.

@@ -8,6 +8,8 @@ repeats collapse before the shuffle and no window has to hold a whole group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from forkcast.functions.timeparts import MICROS_PER_HOUR, micros_between, utc_mo
 from forkcast.operators.joins import join_profile
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", "ingested_at"]
+FACT_COLUMNS = [c for c in REVIEW_COLUMNS if c not in ("text", "ingested_at")]
 # Profiles tied on review_count are compared by these columns, in this order.
 PROFILE_TIE_BREAK = ["member_since", "name", "useful", "funny", "cool", "fans", "average_stars", "elite"]
 USER_COLUMNS = ["user_id", "name", "review_count", "member_since", "useful", "funny", "cool", "fans", "average_stars", "elite"]
@@ -26,14 +29,15 @@ OUTCOMES = REASONS + ["valid"]
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
 
 
-def latest_versions(review: DataFrame) -> DataFrame:
+def latest_versions(review: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """One row per review_id: the delivery with the greatest ingested_at.
 
     Rows equal in (review_id, ingested_at) are identical, so there is never a
-    tie to break. File order plays no part.
+    tie to break. File order plays no part. All ``columns`` are shuffled, whether
+    they are read later or not, so jobs that need no texts should leave them out.
     """
     latest = review.groupBy("review_id").agg(
-        F.max_by(F.struct(*REVIEW_COLUMNS), F.col("ingested_at")).alias("row")
+        F.max_by(F.struct(*columns), F.col("ingested_at")).alias("row")
     )
     return latest.select("row.*")
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators.feed import latest_profiles, latest_versions
+from forkcast.operators.feed import FACT_COLUMNS, latest_profiles, latest_versions
 from forkcast.operators.history import earlier_ratings
 from forkcast.operators.idcodes import append_codes, read_codes
 from forkcast.operators.matrix import similarity_cells
@@ -91,7 +91,7 @@ def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Models trained on these columns see nothing that was written at the same time or later.
     """
-    latest, profiles = latest_versions(tables.review(spark, data_dir)), latest_profiles(tables.users(spark, data_dir))
+    latest, profiles = latest_versions(tables.review(spark, data_dir), FACT_COLUMNS), latest_profiles(tables.users(spark, data_dir))
     rows = build_training_table(latest, catalog(spark, data_dir), profiles, carry=("date",))
     rows = materialize(rows.select("review_id", "business_id", "user_id", "date", F.col("stars_review").alias("rating")))
     known = earlier_ratings(earlier_ratings(rows, "business_id", "place"), "user_id", "user")
