op13_document_fingerprints: hash texts in pieces that fit the cache

Symptom: Fingerprinting took 195 s of Python CPU per GB of documents.
Evidence: Less than half of the time went into hashing. The rest looked up the text of every shingle and compared them, though 15 of 16 are dropped, and all of it worked on arrays of 32 MB for 4 MB of text.
Fix: Shingles are dropped before their text is looked up, and texts are hashed in pieces of about 128 KB. Fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 349 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3134 -> 1837 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 267 -> 252 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,6 +9,7 @@ two books. Shingles are runs of bytes, so texts without spaces between words cou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ ship_with_tasks(__name__)
 
 SHINGLE = 16  # bytes, from the start of a character on
 ONE_IN = 16  # shingles kept, on average
+BYTES_AT_ONCE = 1 << 17  # text hashed at a time; its hashes take eight times as much and should fit a core's cache
 # A kept hash is written as its first 36 bits, in six characters that sort like the numbers they stand for.
 HASH_CHARS = 6
 _DIGITS = np.frombuffer(b"-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", np.uint8)
@@ -42,7 +44,7 @@ LIMIT = _digits(np.array([_HASHES // ONE_IN], np.uint64)).tobytes().decode()
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every shingle of each text, and the text it is from; a shorter text is one shingle."""
+    """A hash for every shingle of the texts, and the byte it starts at; a shorter text is one shingle."""
     sizes = np.diff(offsets)
     padded = np.concatenate([data, np.zeros(SHINGLE, np.uint8)])
     # Every place of the bytes read as a number of eight of them.
@@ -53,32 +55,37 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         starts[ends[ends >= offsets[:-1]]] = False
     short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
     hashes = mix(mix(eight[: len(data)] + np.uint64(SHINGLE)) + eight[8 : 8 + len(data)])[starts]
-    rows = np.searchsorted(offsets, np.flatnonzero(starts), side="right") - 1
     alone = [data[offsets[i] : offsets[i + 1]].tobytes().ljust(SHINGLE, b"\0") for i in short]
     first, second = np.frombuffer(b"".join(alone), "<u8").reshape(-1, 2).T
     own = mix(mix(first + sizes[short].astype(np.uint64)) + second)
-    return np.concatenate([hashes, own]), np.concatenate([rows, short])
+    return np.concatenate([hashes, own]), np.concatenate([np.flatnonzero(starts), offsets[short]])
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
     data, offsets = text_bytes(texts)
-    hashes, rows = _shingles(data, offsets)
+    hashes, places = _shingles(data, offsets)
     values = hashes >> np.uint64(64 - 6 * HASH_CHARS)
-    kept = values < np.uint64(_HASHES // ONE_IN)
+    text_at = lambda places: np.searchsorted(offsets, places, side="right") - 1
+    # Most shingles are dropped, so the text they are from is looked up for the others only.
+    kept = np.flatnonzero(values < np.uint64(_HASHES // ONE_IN))
+    rows, chosen = text_at(places[kept]), values[kept]
     # A text whose shingles all lie above the limit keeps the smallest, so that only empty texts have none.
-    without = np.bincount(rows[kept], minlength=len(texts)) == 0
-    rest = np.flatnonzero(without[rows])
-    order = rest[np.lexsort((values[rest], rows[rest]))]
-    smallest = order[np.append(True, rows[order][1:] != rows[order][:-1])[: len(order)]]
-    chosen = np.append(np.flatnonzero(kept), smallest)
-    keys = np.unique(rows[chosen].astype(np.uint64) << np.uint64(6 * HASH_CHARS) | values[chosen])
+    without = np.diff(offsets) > 0
+    without[rows] = False
+    if without.any():
+        rest = np.flatnonzero(np.repeat(without, np.diff(offsets))[places])
+        smallest = np.full(len(texts), _HASHES, np.uint64)
+        np.minimum.at(smallest, text_at(places[rest]), values[rest])
+        rows, chosen = np.append(rows, np.flatnonzero(without)), np.append(chosen, smallest[without])
+    keys = np.unique(rows.astype(np.uint64) << np.uint64(6 * HASH_CHARS) | chosen)
     ends = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(6 * HASH_CHARS)) * HASH_CHARS
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(_digits(keys).ravel()))
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    parts = small_batches(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
-    return pa.concat_arrays([pa.array([], pa.string()), *(_sketch(part["text"]) for part in parts)])
+    _, offsets = text_bytes(texts)
+    cuts = np.unique([0, *np.flatnonzero(np.diff(offsets[:-1] // BYTES_AT_ONCE)) + 1, len(texts)]).tolist()
+    return pa.concat_arrays([pa.array([], pa.string()), *(_sketch(texts[a:b]) for a, b in pairwise(cuts))])
 
 
 @F.arrow_udf(StringType())

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forkcast.llm import text_sketches
 from forkcast.llm.text_sketches import compare_with_edits, document_fingerprints, fingerprint, likeness, merged
 from tests.llm.helpers import corpus, made_up_texts
 
@@ -68,6 +70,18 @@ def test_fingerprints_of_parts_add_up(spark):
         assert got == want
 
 
+def test_fingerprints_do_not_depend_on_the_texts_hashed_with_them(monkeypatch):
+    pick = random.Random(8)
+    sizes = [0, 1, 5, 15, 16, 17, 40, 100, 3000]
+    texts = ["".join(pick.choice("abcdefgh é日😀") for _ in range(pick.choice(sizes))) for _ in range(500)] + [None, "", "a" * 16, None]
+    texts += texts[:5]
+    alone = [text_sketches._sketch(pa.array([t], pa.string()))[0].as_py() for t in texts]
+    assert all(bool(f) == bool(t) for f, t in zip(alone, texts, strict=True))  # also texts with no shingle below the limit
+    for most in (1, 1000, 1 << 30):
+        monkeypatch.setattr(text_sketches, "BYTES_AT_ONCE", most)
+        assert text_sketches._fingerprints(pa.array(texts, pa.string())).to_pylist() == alone
+
+
 def test_edited_documents_are_found_again(spark, sf001):
     docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     order = sorted(docs, reverse=True)
