op13_document_fingerprints: split each fingerprint once to compare it

Symptom: Comparing fingerprints took most of the 172 s of JVM CPU per GB of documents.
Evidence: Spark shares no work inside a CASE, so a fingerprint was split into its hashes again wherever they were named: eight times per document instead of three.
Fix: The likeness is the greater of two numbers instead of a CASE, with the same results, also for empty and missing fingerprints.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 349 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3134 -> 1837 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 267 -> 252 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -115,7 +115,8 @@ def likeness(first: Column, second: Column) -> Column:
     """
     a, b = _hashes(first), _hashes(second)
     shared = F.size(F.array_intersect(a, b)) / F.greatest(F.least(F.size(a), F.size(b)), F.lit(1))
-    return F.when(first == second, F.lit(1.0)).otherwise(shared)
+    # Not a CASE: inside one, Spark would split a fingerprint anew wherever its hashes are named.
+    return F.greatest(shared, (first == second).cast("double"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

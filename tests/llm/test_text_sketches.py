@@ -59,6 +59,15 @@ def test_likeness_estimates_how_much_of_the_shorter_text_is_shared(spark):
         assert got == pytest.approx(want, abs=0.0 if want in (0.0, 1.0) else 0.06)
 
 
+def test_fingerprints_are_split_once_for_all_their_likenesses(spark, capsys):
+    rows = spark.createDataFrame([("-aaaaa-bbbbb", "-aaaaa", None), ("", "", "-aaaaa")], "a string, b string, c string")
+    both = rows.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c")))
+    assert sorted(map(tuple, both.collect()), key=repr) == [(1.0, 0.0), (1.0, None)]
+    both.explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count(".checkGroupIndex(") == 3, code
+
+
 def test_fingerprints_of_parts_add_up(spark):
     pick = random.Random(6)
     text = "".join(pick.choice("abcdefghijkl") for _ in range(3000))
