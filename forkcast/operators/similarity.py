@@ -349,7 +349,7 @@ def _neighbors_by_reviewer(
         count("asked").alias("queries"), count("offered").alias("found"),
         count("offered AND weight < 0").alias("below"), count("offered AND weight > 0").alias("above"),
     )
-    heavy = users.where(F.col("queries") * F.col("found") > PAIRS_PER_CELL * (F.col("queries") + F.col("found"))).select("user")
+    heavy = materialize(users.where(F.col("queries") * F.col("found") > PAIRS_PER_CELL * (F.col("queries") + F.col("found"))).select("user"))
     heavy = materialize(key_codes(heavy, "user").select("user", F.col("dense_code").alias("heavy")))
     n_heavy = heavy.count()
     heavy_cells = materialize(join_profile(weighted, heavy, "user", profile_rows=n_heavy).drop("user"))
@@ -357,13 +357,22 @@ def _neighbors_by_reviewer(
     n_blocks = math.ceil(heavy_items.count() / (2 * ITEMS_PER_BLOCK))
 
     in_block = lambda rows: join_profile(rows, heavy_items, "code", how="left").fillna(False, ["in_block"])
-    light = in_block(weighted.join(heavy, "user", "left_anti")) if n_heavy else weighted.withColumn("in_block", F.lit(False))
+    if n_heavy:
+        light = in_block(join_profile(weighted, heavy, "user", how="left", profile_rows=n_heavy).where("heavy IS NULL").drop("heavy"))
+    else:
+        light = weighted.withColumn("in_block", F.lit(False))
     light = materialize(light)
-    left = light.where("asked").select("user", F.col("code").alias("a"), F.col("weight").alias("x"), F.col("in_block").alias("a_in"))
-    right = light.where("offered").select("user", F.col("code").alias("b"), F.col("weight").alias("y"), F.col("in_block").alias("b_in"))
+    # Between all items, both sides are the same rows, which Spark shuffles once, and each pair is summed in one direction.
+    mutual = queries is None and candidates is None
+    sides = (light, light) if mutual else (light.where("asked"), light.where("offered"))
+    other = F.col("a") < F.col("b") if mutual else F.col("a") != F.col("b")
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "dot")
+    in_both_directions = lambda sums: sums.select(F.inline(F.array(F.struct("a", "b", "dot"), turned))) if mutual else sums
+    left = sides[0].select("user", F.col("code").alias("a"), F.col("weight").alias("x"), F.col("in_block").alias("a_in"))
+    right = sides[1].select("user", F.col("code").alias("b"), F.col("weight").alias("y"), F.col("in_block").alias("b_in"))
     product = (F.col("x") * F.col("y")).alias("dot")
     apart = ~(F.col("a_in") & F.col("b_in"))
-    pairs = left.join(right, "user").where((F.col("a") != F.col("b")) & apart).select("a", "b", product)
+    pairs = left.join(right, "user").where(other & apart).select("a", "b", product)
 
     asked = items.where("asked").select("code")
     reach = asked.withColumn("reach", F.lit(k + 1))
@@ -380,14 +389,15 @@ def _neighbors_by_reviewer(
         "place", F.col("code").alias("b"), F.col("in_block").alias("b_in")
     )
     first = join_profile(first, by_place, "place", profile_rows=n_places).where((F.col("a") != F.col("b")) & apart)
-    summed = pairs.unionByName(first.select("a", "b", F.lit(0.0).alias("dot"))).groupBy("a", "b").agg(F.sum("dot").alias("dot"))
-    near = summed.select("a", "b", (1 - F.col("dot")).alias("distance"))
+    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) if mutual else ("a", "b")
+    summed = pairs.unionByName(first.select(*ends, F.lit(0.0).alias("dot"))).groupBy("a", "b").agg(F.sum("dot").alias("dot"))
+    near = in_both_directions(summed).select("a", "b", (1 - F.col("dot")).alias("distance"))
 
     if n_heavy:
         every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
         own = lambda name: _block(name, n_blocks)
-        dots = left.where("a_in").join(right.where("b_in"), "user").where(F.col("a") != F.col("b")).select("a", "b", product)
-        dots = dots.groupBy("a", "b").agg(F.sum("dot").alias("dot")).withColumn("qb", own("a")).withColumn("jb", own("b"))
+        dots = left.where("a_in").join(right.where("b_in"), "user").where(other).select("a", "b", product)
+        dots = in_both_directions(dots.groupBy("a", "b").agg(F.sum("dot").alias("dot"))).withColumn("qb", own("a")).withColumn("jb", own("b"))
         cells_of = lambda role, side, qb, jb: heavy_cells.where(side).select(qb.alias("qb"), jb.alias("jb"), F.lit(role).alias("role"), "code", "heavy", "weight")
         blocks = cells_of(0, "asked", own("code"), every).unionByName(cells_of(1, "offered", every, own("code")))
         best = dots.groupBy("qb", "jb").cogroup(blocks.groupBy("qb", "jb")).applyInPandas(_heavy_top_k(k), "a int, b int, distance double")

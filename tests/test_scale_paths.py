@@ -4,6 +4,7 @@ against brute force: bucketed ranks, blocked similarity, blocked top-k, salted j
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -131,6 +132,24 @@ def test_heavy_reviewers_pairs_are_complete_and_never_rows(spark, monkeypatch, v
         assert got == {q: [b for b, _ in want[q] if b in offered][:k] for q in asked}
 
 
+def test_pairs_of_all_items_are_summed_in_one_direction(spark, monkeypatch):
+    """Cells without a reviewer count in an item's length, but are shared with no other item."""
+    monkeypatch.setattr(similarity, "DENSE_SCORING_ITEMS", 0)
+    monkeypatch.setattr(similarity, "PAIRS_PER_CELL", 4)
+    rng = random.Random(12)
+    rows = [(f"i{i:02d}", u, float(rng.randint(1, 5))) for i in range(30) for u in ["busy", None, *rng.sample("abcdefghijklmnop", 2)]]
+    found = similarity.nearest_items(spark.createDataFrame(rows, "item string, user string, value double"), 4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*a#\d+ < b#\d+", plan)
+    # For the comparison by pairs, every missing reviewer is another one.
+    apart = [(i, u or f"nobody {i}", v) for i, u, v in rows]
+    want = _brute_neighbors(pd.DataFrame(apart, columns=["item", "user", "value"]), 4)
+    got = {}
+    for r in sorted(found.collect(), key=lambda r: (r.query_item, r.rank)):
+        got.setdefault(r.query_item, []).append(r.item)
+    assert got == {q: [b for b, _ in near] for q, near in want.items()}
+
+
 def test_cosine_is_symmetric_and_scale_free(spark, monkeypatch):
     monkeypatch.setattr(similarity, "ITEMS_PER_BLOCK", 4)
     rows = [("a", "u1", 1.0), ("a", "u2", 2.0), ("b", "u1", 3.0), ("b", "u3", 1.0), ("c", "u2", 5.0)]
